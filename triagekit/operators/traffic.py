@@ -168,17 +168,13 @@ def served_level_mix_by_hour(log: DataFrame) -> DataFrame:
 REJECT_REASONS = ("missing_body", "malformed_json", "missing_text", "not_a_string", "empty_text")
 
 
-def validate_requests(log: DataFrame) -> DataFrame:
-    """Validate prediction request bodies; first failing reason, else the stripped text.
+def validate_bodies(rows: DataFrame) -> DataFrame:
+    """Validate request bodies; the first failing reason, else the stripped text.
 
     Bodies are parsed as semi-structured values on the JVM (``try_parse_json``):
     malformed or cut-off JSON parses to null, and the type of the ``text``
-    value is read without a Python round trip.
+    value is read without a Python round trip.  Works on batches and streams.
     """
-    rows = once_per_request(
-        log.where((F.col("method") == "POST") & (F.col("endpoint") == PREDICT_ENDPOINT))
-        .select("request_id", "ts", "body")
-    )
     parsed = rows.withColumn("_v", F.try_parse_json("body"))
     is_object = F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False))
     text_v = F.try_variant_get(F.col("_v"), "$.text", "variant")
@@ -200,6 +196,15 @@ def validate_requests(log: DataFrame) -> DataFrame:
     )
 
 
+def validate_requests(log: DataFrame) -> DataFrame:
+    """Validate every prediction request (POST to the predict path), each request once."""
+    rows = once_per_request(
+        log.where((F.col("method") == "POST") & (F.col("endpoint") == PREDICT_ENDPOINT))
+        .select("request_id", "ts", "body")
+    )
+    return validate_bodies(rows)
+
+
 def request_rate_batch(log: DataFrame, size_s: int = 300, slide_s: int = 60, lateness_s: int = 600) -> DataFrame:
     """Batch form of the sliding request rate with the fixed late-row rule.
 
