@@ -16,7 +16,7 @@ TEXT = "medical_abstract"
 
 # ---------------------------------------------------------------- consolidation
 
-def consolidate_texts(named_corpus: DataFrame) -> tuple[DataFrame, DataFrame]:
+def consolidate_texts(named_corpus: DataFrame, per_text: dict | None = None) -> tuple[DataFrame, DataFrame]:
     """One row per distinct stripped text, with provenance; plus the rejects.
 
     Input: rows with origin, line_no, condition_label, condition_name and
@@ -26,6 +26,10 @@ def consolidate_texts(named_corpus: DataFrame) -> tuple[DataFrame, DataFrame]:
     '|', their names in id order, distinct origins sorted, and the kept row
     count.  The grouping aggregates partially before the shuffle, so a text
     repeated across a large share of rows still merges cheaply.
+
+    ``per_text`` maps column names to expressions of the stripped text that
+    are computed inside the aggregation (once per text and task) and kept as
+    columns, so later steps reuse them instead of re-evaluating them.
     """
     stripped = named_corpus.withColumn(TEXT, strip_text(TEXT)).where(F.col(TEXT).isNotNull())
     reason = (
@@ -41,6 +45,7 @@ def consolidate_texts(named_corpus: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.array_sort(F.collect_set(F.struct("condition_label", "condition_name"))).alias("_labels"),
         F.array_sort(F.collect_set("origin")).alias("_origins"),
         F.count(F.lit(1)).alias("n_rows"),
+        *[F.first(expr).alias(name) for name, expr in (per_text or {}).items()],
     )
     consolidated = grouped.select(
         TEXT,
@@ -48,6 +53,7 @@ def consolidate_texts(named_corpus: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.array_join(F.transform("_labels", lambda x: x["condition_name"]), "|").alias("original_condition_names"),
         F.array_join("_origins", "|").alias("original_splits"),
         "n_rows",
+        *list(per_text or {}),
     )
     return consolidated, rejects
 

@@ -59,8 +59,15 @@ def add_terms(docs: DataFrame, text_col: str = TEXT, stop_words: list[str] | Non
 
 def analyze_terms(docs: DataFrame, key: str = "row_no", text_col: str = TEXT,
                   stop_words: list[str] | None = None) -> DataFrame:
-    """One row per document and distinct term with its count ``tf``."""
-    terms = add_terms(docs.select(key, text_col), text_col, stop_words)
+    """One row per document and distinct term with its count ``tf``.
+
+    Documents are hash-partitioned by key before tokenising: that shuffle moves
+    each text once (smaller than its exploded term pairs), spreads the
+    tokenising over all tasks, and leaves the rows clustered by document, so
+    the per-document grouping here and the per-document norm in
+    :func:`tfidf_long` need no further exchange.
+    """
+    terms = add_terms(docs.select(key, text_col).repartition(key), text_col, stop_words)
     return (
         terms.select(key, F.explode("terms").alias("term"))
         .groupBy(key, "term").agg(F.count(F.lit(1)).alias("tf"))

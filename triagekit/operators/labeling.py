@@ -34,6 +34,7 @@ DEFAULT_MODEL_NAME = "stand-in-teacher"
 DEFAULT_MAX_LENGTH = 512
 SPECIAL_TOKENS = 2
 STAND_IN_PRIOR = 200.0
+WORDS = "_words"
 
 
 # ---------------------------------------------------------------- teachers
@@ -43,6 +44,8 @@ class StandInTeacher:
 
     Items come as ``LABEL_1`` (urgent) then ``LABEL_0`` (non-urgent).  It looks
     at the whole text; truncation is reported by :func:`token_count` only.
+    When the texts carry a precomputed word count (``WORDS``), it is used
+    instead of scanning the text again.
     """
 
     name = DEFAULT_MODEL_NAME
@@ -50,15 +53,24 @@ class StandInTeacher:
     def __init__(self, prior: float = STAND_IN_PRIOR):
         self.prior = float(prior)
 
-    def items(self, text: Column) -> Column:
-        n = word_count(text).cast("double")
+    def per_text(self, text: Column) -> dict[str, Column]:
+        """Inputs the teacher needs per text, for computing inside an aggregation."""
+        return {WORDS: word_count(text)}
+
+    def items_from_count(self, n_words: Column) -> Column:
+        n = n_words.cast("double")
         prior = F.lit(self.prior)
         return F.array(
             F.struct(F.lit("LABEL_1").alias("label"), (n / (n + prior)).alias("score")),
             F.struct(F.lit("LABEL_0").alias("label"), (prior / (n + prior)).alias("score")),
         )
 
+    def items(self, text: Column) -> Column:
+        return self.items_from_count(word_count(text))
+
     def score(self, texts: DataFrame, text_col: str = TEXT) -> DataFrame:
+        if WORDS in texts.columns:
+            return texts.withColumn("items", self.items_from_count(F.col(WORDS)))
         return texts.withColumn("items", self.items(F.col(text_col)))
 
 
@@ -206,9 +218,10 @@ def label_texts(
     labelled columns and the teacher outputs that could not be parsed.
     """
     t = check_threshold(threshold)
-    scored = teacher.score(texts, TEXT)
+    scored = texts if "items" in texts.columns else teacher.score(texts, TEXT)
     parsed, rejects = parse_scores(scored, t)
-    n_tokens = token_count(F.col(TEXT))
+    words = F.col(WORDS) if WORDS in texts.columns else word_count(F.col(TEXT))
+    n_tokens = words + F.lit(SPECIAL_TOKENS)
     labeled = parsed.select(
         TEXT, "triage_level", "urgent_score", "nonurgent_score", "confidence", "binary_prediction",
         n_tokens.alias("n_tokens"),
@@ -234,11 +247,20 @@ def pseudolabel(
     teacher runs after deduplication, never per raw row.
     """
     teacher = teacher or StandInTeacher()
-    consolidated, corpus_rejects = consolidate_texts(named_corpus)
+    consolidated, corpus_rejects = consolidate_texts(named_corpus, per_text_inputs(teacher))
     labeled, score_rejects = label_texts(consolidated, teacher, threshold, max_length, model_name)
     return labeled, corpus_rejects, score_rejects
 
 
+def per_text_inputs(teacher) -> dict[str, Column]:
+    """Per-text columns to compute during consolidation: the word count (for the
+    token count) plus whatever an expression teacher needs."""
+    inputs = {WORDS: word_count(F.col(TEXT))}
+    if hasattr(teacher, "per_text"):
+        inputs.update(teacher.per_text(F.col(TEXT)))
+    return inputs
+
+
 def matching_settings(checkpoint: DataFrame, model_name: str, threshold: float, max_length: int) -> DataFrame:
     """Checkpoint rows made with exactly these settings."""
     return checkpoint.where(
@@ -269,7 +291,7 @@ def resume_labeling(
     t = check_threshold(threshold)
     teacher = teacher or StandInTeacher()
     reused = matching_settings(checkpoint, model_name, t, max_length).select(*LABELED_COLUMNS)
-    consolidated, _ = consolidate_texts(named_corpus)
+    consolidated, _ = consolidate_texts(named_corpus, per_text_inputs(teacher))
     pending = consolidated.join(reused.select(TEXT).distinct(), TEXT, "left_anti")
     if limit is not None:
         pending = (

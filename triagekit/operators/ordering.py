@@ -5,8 +5,10 @@ rows are range-partitioned and sorted by the full order (so a value shared by a
 third of the rows is still split across tasks by the later order columns),
 each row takes its index inside its partition, and a per-partition offset
 table (one row per partition, so its size is bounded by the partition count)
-is broadcast back.  The sorted rows are checkpointed first so that the counts
-and the indexes come from the same physical partitions.
+is broadcast back.  The sorted rows, with their partition id and index, are
+written once to the shared folder and read back, which cuts the lineage and
+makes the counts and the indexes come from the same stored values however
+the written files are later split into tasks.
 """
 
 from __future__ import annotations
@@ -14,19 +16,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from triagekit.session import shared_dir
+from triagekit.session import run_dir
 
 
 def global_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Add the zero-based position of each row in ``order`` (which must be total)."""
     spark = df.sparkSession
-    shared_dir(spark)
-    sorted_rows = (
+    path = f"{run_dir(spark, 'ranking')}/sorted"
+    (
         df.orderBy(*order)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .write.mode("overwrite").parquet(path)
     )
+    sorted_rows = spark.read.parquet(path)
     offsets = (
         sorted_rows.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
         .withColumn(

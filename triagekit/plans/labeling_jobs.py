@@ -6,14 +6,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from triagekit.operators.corpus import distinct_texts, seeded_sample
+from triagekit.operators.corpus import consolidate_texts, distinct_texts, seeded_sample
 from triagekit.operators.labeling import (
     DEFAULT_MAX_LENGTH,
     DEFAULT_MODEL_NAME,
     StandInTeacher,
     label_texts,
     parse_scores,
-    pseudolabel,
+    per_text_inputs,
     resume_labeling,
 )
 from triagekit.sources.corpus import read_raw_corpus
@@ -45,20 +45,19 @@ def run_pseudolabel(
 ) -> dict[str, str]:
     """Label every distinct corpus text once and write the results.
 
-    Writes ``labeled`` (14 columns, fixed order), the same rows as
-    ``checkpoint`` (with an append order), ``rejects`` (raw rows with a null or
-    unknown label, with the reason) and ``score_rejects`` (unparseable teacher
-    outputs).  The labelled rows are written once and the checkpoint is
-    copied from that written table, so the teacher runs once per text.
+    The teacher's raw items are written first (``scores``), so the teacher
+    runs exactly once per text however many outputs read them.  Then writes
+    ``labeled`` (14 columns, fixed order), the same rows as ``checkpoint``
+    (with an append order), ``rejects`` (raw rows with a null or unknown
+    label, with the reason) and ``score_rejects`` (unparseable outputs).
     """
     teacher = teacher or StandInTeacher()
-    labeled, rejects, score_rejects = pseudolabel(corpus.read(spark), teacher, threshold, max_length, model_name)
-    paths = {
-        "labeled": f"{out_dir}/labeled",
-        "checkpoint": f"{out_dir}/checkpoint",
-        "rejects": f"{out_dir}/rejects",
-        "score_rejects": f"{out_dir}/score_rejects",
-    }
+    named = corpus.read(spark)
+    consolidated, rejects = consolidate_texts(named, per_text_inputs(teacher))
+    paths = {name: f"{out_dir}/{name}" for name in ("scores", "labeled", "checkpoint", "rejects", "score_rejects")}
+    teacher.score(consolidated).write.mode("overwrite").parquet(paths["scores"])
+    scores = spark.read.parquet(paths["scores"])
+    labeled, score_rejects = label_texts(scores, teacher, threshold, max_length, model_name)
     write_labeled(labeled, paths["labeled"])
     written = spark.read.schema(LABELED).parquet(paths["labeled"])
     _write_checkpoint(written, paths["checkpoint"], start=0)
@@ -149,8 +148,3 @@ def run_pilot(
     )
     pilot.drop("items").write.mode("overwrite").parquet(out_path)
     return spark.read.parquet(out_path)
-
-
-__all__ = [
-    "CorpusPaths", "run_pseudolabel", "run_resume", "run_teacher_scores", "run_pilot", "label_texts",
-]
