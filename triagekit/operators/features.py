@@ -69,11 +69,23 @@ def analyze_terms(docs: DataFrame, key: str = "row_no", text_col: str = TEXT,
     """
     terms = add_terms(docs.select(key, text_col).repartition(key), text_col, stop_words)
     return (
-        terms.select(key, F.explode("terms").alias("term"))
+        explode_terms(terms, key, "terms")
         .groupBy(key, "term").agg(F.count(F.lit(1)).alias("tf"))
     )
 
 
+def explode_terms(df: DataFrame, key, array_col: str) -> DataFrame:
+    """One row per array element, as ``term``.
+
+    ``explode`` implies a "non-empty array" filter that the optimizer pushes
+    down to the scan, where it would tokenise every text a second time;
+    ``explode_outer`` followed by a null filter on the generated column keeps
+    the tokenising in one place.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    return df.select(*keys, F.explode_outer(array_col).alias("term")).where(F.col("term").isNotNull())
+
+
 def fit_vocabulary(term_counts: DataFrame, n_docs: int, min_df: int = DEFAULT_MIN_DF,
                    max_df: float = DEFAULT_MAX_DF, max_features: int = DEFAULT_MAX_FEATURES) -> DataFrame:
     """Terms with min_df <= df <= max_df·N, the ``max_features`` most frequent, indexed alphabetically.
@@ -104,12 +116,14 @@ def tfidf_long(term_counts: DataFrame, vocab_idf: DataFrame, key: str = "row_no"
     """Unit-length sublinear TF-IDF weights per document over the vocabulary.
 
     The vocabulary side is bounded by ``max_features`` and broadcast; the
-    per-document norm is an aggregate per key joined back on the key.
+    per-document norm is a window over the document's rows, which arrive
+    clustered by document from :func:`analyze_terms`, so it adds no exchange
+    and the term counts are computed once.
     """
     known = term_counts.join(F.broadcast(vocab_idf.select("term", "term_index", "idf")), "term")
     raw = known.withColumn("_raw", (F.lit(1.0) + F.log(F.col("tf").cast("double"))) * F.col("idf"))
-    norm = raw.groupBy(key).agg(F.sqrt(F.sum(F.col("_raw") * F.col("_raw"))).alias("_norm"))
-    return raw.join(norm, key).select(key, "term", "term_index", (F.col("_raw") / F.col("_norm")).alias("weight"))
+    norm = F.sqrt(F.sum(F.col("_raw") * F.col("_raw")).over(Window.partitionBy(key)))
+    return raw.select(key, "term", "term_index", (F.col("_raw") / norm).alias("weight"))
 
 
 def class_weights(labels: DataFrame, label_col: str = "triage_level") -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from triagekit.functions.text import NGRAM_PATTERN, char_count, is_blank, word_count
+from triagekit.operators.features import explode_terms
 
 
 def text_lengths(corpus: DataFrame) -> DataFrame:
@@ -212,15 +213,16 @@ def top_terms(docs: DataFrame, doc_key: list[str], n: int = 1, k: int = 15, min_
               stop_words: list[str] | None = None, text_col: str = "medical_abstract") -> DataFrame:
     """The k most frequent words (n=1) or word pairs (n=2) with df >= min_df.
 
-    Counts are grouped per (document, term) and then per term, each with a
-    partial aggregation before its shuffle; the top k is a bounded top-k.
+    Documents are shuffled by key once before tokenising, so the per
+    (document, term) counts need no further exchange; the per-term totals
+    aggregate partially before their shuffle; the top k is a bounded top-k.
     """
-    tokens = ngram_tokens(docs.select(*doc_key, text_col), text_col, stop_words)
+    tokens = ngram_tokens(docs.select(*doc_key, text_col).repartition(*doc_key), text_col, stop_words)
     if n == 1:
-        terms = tokens.select(*doc_key, F.explode("tokens").alias("term"))
+        terms = explode_terms(tokens, doc_key, "tokens")
     else:
         grams = NGram(n=n, inputCol="tokens", outputCol="grams").transform(tokens)
-        terms = grams.select(*doc_key, F.explode("grams").alias("term"))
+        terms = explode_terms(grams, doc_key, "grams")
     per_doc = terms.groupBy(*doc_key, "term").agg(F.count(F.lit(1)).alias("tf"))
     per_term = per_doc.groupBy("term").agg(F.sum("tf").alias("n"), F.count(F.lit(1)).alias("df"))
     ranked = per_term.where(F.col("df") >= min_df).orderBy(F.col("n").desc(), F.col("term").asc()).limit(k)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from triagekit.functions.levels import LEVELS, check_threshold, three_level, valid_level
-from triagekit.operators.ordering import global_position
+from triagekit.operators.ordering import exact_quantiles, global_position
 
 
 def _bad(c: str):
@@ -76,14 +76,22 @@ def distribution_by_split(splits: DataFrame) -> DataFrame:
 
 
 def confidence_by_class(labeled: DataFrame) -> DataFrame:
-    """Count, mean, median, min and max confidence per level value."""
-    return labeled.groupBy("triage_level").agg(
+    """Count, mean, median, min and max confidence per level value.
+
+    Confidences are continuous, so an exact median held per group would keep
+    every distinct value of a level in one task; the median comes from the
+    distributed ranking instead.
+    """
+    stats = labeled.groupBy("triage_level").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("confidence").alias("mean_confidence"),
-        F.median("confidence").alias("median_confidence"),
         F.min("confidence").alias("min_confidence"),
         F.max("confidence").alias("max_confidence"),
     )
+    medians = exact_quantiles(labeled, ["triage_level"], "confidence", [0.5]).select(
+        "triage_level", F.col("confidence").alias("median_confidence"))
+    return stats.join(medians, stats["triage_level"].eqNullSafe(medians["triage_level"]), "left").select(
+        stats["triage_level"], "n", "mean_confidence", "median_confidence", "min_confidence", "max_confidence")
 
 
 def level_summary(labeled: DataFrame) -> DataFrame:

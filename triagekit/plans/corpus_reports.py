@@ -51,6 +51,12 @@ def consolidate_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kept
 
 
+def corpus_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows set aside by consolidation (null or unknown label), with the reason."""
+    _, rejects = C.consolidate_texts(raw_corpus(spark, tables_dir))
+    return rejects
+
+
 def distinct_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct stripped texts, the unit the teacher scores."""
     return C.distinct_texts(raw_corpus(spark, tables_dir))
@@ -200,6 +206,12 @@ def parse_teacher_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
                          "binary_prediction", "confidence", "triage_level")
 
 
+def teacher_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw teacher outputs that cannot be parsed into two scores, with the reason."""
+    _, rejects = L.parse_scores(read_table(spark, tables_dir, "teacher_outputs"), 0.70)
+    return rejects.select("medical_abstract", "teacher_model", "scored_at", "reject_reason")
+
+
 def normalize_teacher_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw teacher label spelling and its class."""
     return L.normalize_teacher_labels(read_table(spark, tables_dir, "teacher_outputs"))
