@@ -188,7 +188,7 @@ def stratified_split(
         f"{label_col} string, _held long, _test long",
     )
     keyed = cleaned.withColumn("_key", seeded_key(text_col, seed, ":split"))
-    ranked = position_within(keyed, label_col, [F.col("_key"), F.col(text_col)], "_pos")
+    ranked = position_within(keyed, label_col, [F.col("_key"), F.col(text_col)], "_pos", sizes=counts)
     assigned = ranked.join(F.broadcast(quotas), label_col).withColumn(
         "split",
         F.when(F.col("_pos") < F.col("_test"), F.lit("test"))

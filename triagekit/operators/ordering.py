@@ -49,16 +49,28 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position")
     )
 
 
-def position_within(df: DataFrame, group: str | list[str], order: list[Column], name: str = "position") -> DataFrame:
+def position_within(df: DataFrame, group: str | list[str], order: list[Column], name: str = "position",
+                    sizes: dict | None = None) -> DataFrame:
     """Zero-based position of each row inside its group.
 
     Ranks globally by (group, order), then subtracts each group's first
     position.  Meant for low-cardinality groups (classes, models, backends):
-    the per-group start table has one row per group and is broadcast.
+    the per-group start table has one row per group and is broadcast.  When
+    the sizes of a single string group column are already known, the starts
+    follow from them without another pass.
     """
     groups = [group] if isinstance(group, str) else list(group)
     ranked = global_position(df, [F.col(g).asc_nulls_first() for g in groups] + order, "_global")
-    starts = ranked.groupBy(*groups).agg(F.min("_global").alias("_start"), F.count(F.lit(1)).alias("_group_n"))
+    if sizes is not None:
+        # Group sizes are known: each group starts after the groups ordered before it.
+        spark = df.sparkSession
+        start, rows = 0, []
+        for key in sorted(sizes, key=lambda k: (k is not None, k)):
+            rows.append((key, start, sizes[key]))
+            start += sizes[key]
+        starts = spark.createDataFrame(rows, f"`{groups[0]}` string, _start long, _group_n long")
+    else:
+        starts = ranked.groupBy(*groups).agg(F.min("_global").alias("_start"), F.count(F.lit(1)).alias("_group_n"))
     return (
         ranked.join(F.broadcast(starts), groups)
         .withColumn(name, F.col("_global") - F.col("_start"))
