@@ -175,7 +175,7 @@ def level_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def resume_pseudolabel(spark: SparkSession, tables_dir: str, limit: int | None = None) -> DataFrame:
     """Reuse matching checkpoint rows and label the remaining corpus texts."""
-    out = run_dir(spark, "resume")
+    out = run_dir(spark, "resume") if limit is None else None
     return run_resume(
         spark, corpus_paths(tables_dir), table_path(tables_dir, "pseudolabel_checkpoint"), out,
         model_name=RESUME_MODEL, threshold=0.70, max_length=512, limit=limit,

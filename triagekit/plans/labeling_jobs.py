@@ -82,7 +82,7 @@ def run_resume(
     spark: SparkSession,
     corpus: CorpusPaths,
     checkpoint_path: str,
-    out_dir: str,
+    out_dir: str | None,
     teacher=None,
     model_name: str = DEFAULT_MODEL_NAME,
     threshold: float = 0.70,
