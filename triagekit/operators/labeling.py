@@ -211,11 +211,13 @@ def label_texts(
     threshold: float = 0.70,
     max_length: int = DEFAULT_MAX_LENGTH,
     model_name: str | None = None,
+    keep: tuple[str, ...] = (),
 ) -> tuple[DataFrame, DataFrame]:
     """Score consolidated texts once each and stamp the labelling settings.
 
     Input: one row per text with its provenance columns.  Returns the 14
-    labelled columns and the teacher outputs that could not be parsed.
+    labelled columns (plus the ``keep`` columns, carried through) and the
+    teacher outputs that could not be parsed.
     """
     t = check_threshold(threshold)
     scored = texts if "items" in texts.columns else teacher.score(texts, TEXT)
@@ -230,6 +232,7 @@ def label_texts(
         F.lit(model_name or teacher.name).alias("pseudolabel_model"),
         F.lit(t).alias("pseudolabel_threshold"),
         F.lit(int(max_length)).cast("bigint").alias("max_length"),
+        *keep,
     )
     return labeled, rejects
 
