@@ -152,3 +152,22 @@ def test_shared_folder_is_used(spark):
 
     path = run_dir(spark, "probe")
     assert path.startswith(spark.sparkContext.getCheckpointDir().rstrip("/")) and path_exists(spark, path)
+
+
+def test_supplied_tokenizer_matches_stand_in_rule(spark, sf001):
+    texts = corpus_reports.distinct_texts(spark, sf001)
+    a = L.token_stats(texts, 512).first().asDict()
+    b = L.token_stats(texts, 512, tokenizer_factory=L.stand_in_tokenizer).first().asDict()
+    assert a == b
+
+
+def test_labeled_csv_round_trip(spark, scratch, sf001):
+    from triagekit.sources.corpus import CSV_READ_OPTIONS
+    from triagekit.sources.labeled import write_labeled
+    from triagekit.sources.tables import LABELED
+
+    labeled = spark.read.parquet(os.path.join(sf001, "pseudolabel_checkpoint.parquet")).drop("row_no")
+    path = os.path.join(scratch, "labeled_csv")
+    write_labeled(labeled, path, fmt="csv")
+    back = spark.read.schema(LABELED).options(**CSV_READ_OPTIONS).csv(path)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, labeled.collect()), key=str)

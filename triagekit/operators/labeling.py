@@ -305,9 +305,44 @@ def resume_labeling(
     return reused.unionByName(new_rows), new_rows
 
 
-def token_stats(texts: DataFrame, max_length: int = DEFAULT_MAX_LENGTH) -> DataFrame:
-    """Texts, truncated texts and their share, mean and largest token count."""
-    n_tokens = token_count(F.col(TEXT))
+def tokenizer_count(text: Column, tokenizer_factory: Callable[[], Callable[[str], Sequence]],
+                    special_tokens: int = SPECIAL_TOKENS) -> Column:
+    """Untruncated token count from a caller-supplied tokenizer, plus special tokens.
+
+    An iterator pandas UDF: each Python worker builds the tokenizer once and
+    counts tokens for whole Arrow batches of texts.
+    """
+    from pyspark.sql.functions import pandas_udf
+
+    @pandas_udf("long")
+    def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        tokenize = tokenizer_factory()
+        for texts in batches:
+            yield texts.map(lambda t: len(tokenize(t or "")) + special_tokens).astype("int64")
+
+    return count(text)
+
+
+def stand_in_tokenizer() -> Callable[[str], list]:
+    """The stand-in tokenizer as a plain function: runs of letters, digits or '_'."""
+    import regex
+
+    word = regex.compile(WORD_PATTERN)
+    return word.findall
+
+
+def token_stats(texts: DataFrame, max_length: int = DEFAULT_MAX_LENGTH,
+                tokenizer_factory: Callable[[], Callable[[str], Sequence]] | None = None) -> DataFrame:
+    """Texts, truncated texts and their share, mean and largest token count.
+
+    Tokens come from the stand-in rule (a column expression) unless a
+    tokenizer factory is given.
+    """
+    if tokenizer_factory is None:
+        n_tokens = token_count(F.col(TEXT))
+    else:
+        ship_package(texts.sparkSession)
+        n_tokens = tokenizer_count(F.col(TEXT), tokenizer_factory)
     per_text = texts.select(n_tokens.alias("n_tokens"))
     return per_text.agg(
         F.count(F.lit(1)).alias("n_texts"),

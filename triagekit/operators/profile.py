@@ -29,8 +29,11 @@ def text_lengths(corpus: DataFrame) -> DataFrame:
 DESCRIBE_PERCENTILES = (0.05, 0.50, 0.95, 0.99)
 
 
-def describe_lengths(lengths: DataFrame, measures=("n_chars", "n_words")) -> DataFrame:
-    """Count, mean, sample deviation, min, p05/p50/p95/p99 and max per measure."""
+def describe_lengths(lengths: DataFrame, measures=("n_chars", "n_words"), percentiles=DESCRIBE_PERCENTILES) -> DataFrame:
+    """Count, mean, sample deviation, min, linear percentiles and max per measure.
+
+    Percentile columns are named ``p`` plus the two-digit percent (``p05``).
+    """
     long = lengths.select(F.inline(F.array(*[
         F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures
     ])))
@@ -39,13 +42,13 @@ def describe_lengths(lengths: DataFrame, measures=("n_chars", "n_words")) -> Dat
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
-        F.percentile("value", list(DESCRIBE_PERCENTILES)).alias("_p"),
+        F.percentile("value", [float(p) for p in percentiles]).alias("_p"),
         F.max("value").alias("max"),
     )
     return stats.select(
         "measure", "count", "mean", "std", "min",
-        F.col("_p")[0].alias("p05"), F.col("_p")[1].alias("p50"),
-        F.col("_p")[2].alias("p95"), F.col("_p")[3].alias("p99"), "max",
+        *[F.col("_p")[i].alias(f"p{round(p * 100):02d}") for i, p in enumerate(percentiles)],
+        "max",
     )
 
 

@@ -90,10 +90,11 @@ def counter_series(log: DataFrame) -> DataFrame:
 
     Hourly counts per label are small (labels x hours); the grid of every
     label and hour comes from the hour range (two numbers on the driver) and
-    the running total is a window per label over its hours.
+    the running total is a window per label over its hours.  Hours are
+    aligned to the epoch (UTC), whatever the session time zone.
     """
     rows = recorded_requests(log, ["ts", "endpoint", "status_code"]).withColumn(
-        "hour_start", F.date_trunc("hour", "ts"))
+        "hour_start", F.window("ts", "1 hour").start)
     endpoint = rows.where(F.col("endpoint") != F.lit(ICON_ENDPOINT)).select(
         F.lit("endpoint").alias("series"), F.col("endpoint").alias("label"), "hour_start")
     status = rows.where(is_error(F.col("status_code"))).select(

@@ -48,6 +48,12 @@ def read_labeled(
     return spark.read.schema(schema).parquet(path)
 
 
-def write_labeled(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write the 14 labelled columns in their fixed order."""
-    df.select(*LABELED_COLUMNS).write.mode(mode).parquet(path)
+def write_labeled(df: DataFrame, path: str, mode: str = "overwrite", fmt: str = "parquet") -> None:
+    """Write the 14 labelled columns in their fixed order, as Parquet or quoted CSV."""
+    rows = df.select(*LABELED_COLUMNS)
+    if fmt == "csv":
+        from triagekit.sources.corpus import CSV_WRITE_OPTIONS
+
+        rows.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
+    else:
+        rows.write.mode(mode).format(fmt).save(path)
