@@ -232,3 +232,31 @@ def teacher_pilot(labeled_sample: DataFrame, max_length: int = 512) -> DataFrame
         F.coalesce(F.try_divide(F.col("n"), F.col("_total")), F.lit(0.0)).cast("double").alias("share"),
         "mean_confidence", "n_truncated",
     )
+
+
+def checkpoint_settings(labeled: DataFrame) -> DataFrame:
+    """Rows and texts per labelling setting, and texts also labelled under another setting.
+
+    Tells a resumed run how much of the checkpoint it can reuse: only rows
+    whose teacher, threshold and maximum length all match are reused.
+    """
+    settings = ["pseudolabel_model", "pseudolabel_threshold", "max_length"]
+    per_text = labeled.groupBy("medical_abstract").agg(
+        F.count_distinct(F.struct(*settings)).alias("_n_settings"))
+    tagged = labeled.join(per_text, "medical_abstract")
+    return tagged.groupBy(*settings).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_distinct("medical_abstract").alias("n_texts"),
+        F.count_distinct(F.when(F.col("_n_settings") > 1, F.col("medical_abstract"))).alias("n_texts_other_settings"),
+    )
+
+
+def rescoring_consistency(parsed: DataFrame) -> DataFrame:
+    """Texts the teacher scored more than once, and how many got one level every time."""
+    per_text = parsed.groupBy("medical_abstract").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_distinct("triage_level").alias("_levels"))
+    repeated = per_text.where(F.col("_n") > 1)
+    return repeated.agg(
+        F.count(F.lit(1)).alias("n_texts"),
+        F.count_if(F.col("_levels") == 1).alias("n_consistent"),
+    ).withColumn("consistency", F.try_divide(F.col("n_consistent"), F.col("n_texts")).cast("double"))

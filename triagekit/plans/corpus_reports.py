@@ -284,3 +284,14 @@ def score_rank_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_training_table(spark: SparkSession, tables_dir: str, mode: str = "train") -> DataFrame:
     return C.validate_table(checkpoint(spark, tables_dir), mode=mode)
 
+
+
+def checkpoint_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and texts per labelling setting in the checkpoint."""
+    return R.checkpoint_settings(checkpoint(spark, tables_dir))
+
+
+def rescoring_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether texts scored more than once by the teacher always got the same level."""
+    parsed, _ = L.parse_scores(read_table(spark, tables_dir, "teacher_outputs"), 0.70)
+    return R.rescoring_consistency(parsed)
