@@ -18,8 +18,9 @@ from __future__ import annotations
 
 from pyspark import keyword_only
 from pyspark.ml import Transformer
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, NGram, Normalizer, SQLTransformer, StopWordsRemover
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, SQLTransformer, StopWordsRemover
 from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCol, HasOutputCol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame, Window
@@ -34,20 +35,53 @@ DEFAULT_MAX_DF = 0.95
 DEFAULT_MAX_FEATURES = 5000
 
 
+class TermAnalyzer(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
+    """Add the classifier's terms of a text: words, then pairs of consecutive words.
+
+    Lower-cases, takes runs of two or more letters, digits or '_', drops stop
+    words (kept with the model), then appends each pair of consecutive
+    remaining words joined by a space.  Built from SQL expressions only, so it
+    runs inside whole-stage code generation; pairs come from zipping two
+    slices of the word array, which is linear in the text's length.
+    """
+
+    stopWords = Param(Params._dummy(), "stopWords", "words to drop", typeConverter=TypeConverters.toListString)
+
+    @keyword_only
+    def __init__(self, inputCol: str | None = None, outputCol: str | None = None, stopWords: list[str] | None = None):
+        super().__init__()
+        self._setDefault(outputCol="terms", stopWords=default_stop_words())
+        kwargs = self._input_kwargs
+        self._set(**kwargs)
+
+    def getStopWords(self) -> list[str]:
+        return self.getOrDefault(self.stopWords)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        stop = self.getStopWords()
+        tokens = F.regexp_extract_all(F.lower(F.coalesce(F.col(self.getInputCol()), F.lit(""))), F.lit(TERM_PATTERN), 0)
+        kept = F.filter(tokens, lambda t: ~t.isin(*stop)) if stop else tokens
+        words = dataset.withColumn("_term_words", kept)
+        n = F.size("_term_words")
+        pairs = F.transform(
+            F.arrays_zip(
+                F.slice("_term_words", 1, F.greatest(n - 1, F.lit(0))).alias("a"),
+                F.slice("_term_words", 2, F.greatest(n - 1, F.lit(0))).alias("b"),
+            ),
+            lambda x: F.concat(x["a"], F.lit(" "), x["b"]),
+        )
+        return words.withColumn(self.getOutputCol(), F.concat("_term_words", pairs)).drop("_term_words")
+
+
+def default_stop_words() -> list[str]:
+    """Spark's standard English stop-word list."""
+    return list(StopWordsRemover.loadDefaultStopWords("english"))
+
+
 def term_stages(text_col: str = TEXT, stop_words: list[str] | None = None) -> list:
-    """Fitted-free stages that add ``terms`` (words and word pairs) to a table."""
-    pattern = TERM_PATTERN.replace("\\", "\\\\")
-    tokens = SQLTransformer(statement=(
-        f"SELECT *, regexp_extract_all(lower(coalesce(`{text_col}`, '')), '{pattern}', 0) AS _term_tokens FROM __THIS__"
-    ))
-    remover = StopWordsRemover(inputCol="_term_tokens", outputCol="_term_kept")
-    if stop_words is not None:
-        remover.setStopWords(list(stop_words))
-    pairs = NGram(n=2, inputCol="_term_kept", outputCol="_term_pairs")
-    combine = SQLTransformer(statement=(
-        "SELECT * EXCEPT (_term_tokens, _term_kept, _term_pairs), concat(_term_kept, _term_pairs) AS terms FROM __THIS__"
-    ))
-    return [tokens, remover, pairs, combine]
+    """The stage that adds ``terms`` (words and word pairs) to a table."""
+    words = default_stop_words() if stop_words is None else list(stop_words)
+    return [TermAnalyzer(inputCol=text_col, outputCol="terms", stopWords=words)]
 
 
 def add_terms(docs: DataFrame, text_col: str = TEXT, stop_words: list[str] | None = None) -> DataFrame:
