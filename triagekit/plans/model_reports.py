@@ -7,6 +7,7 @@ session's shared folder, later ones load it from there.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -176,7 +177,7 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     original = TJ.load_model(fitted.model_path)
     copy_path = f"{run_dir(spark, 'roundtrip')}/model"
     original.write().overwrite().save(copy_path)
-    reloaded = TJ.load_model(copy_path)
+    reloaded = PipelineModel.load(copy_path)
     a = TJ.predictions_for(original, validation).select(
         "row_no", F.col("predicted_level").alias("level_before"),
         F.array("prob_normal", "prob_atencao", "prob_urgente").alias("_pa"))

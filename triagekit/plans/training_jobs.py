@@ -22,6 +22,7 @@ from triagekit.operators import models as M
 from triagekit.session import path_size, ship_package
 
 SPLIT_NAMES = ("train", "validation", "test")
+_LOADED: dict[str, PipelineModel] = {}
 DEFAULT_VERSION = "logreg-tfidf"
 MLP_VERSION = "mlp-tfidf"
 
@@ -138,6 +139,7 @@ def train_model(
     model = M.assemble(features.stages, classifier, version)
     model_path = f"{out_dir}/model"
     model.write().overwrite().save(model_path)
+    _LOADED[model_path] = model
     fitted = FittedModel(kind, model_path, splits_path, f"{out_dir}/vocabulary", n_train, seconds, len(terms))
     if kind == "logreg":
         fitted.objective = M.objective_history(classifier)
@@ -152,7 +154,14 @@ def train_model(
 
 
 def load_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+    """Load a saved model once per process; later calls reuse it.
+
+    A saved model never changes in place (every save goes to a new run
+    folder), and loading costs one small job per stage.
+    """
+    if path not in _LOADED:
+        _LOADED[path] = PipelineModel.load(path)
+    return _LOADED[path]
 
 
 def predictions_for(model: PipelineModel, rows: DataFrame) -> DataFrame:
