@@ -13,6 +13,8 @@ import time
 
 import pytest
 
+from datadirs import data_dir
+
 ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if ROOT not in sys.path:
     sys.path.insert(0, ROOT)
@@ -21,11 +23,6 @@ os.environ["TZ"] = "UTC"
 time.tzset()
 
 
-def data_dir(name: str) -> str:
-    base = os.environ["TEST_DATA_DIR"]
-    return os.path.join(base, name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     from triagekit.session import build_session

@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from datadirs import data_dir
 from triagekit.operators import evaluation as E
 from triagekit.operators import labeling as L
 from triagekit.plans import corpus_reports, evaluation_reports

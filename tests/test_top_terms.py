@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.feature import StopWordsRemover
 
-from conftest import data_dir
+from datadirs import data_dir
 from triagekit.plans import corpus_reports
 
 WORD = re.compile(r"\b[a-zA-Z][a-zA-Z-]{2,}\b")
