@@ -68,3 +68,19 @@ def seeded_key(c: str | Column, seed: int | str, salt: str = "") -> Column:
 def join_ids(ids: Column) -> Column:
     """Join an array of integer ids as text with '|'."""
     return F.array_join(F.transform(ids, lambda x: x.cast("string")), "|")
+
+
+def text_key(c: str | Column) -> Column:
+    """A 32-byte identity key of a text, for groupings whose output never shows the text.
+
+    Shuffling this key instead of texts of up to hundreds of kilobytes cuts the
+    shuffle to a few dozen bytes per row; with SHA-256, two different texts
+    share a key with probability about 2^-128 even among 2^64 texts.  Null
+    stays null.
+    """
+    return F.sha2(col_of(c), 256)
+
+
+def row_key(columns: list[str]) -> Column:
+    """Identity key of a whole row (its JSON form, fixed field order), see :func:`text_key`."""
+    return F.sha2(F.to_json(F.struct(*columns)), 256)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from triagekit.functions.levels import LEVELS, valid_level
-from triagekit.functions.text import join_ids, seeded_key, strip_text
+from triagekit.functions.text import join_ids, seeded_key, strip_text, text_key
 from triagekit.operators.ordering import global_position, position_within
 
 TEXT = "medical_abstract"
@@ -208,7 +208,7 @@ SPLIT_PAIRS = (("train", "validation"), ("train", "test"), ("validation", "test"
 
 def leakage_check(splits: DataFrame, text_col: str = TEXT) -> DataFrame:
     """Distinct texts shared by each pair of splits; any overlap fails."""
-    per_text = splits.groupBy(text_col).agg(F.collect_set("split").alias("_splits"))
+    per_text = splits.groupBy(text_key(text_col).alias("_text")).agg(F.collect_set("split").alias("_splits"))
     counts = per_text.agg(*[
         F.count_if(F.array_contains("_splits", a) & F.array_contains("_splits", b)).alias(f"{a}|{b}")
         for a, b in SPLIT_PAIRS

@@ -13,7 +13,7 @@ from pyspark.ml.feature import NGram, StopWordsRemover
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from triagekit.functions.text import NGRAM_PATTERN, char_count, is_blank, word_count
+from triagekit.functions.text import NGRAM_PATTERN, char_count, is_blank, row_key, text_key, word_count
 from triagekit.operators.features import explode_terms
 
 
@@ -123,14 +123,18 @@ def box_stats(values: DataFrame, group: str, column: str = "n_words") -> DataFra
 
 
 def quality_profile(df: DataFrame, table_name: str, text_col: str, label_col: str, content_cols: list[str]) -> DataFrame:
-    """Rows, distinct/blank/duplicate texts, null cells, duplicate rows, null labels, classes."""
+    """Rows, distinct/blank/duplicate texts, null cells, duplicate rows, null labels, classes.
+
+    Distinct texts and rows are counted on identity keys, so the distinct
+    aggregations shuffle 32 bytes per row rather than the texts.
+    """
     null_cells = sum(F.when(F.col(c).isNull(), 1).otherwise(0) for c in df.columns)
     stats = df.agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct(text_col).alias("distinct_texts"),
+        F.count_distinct(text_key(text_col)).alias("distinct_texts"),
         F.sum(null_cells).alias("null_cells"),
         F.count_if(is_blank(text_col)).alias("blank_texts"),
-        F.count_distinct(F.struct(*content_cols)).alias("_distinct_rows"),
+        F.count_distinct(row_key(content_cols)).alias("_distinct_rows"),
         F.count(text_col).alias("_texts"),
         F.count_if(F.col(label_col).isNull()).alias("null_labels"),
         F.count_distinct(label_col).alias("distinct_classes"),
@@ -161,7 +165,7 @@ def label_multiplicity(corpus: DataFrame) -> DataFrame:
     """Texts (as stored) by their number of distinct non-null labels, with shares."""
     per_text = (
         corpus.where(F.col("medical_abstract").isNotNull())
-        .groupBy("medical_abstract").agg(F.count_distinct("condition_label").alias("n_labels"))
+        .groupBy(text_key("medical_abstract").alias("_text")).agg(F.count_distinct("condition_label").alias("n_labels"))
     )
     counts = per_text.groupBy("n_labels").agg(F.count(F.lit(1)).alias("n_texts"))
     total = F.sum("n_texts").over(Window.partitionBy(F.lit(0)))
@@ -175,7 +179,7 @@ def corpus_overlap(corpus: DataFrame) -> DataFrame:
     """Distinct texts (as stored) only in train, in both, only in test."""
     flags = (
         corpus.where(F.col("medical_abstract").isNotNull())
-        .groupBy("medical_abstract").agg(
+        .groupBy(text_key("medical_abstract").alias("_text")).agg(
             F.max(F.col("origin") == F.lit("train")).alias("in_train"),
             F.max(F.col("origin") == F.lit("test")).alias("in_test"),
         )

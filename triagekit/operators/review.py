@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from triagekit.functions.levels import LEVELS, check_threshold, three_level, valid_level
+from triagekit.functions.text import text_key
 from triagekit.operators.ordering import exact_quantiles, global_position
 
 
@@ -241,19 +242,19 @@ def checkpoint_settings(labeled: DataFrame) -> DataFrame:
     whose teacher, threshold and maximum length all match are reused.
     """
     settings = ["pseudolabel_model", "pseudolabel_threshold", "max_length"]
-    per_text = labeled.groupBy("medical_abstract").agg(
-        F.count_distinct(F.struct(*settings)).alias("_n_settings"))
-    tagged = labeled.join(per_text, "medical_abstract")
+    keyed = labeled.select(*settings, text_key("medical_abstract").alias("_text"))
+    per_text = keyed.groupBy("_text").agg(F.count_distinct(F.struct(*settings)).alias("_n_settings"))
+    tagged = keyed.join(per_text, "_text")
     return tagged.groupBy(*settings).agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct("medical_abstract").alias("n_texts"),
-        F.count_distinct(F.when(F.col("_n_settings") > 1, F.col("medical_abstract"))).alias("n_texts_other_settings"),
+        F.count_distinct("_text").alias("n_texts"),
+        F.count_distinct(F.when(F.col("_n_settings") > 1, F.col("_text"))).alias("n_texts_other_settings"),
     )
 
 
 def rescoring_consistency(parsed: DataFrame) -> DataFrame:
     """Texts the teacher scored more than once, and how many got one level every time."""
-    per_text = parsed.groupBy("medical_abstract").agg(
+    per_text = parsed.groupBy(text_key("medical_abstract").alias("_text")).agg(
         F.count(F.lit(1)).alias("_n"), F.count_distinct("triage_level").alias("_levels"))
     repeated = per_text.where(F.col("_n") > 1)
     return repeated.agg(
