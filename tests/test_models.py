@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 
 import numpy as np
@@ -209,3 +210,58 @@ def test_compare_models_never_reads_test(spark, sf001, trained):
     assert set(out) == {"logreg", "mlp"}
     n_validation = MR.split_rows(spark, sf001, ("validation",)).count()
     assert all(r["n_validation"] == n_validation and r["model_bytes"] > 0 for r in out.values())
+
+
+def test_analyze_terms_matches_python(spark, sf001):
+    stop = set(StopWordsRemover.loadDefaultStopWords("english"))
+    cleaned = {r["row_no"]: r["medical_abstract"] for r in MR.C.clean_labeled(MR.checkpoint(spark, sf001)).collect()}
+    got = {}
+    for r in MR.analyze_terms(spark, sf001).collect():
+        got.setdefault(r["row_no"], {})[r["term"]] = r["tf"]
+    expected = {k: dict(Counter(python_terms(t, stop))) for k, t in cleaned.items()}
+    assert got == {k: v for k, v in expected.items() if v}
+
+
+def test_class_weights_balance_the_levels(spark, sf001, trained):
+    rows = MR.class_weights(spark, sf001).collect()
+    n = MR.split_rows(spark, sf001, ("train",)).count()
+    assert sum(r["n"] * r["weight"] for r in rows) == pytest.approx(n, rel=1e-12)
+    assert len({round(r["n"] * r["weight"], 9) for r in rows}) == 1
+
+
+def test_distribution_by_split_matches_rows(spark, sf001, trained):
+    rows = MR.split_rows(spark, sf001).select("split", "triage_level").collect()
+    counts = Counter((r["split"], r["triage_level"]) for r in rows)
+    totals = Counter(r["split"] for r in rows)
+    for r in MR.distribution_by_split(spark, sf001).collect():
+        assert r["n"] == counts[(r["split"], r["triage_level"])]
+        assert r["share"] == pytest.approx(counts[(r["split"], r["triage_level"])] / totals[r["split"]])
+
+
+def test_evaluate_saved_model_recomputes_from_predictions(spark, sf001, trained):
+    got = MR.evaluate_saved_model(spark, sf001).first()
+    preds = MR.train_triage_model(spark, sf001).collect()
+    truth = [r["triage_level"] for r in preds]
+    pred = [r["predicted_level"] for r in preds]
+    assert got["n"] == len(preds) and got["split"] == "validation"
+    assert got["accuracy"] == pytest.approx(sum(t == p for t, p in zip(truth, pred)) / len(preds), abs=1.01e-4)
+    assert got["macro_f1"] == pytest.approx(macro_f1(truth, pred), abs=1.01e-4)
+    urgent = [p for t, p in zip(truth, pred) if t == "urgente"]
+    assert got["urgent_recall"] == pytest.approx(sum(p == "urgente" for p in urgent) / len(urgent))
+
+
+def test_gated_retrain_agrees_with_its_gate(spark, sf001):
+    row = MR.gated_retrain(spark, sf001).first()
+    approved = row["validation_macro_f1"] >= 0.70 and row["validation_urgent_recall"] >= 0.70
+    assert row["status"] == ("approved" if approved else "rejected")
+    assert row["published"] == approved
+    assert (row["test_macro_f1"] is not None) == approved
+
+
+def test_rejected_retrain_raises_after_reporting(spark, sf001, scratch):
+    out = os.path.join(scratch, "retrain")
+    with pytest.raises(TJ.GateRejected):
+        TJ.run_gated_retrain(spark, MR.checkpoint(spark, sf001), out, os.path.join(out, "published"),
+                             min_macro_f1=1.01, min_urgent_recall=0.0)
+    assert os.path.isdir(os.path.join(out, "gate_report")) and os.path.isdir(os.path.join(out, "validation_metrics"))
+    assert not os.path.exists(os.path.join(out, "published")) and not os.path.exists(os.path.join(out, "test_metrics"))
