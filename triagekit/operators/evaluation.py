@@ -22,33 +22,38 @@ def _safe_div(num: Column, den: Column) -> Column:
     return F.coalesce(F.try_divide(num.cast("double"), den.cast("double")), F.lit(0.0))
 
 
-def confusion_matrix(preds: DataFrame, groups=GROUPS, true_col: str = "true_level", pred_col: str = "predicted_level") -> DataFrame:
-    """Counts per group, true level and predicted level; all nine cells per group."""
-    rows = preds.where(F.col(pred_col).isNotNull())
-    aggs = [
-        F.count_if((F.col(true_col) == F.lit(t)) & (F.col(pred_col) == F.lit(p))).alias(f"_c{i}{j}")
-        for i, t in enumerate(LEVELS) for j, p in enumerate(LEVELS)
-    ]
-    counts = rows.groupBy(*groups).agg(*aggs)
-    cells = F.array(*[
+def _cells() -> Column:
+    return F.array(*[
         F.struct(F.lit(t).alias("true_level"), F.lit(p).alias("predicted_level"), F.col(f"_c{i}{j}").alias("n"))
         for i, t in enumerate(LEVELS) for j, p in enumerate(LEVELS)
     ])
-    return counts.select(*groups, F.inline(cells))
+
+
+def confusion_matrix(preds: DataFrame, groups=GROUPS, true_col: str = "true_level", pred_col: str = "predicted_level") -> DataFrame:
+    """Counts per group, true level and predicted level; all nine cells per group."""
+    return level_stats(preds, groups, true_col, pred_col).select(*groups, F.inline(_cells()))
 
 
 def level_stats(preds: DataFrame, groups=GROUPS, true_col: str = "true_level", pred_col: str = "predicted_level") -> DataFrame:
-    """Per group: rows, correct rows, and per level tp, true count and predicted count."""
+    """Per group, in one aggregation: rows, correct rows, the nine confusion
+    cells, and per level tp, true count and predicted count.
+
+    Every report here is a projection of this one row per group.
+    """
     rows = preds.where(F.col(pred_col).isNotNull())
     t, p = F.col(true_col), F.col(pred_col)
     aggs = [F.count(F.lit(1)).alias("n"), F.count_if(t == p).alias("_correct")]
     for i, lvl in enumerate(LEVELS):
         aggs += [
-            F.count_if((t == F.lit(lvl)) & (p == F.lit(lvl))).alias(f"_tp{i}"),
             F.count_if(t == F.lit(lvl)).alias(f"_true{i}"),
             F.count_if(p == F.lit(lvl)).alias(f"_pred{i}"),
         ]
-    return rows.groupBy(*groups).agg(*aggs)
+        for j, other in enumerate(LEVELS):
+            aggs.append(F.count_if((t == F.lit(lvl)) & (p == F.lit(other))).alias(f"_c{i}{j}"))
+    stats = rows.groupBy(*groups).agg(*aggs)
+    for i in range(len(LEVELS)):
+        stats = stats.withColumn(f"_tp{i}", F.col(f"_c{i}{i}"))
+    return stats
 
 
 def _per_level(i: int) -> dict[str, Column]:
@@ -61,7 +66,11 @@ def _per_level(i: int) -> dict[str, Column]:
 
 def class_report(preds: DataFrame, groups=GROUPS) -> DataFrame:
     """Precision, recall, F1 and support per level, plus macro and weighted averages."""
-    stats = level_stats(preds, groups)
+    return level_stats(preds, groups).select(*groups, F.inline(_report_rows()))
+
+
+def _report_rows() -> Column:
+    """The five class-report rows of a ``level_stats`` row, as an array of structs."""
     per = [_per_level(i) for i in range(len(LEVELS))]
     total = sum((F.col(f"_true{i}") for i in range(len(LEVELS))), F.lit(0))
     rows = []
@@ -83,7 +92,7 @@ def class_report(preds: DataFrame, groups=GROUPS) -> DataFrame:
         _safe_div(sum(m["f1"] * m["support"] for m in per), total).alias("f1"),
         total.cast("bigint").alias("support"),
     ))
-    return stats.select(*groups, F.inline(F.array(*rows)))
+    return F.array(*rows)
 
 
 def _mean_where(values: list[Column], conds: list[Column]) -> Column:
@@ -98,20 +107,26 @@ def summary_metrics(preds: DataFrame, groups=GROUPS) -> DataFrame:
     Balanced accuracy averages recall over levels present in truth; the macro
     averages run over levels present in truth or prediction.
     """
-    stats = level_stats(preds, groups)
+    return level_stats(preds, groups).select(*groups, "n", *_summary_columns())
+
+
+def _summary_exprs() -> dict[str, Column]:
+    """Headline metrics of a ``level_stats`` row, by name."""
     per = [_per_level(i) for i in range(len(LEVELS))]
     in_truth = [F.col(f"_true{i}") > 0 for i in range(len(LEVELS))]
     seen = [(F.col(f"_true{i}") > 0) | (F.col(f"_pred{i}") > 0) for i in range(len(LEVELS))]
-    urgent = per[LEVELS.index(URGENT_LEVEL)]["recall"]
-    return stats.select(
-        *groups, "n",
-        F.round(_safe_div(F.col("_correct"), F.col("n")), 4).alias("accuracy"),
-        F.round(_mean_where([m["recall"] for m in per], in_truth), 4).alias("balanced_accuracy"),
-        F.round(_mean_where([m["precision"] for m in per], seen), 4).alias("macro_precision"),
-        F.round(_mean_where([m["recall"] for m in per], seen), 4).alias("macro_recall"),
-        F.round(_mean_where([m["f1"] for m in per], seen), 4).alias("macro_f1"),
-        urgent.alias("urgent_recall"),
-    )
+    return {
+        "accuracy": F.round(_safe_div(F.col("_correct"), F.col("n")), 4),
+        "balanced_accuracy": F.round(_mean_where([m["recall"] for m in per], in_truth), 4),
+        "macro_precision": F.round(_mean_where([m["precision"] for m in per], seen), 4),
+        "macro_recall": F.round(_mean_where([m["recall"] for m in per], seen), 4),
+        "macro_f1": F.round(_mean_where([m["f1"] for m in per], seen), 4),
+        "urgent_recall": per[LEVELS.index(URGENT_LEVEL)]["recall"],
+    }
+
+
+def _summary_columns() -> list[Column]:
+    return [expr.alias(name) for name, expr in _summary_exprs().items()]
 
 
 METRIC_NAMES = ("accuracy", "balanced_accuracy", "macro_precision", "macro_recall", "macro_f1", "urgent_recall")
@@ -301,25 +316,21 @@ METRICS_REPORT = T.StructType([
 
 
 def metrics_report(preds: DataFrame, groups=GROUPS) -> DataFrame:
-    """Full nested report per group: scalars, per-class map, labels and 3x3 matrix."""
+    """Full nested report per group: scalars, per-class map, labels and 3x3 matrix.
+
+    One aggregation per group; the report row is a projection of it.
+    """
     groups = list(groups)
-    summary = summary_metrics(preds, groups)
-    report = class_report(preds, groups).groupBy(*groups).agg(
-        F.map_from_entries(F.collect_list(F.struct(
-            "class_name", F.struct("precision", "recall", "f1", "support")))).alias("per_class"))
-    cm = confusion_matrix(preds, groups).groupBy(*groups).agg(
-        F.collect_list(F.struct("true_level", "predicted_level", "n")).alias("_cells"))
-    def cell(t: str, p: str) -> Column:
-        def match(c: Column) -> Column:
-            return (c["true_level"] == F.lit(t)) & (c["predicted_level"] == F.lit(p))
-        return F.aggregate(F.filter("_cells", match), F.lit(0).cast("bigint"), lambda acc, c: acc + c["n"])
-
-    rows_expr = F.array(*[F.array(*[cell(t, p) for p in LEVELS]) for t in LEVELS])
-    out = summary.join(report, groups).join(cm, groups)
-    return out.select(
-        *groups, "n", "accuracy", "balanced_accuracy", "macro_f1", "urgent_recall", "per_class",
-        F.array(*[F.lit(x) for x in LEVELS]).alias("labels"),
-        rows_expr.alias("confusion"),
+    per_class = F.map_from_entries(F.transform(
+        _report_rows(), lambda r: F.struct(r["class_name"], F.struct(r["precision"], r["recall"], r["f1"], r["support"]))))
+    confusion = F.array(*[
+        F.array(*[F.col(f"_c{i}{j}").cast("bigint") for j in range(len(LEVELS))]) for i in range(len(LEVELS))
+    ])
+    summary = _summary_exprs()
+    scalars = [summary[name].alias(name) for name in ("accuracy", "balanced_accuracy", "macro_f1", "urgent_recall")]
+    return level_stats(preds, groups).select(
+        *groups, "n", *scalars, per_class.alias("per_class"),
+        F.array(*[F.lit(x) for x in LEVELS]).alias("labels"), confusion.alias("confusion"),
     )
 
 

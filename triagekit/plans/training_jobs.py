@@ -216,9 +216,9 @@ def gate_report(spark: SparkSession, model_path: str, splits_path: str, out_dir:
     preds = spark.read.parquet(f"{out_dir}/validation_predictions")
     E.write_report_json(E.metrics_report(preds), f"{out_dir}/validation_metrics")
     verdict = E.quality_gate(E.summary_metrics(preds), E.class_report(preds), min_macro_f1, min_urgent_recall)
-    verdict.write.mode("overwrite").json(f"{out_dir}/gate_report")
-    row = verdict.first().asDict()
-    return row
+    rows = verdict.collect()
+    spark.createDataFrame(rows, verdict.schema).write.mode("overwrite").json(f"{out_dir}/gate_report")
+    return rows[0].asDict()
 
 
 def run_gated_retrain(
