@@ -114,3 +114,24 @@ def test_seeded_shuffle_depends_on_seed_only(spark):
     assert sample == sorted([f"t{i}" for i in range(50)] + [""],
                             key=lambda t: (hashlib.md5(f"42:sample:{t}".encode()).hexdigest(), t))[:10]
     assert C.seeded_sample(texts, 500, 42).count() == 51
+
+
+@pytest.mark.parametrize("way", ["coarse_bracket", "full_ranking"])
+def test_quantile_paths_agree_with_python(spark, way):
+    from triagekit.operators.ordering import _quantiles_by_full_ranking
+
+    rnd = random.Random(11)
+    rows = [("a", float(rnd.randint(0, 50))) for _ in range(300)] + [("b", rnd.gauss(0, 1)) for _ in range(77)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    probs = [0.0, 0.25, 0.5, 0.95, 1.0]
+    if way == "full_ranking":
+        out = _quantiles_by_full_ranking(df, ["g"], "x", probs, "linear")
+    else:
+        out = exact_quantiles(df, ["g"], "x", probs, "linear", accuracy=20)
+    got = {(r["g"], r["p"]): r["x"] for r in out.collect()}
+    for g in ("a", "b"):
+        xs = sorted(x for k, x in rows if k == g)
+        for p in probs:
+            at = p * (len(xs) - 1)
+            lo, hi = math.floor(at), math.ceil(at)
+            assert got[(g, p)] == pytest.approx(xs[lo] + (xs[hi] - xs[lo]) * (at - lo), rel=1e-12, abs=1e-12)

@@ -84,18 +84,75 @@ def exact_quantiles(
     value: str,
     probs: list[float],
     mode: str = "linear",
+    accuracy: int = 10_000,
 ) -> DataFrame:
-    """Exact quantiles of ``value`` per group, without holding a group in one task.
+    """Exact quantiles of ``value`` per group, without sorting whole groups.
 
     ``linear``: the value interpolated at zero-based position p·(n-1) of the
-    ascending values.  ``lower``: the element at index floor(p·(n-1)).  Rows
-    are ranked by the distributed global sort; only the rows at the needed
-    positions are kept.  Returns groups, p, n and the quantile ``value``.
-    Null values are ignored.
+    ascending values.  ``lower``: the element at index floor(p·(n-1)).  Null
+    values are ignored; group keys must not be null.
+
+    Each target position is first bracketed by ``percentile_approx`` (whose
+    rank error is at most n/accuracy), the rows below each bracket are
+    counted, and only the rows inside the brackets (about 4n/accuracy per
+    target) are ranked exactly with the distributed ranking.  If a bracket
+    misses its target, the full ranking is used instead, so the result is
+    always exact.  Returns groups, p, n and the quantile ``value``.
     """
     if mode not in ("linear", "lower"):
         raise ValueError("mode must be 'linear' or 'lower'")
     rows = df.where(F.col(value).isNotNull()).select(*groups, value)
+    margin = 2.0 / accuracy
+    bounds = [max(0.0, p - margin) for p in probs] + [min(1.0, p + margin) for p in probs]
+    approx = rows.groupBy(*groups).agg(
+        F.count(F.lit(1)).alias("n"), F.percentile_approx(value, bounds, accuracy).alias("_q"))
+    k = len(probs)
+    brackets = approx.select(
+        *groups, "n",
+        F.inline(F.arrays_zip(
+            F.array(*[F.lit(float(p)) for p in probs]).alias("p"),
+            F.slice("_q", 1, k).alias("_vlo"),
+            F.slice("_q", k + 1, k).alias("_vhi"),
+        )),
+    ).withColumn("_at", F.col("p") * (F.col("n") - 1)) \
+     .withColumn("_lo", F.floor("_at").cast("bigint")) \
+     .withColumn("_hi", F.ceil("_at").cast("bigint")) \
+     .withColumn("_frac", F.col("_at") - F.col("_lo"))
+    # One row per group and probability: small by construction (groups are few).
+    keyed = rows.join(F.broadcast(brackets.select(*groups, "p", "_vlo", "_vhi")), groups)
+    below = keyed.groupBy(*groups, "p").agg(
+        F.count_if(F.col(value) < F.col("_vlo")).alias("_below"),
+        F.count_if((F.col(value) >= F.col("_vlo")) & (F.col(value) <= F.col("_vhi"))).alias("_inside"),
+    )
+    plan = brackets.join(below, groups + ["p"])
+    missed = plan.where(
+        (F.col("_below") > F.col("_lo")) | (F.col("_below") + F.col("_inside") <= F.col("_hi"))
+    ).limit(1).count()
+    if missed:
+        return _quantiles_by_full_ranking(rows, groups, value, probs, mode)
+    inside = keyed.where((F.col(value) >= F.col("_vlo")) & (F.col(value) <= F.col("_vhi"))).select(*groups, "p", value)
+    ranked = position_within(inside, groups + ["p"], [F.col(value).asc()], "_local").drop("_group_n")
+    picked = ranked.join(F.broadcast(plan.select(*groups, "p", "_below", "_lo", "_hi")), groups + ["p"]) \
+        .withColumn("_pos", F.col("_below") + F.col("_local")) \
+        .where((F.col("_pos") == F.col("_lo")) | (F.col("_pos") == F.col("_hi")))
+    values = picked.groupBy(*groups, "p").agg(
+        F.max(F.when(F.col("_pos") == F.col("_lo"), F.col(value))).alias("_vlo_exact"),
+        F.max(F.when(F.col("_pos") == F.col("_hi"), F.col(value))).alias("_vhi_exact"),
+    )
+    joined = plan.join(values, groups + ["p"])
+    return joined.select(*groups, "p", "n", _interpolate(mode, "_vlo_exact", "_vhi_exact").alias(value))
+
+
+def _interpolate(mode: str, low: str, high: str) -> Column:
+    if mode == "lower":
+        return F.col(low).cast("double")
+    return F.when(F.col("_lo") == F.col("_hi"), F.col(low)).otherwise(
+        F.col(low) + (F.col(high) - F.col(low)) * F.col("_frac")
+    ).cast("double")
+
+
+def _quantiles_by_full_ranking(rows: DataFrame, groups: list[str], value: str, probs: list[float], mode: str) -> DataFrame:
+    """Exact quantiles by ranking every value of each group."""
     ranked = position_within(rows, groups, [F.col(value).asc()], "_pos").withColumnRenamed("_group_n", "n")
     sizes = ranked.groupBy(*groups).agg(F.first("n").alias("n"))
     wanted = (
@@ -110,10 +167,4 @@ def exact_quantiles(
     lo = picked.withColumnRenamed("_pos", "_lo").withColumnRenamed(value, "_vlo")
     hi = picked.withColumnRenamed("_pos", "_hi").withColumnRenamed(value, "_vhi")
     joined = wanted.join(lo, groups + ["_lo"]).join(hi, groups + ["_hi"])
-    if mode == "lower":
-        result = F.col("_vlo")
-    else:
-        result = F.when(F.col("_lo") == F.col("_hi"), F.col("_vlo")).otherwise(
-            F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac")
-        )
-    return joined.select(*groups, "p", "n", result.cast("double").alias(value))
+    return joined.select(*groups, "p", "n", _interpolate(mode, "_vlo", "_vhi").alias(value))
