@@ -19,5 +19,3 @@ Subpackages:
 """
 
 __version__ = "0.1.0"
-
-LEVELS = ("normal", "atenção", "urgente")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from triagekit.functions.text import col_of
+from triagekit.functions.text import col_of, strip_text
 
 # The triage levels in report order.
 LEVELS = ("normal", "atenção", "urgente")
@@ -36,8 +36,6 @@ def normalize_label(raw: str | Column) -> Column:
     The label is stripped of outer spaces and lower-cased; unknown labels pass
     through stripped and lower-cased.
     """
-    from triagekit.functions.text import strip_text
-
     cleaned = F.lower(strip_text(col_of(raw)))
     return (
         F.when(cleaned.isin(*URGENT_SPELLINGS), F.lit(URGENT))

@@ -312,9 +312,7 @@ def tokenizer_count(text: Column, tokenizer_factory: Callable[[], Callable[[str]
     An iterator pandas UDF: each Python worker builds the tokenizer once and
     counts tokens for whole Arrow batches of texts.
     """
-    from pyspark.sql.functions import pandas_udf
-
-    @pandas_udf("long")
+    @F.pandas_udf("long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         tokenize = tokenizer_factory()
         for texts in batches:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from triagekit.operators.corpus import consolidate_texts, distinct_texts, seeded_sample
 from triagekit.operators.labeling import (
@@ -15,10 +16,11 @@ from triagekit.operators.labeling import (
     parse_scores,
     per_text_inputs,
     resume_labeling,
+    token_count,
 )
 from triagekit.sources.corpus import read_raw_corpus
 from triagekit.sources.labeled import write_labeled
-from triagekit.sources.tables import LABELED
+from triagekit.sources.tables import CHECKPOINT, LABELED, LABELED_COLUMNS
 
 
 @dataclass(frozen=True)
@@ -68,10 +70,6 @@ def run_pseudolabel(
 
 def _write_checkpoint(labeled: DataFrame, path: str, start: int = 0, mode: str = "overwrite") -> None:
     """Write labelled rows with a unique append order ``row_no``."""
-    from pyspark.sql import functions as F
-
-    from triagekit.sources.tables import LABELED_COLUMNS
-
     numbered = labeled.select(
         (F.monotonically_increasing_id() + F.lit(start)).alias("row_no"), *LABELED_COLUMNS
     )
@@ -97,8 +95,6 @@ def run_resume(
     checkpoint is never overwritten while it is read).  With a limit nothing
     is written and the result is returned as a lazy plan over the inputs.
     """
-    from triagekit.sources.tables import CHECKPOINT
-
     checkpoint = spark.read.schema(CHECKPOINT).parquet(checkpoint_path)
     result, _ = resume_labeling(
         corpus.read(spark), checkpoint, teacher, model_name, threshold, max_length, limit, seed
@@ -135,10 +131,6 @@ def run_pilot(
     max_length: int = DEFAULT_MAX_LENGTH,
 ) -> DataFrame:
     """Label a seeded sample of distinct texts and write it apart from the full table."""
-    from pyspark.sql import functions as F
-
-    from triagekit.operators.labeling import token_count
-
     teacher = teacher or StandInTeacher()
     sample = seeded_sample(distinct_texts(corpus.read(spark)), k, seed)
     scored = teacher.score(sample)

@@ -15,6 +15,8 @@ from triagekit.operators import corpus as C
 from triagekit.operators import evaluation as E
 from triagekit.operators import features as FE
 from triagekit.operators import models as M
+from triagekit.operators import review as R
+from triagekit.operators.portable import score_with_weights
 from triagekit.plans import training_jobs as TJ
 from triagekit.session import run_dir
 from triagekit.sources.tables import read_table
@@ -66,9 +68,7 @@ def leakage_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def distribution_by_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from triagekit.operators.review import distribution_by_split as dist
-
-    return dist(split_rows(spark, tables_dir))
+    return R.distribution_by_split(split_rows(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- features
@@ -207,8 +207,6 @@ def export_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def portable_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test rows scored from the exported weight table alone."""
-    from triagekit.operators.portable import score_with_weights
-
     out = f"{run_dir(spark, 'portable')}/weights"
     export_weights(spark, tables_dir).write.mode("overwrite").parquet(out)
     exported = spark.read.parquet(out)
