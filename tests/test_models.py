@@ -265,3 +265,10 @@ def test_rejected_retrain_raises_after_reporting(spark, sf001, scratch):
                              min_macro_f1=1.01, min_urgent_recall=0.0)
     assert os.path.isdir(os.path.join(out, "gate_report")) and os.path.isdir(os.path.join(out, "validation_metrics"))
     assert not os.path.exists(os.path.join(out, "published")) and not os.path.exists(os.path.join(out, "test_metrics"))
+
+
+def test_empty_vocabulary_is_an_error():
+    from triagekit.operators.features import feature_stages
+
+    with pytest.raises(ValueError, match="empty vocabulary"):
+        feature_stages([])

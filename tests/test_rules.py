@@ -38,6 +38,7 @@ def test_threshold_must_be_above_half_and_at_most_one(bad):
 
 
 def test_parse_scores_dirty_items(spark):
+    # Teacher outputs below are made up for the test, deliberately malformed.
     nan = float("nan")
     rows = [
         ("a", "t", [{"label": "LABEL_1", "score": 0.8}, {"label": "LABEL_0", "score": 0.2}], None),

@@ -85,15 +85,15 @@ def fit_vocabulary_table(
     max_df: float = FE.DEFAULT_MAX_DF,
     max_features: int = FE.DEFAULT_MAX_FEATURES,
 ) -> DataFrame:
-    """Vocabulary with df, total count and IDF from the training rows; written once."""
+    """Vocabulary with df, total count and IDF from the training rows; written once.
+
+    An empty vocabulary is reported when the feature stages are built from it.
+    """
     n_docs = train.count()
     counts = FE.analyze_terms(train, "row_no", stop_words=stop_words)
     vocab = FE.with_idf(FE.fit_vocabulary(counts, n_docs, min_df, max_df, max_features), n_docs)
     vocab.write.mode("overwrite").parquet(out_path)
-    written = spark.read.parquet(out_path)
-    if written.limit(1).count() == 0:
-        raise ValueError("empty vocabulary: no term passes the document-frequency limits")
-    return written
+    return spark.read.parquet(out_path)
 
 
 def _featurize(spark: SparkSession, vocab: DataFrame, stop_words=None):
