@@ -71,11 +71,12 @@ def test_split_matches_brute_force(spark, shares):
     assert set(report.values()) == {0}
 
 
-def test_split_stable_under_repartitioning(spark):
+def test_split_stable_under_repartitioning_and_ranking_path(spark):
     _, df = labelled(spark, 300, [0.5, 0.3, 0.2])
     a = {r["medical_abstract"]: r["split"] for r in C.stratified_split(df.repartition(1)).collect()}
     b = {r["medical_abstract"]: r["split"] for r in C.stratified_split(df.repartition(13)).collect()}
-    assert a == b
+    c = {r["medical_abstract"]: r["split"] for r in C.stratified_split(df.repartition(5), single_task_rows=0).collect()}
+    assert a == b == c
 
 
 def test_global_position_with_a_hot_value(spark):
@@ -116,7 +117,7 @@ def test_seeded_shuffle_depends_on_seed_only(spark):
     assert C.seeded_sample(texts, 500, 42).count() == 51
 
 
-@pytest.mark.parametrize("way", ["coarse_bracket", "full_ranking"])
+@pytest.mark.parametrize("way", ["coarse_bracket", "distributed_bracket", "full_ranking"])
 def test_quantile_paths_agree_with_python(spark, way):
     from triagekit.operators.ordering import _quantiles_by_full_ranking
 
@@ -126,6 +127,8 @@ def test_quantile_paths_agree_with_python(spark, way):
     probs = [0.0, 0.25, 0.5, 0.95, 1.0]
     if way == "full_ranking":
         out = _quantiles_by_full_ranking(df, ["g"], "x", probs, "linear")
+    elif way == "distributed_bracket":
+        out = exact_quantiles(df, ["g"], "x", probs, "linear", accuracy=20, single_task_rows=0)
     else:
         out = exact_quantiles(df, ["g"], "x", probs, "linear", accuracy=20)
     got = {(r["g"], r["p"]): r["x"] for r in out.collect()}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from triagekit.functions.levels import LEVELS, valid_level
 from triagekit.functions.text import join_ids, seeded_key, strip_text, text_key
-from triagekit.operators.ordering import global_position, position_within
+from triagekit.operators.ordering import SINGLE_TASK_ROWS, global_position, position_within
 
 TEXT = "medical_abstract"
 
@@ -168,6 +168,7 @@ def stratified_split(
     seed: int = 42,
     label_col: str = "triage_level",
     text_col: str = TEXT,
+    single_task_rows: int = SINGLE_TASK_ROWS,
 ) -> DataFrame:
     """Exact two-stage stratified split into train, validation and test.
 
@@ -175,7 +176,9 @@ def stratified_split(
     held-out quota leave train, and of those the first test quota go to test.
     Only the class counts reach the driver.  Positions inside a class come
     from a distributed global ranking, not a per-class window, so a class
-    holding most rows does not fall on one task.
+    holding most rows does not fall on one task; tables of at most
+    ``single_task_rows`` rows (known from the class counts) are ranked in one
+    window task instead.
     """
     check_shares(train, validation, test)
     counts = {r[0]: int(r[1]) for r in cleaned.groupBy(label_col).count().collect()}
@@ -188,7 +191,8 @@ def stratified_split(
         f"{label_col} string, _held long, _test long",
     )
     keyed = cleaned.withColumn("_key", seeded_key(text_col, seed, ":split"))
-    ranked = position_within(keyed, label_col, [F.col("_key"), F.col(text_col)], "_pos", sizes=counts)
+    ranked = position_within(keyed, label_col, [F.col("_key"), F.col(text_col)], "_pos", sizes=counts,
+                             single_task_rows=single_task_rows)
     assigned = ranked.join(F.broadcast(quotas), label_col).withColumn(
         "split",
         F.when(F.col("_pos") < F.col("_test"), F.lit("test"))

@@ -19,8 +19,20 @@ from pyspark.sql import functions as F
 from triagekit.session import run_dir
 
 
-def global_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
-    """Add the zero-based position of each row in ``order`` (which must be total)."""
+# Largest row count ranked in a single task when the count is known in advance
+# (like a broadcast threshold: a proven bound, checked before choosing).
+SINGLE_TASK_ROWS = 100_000
+
+
+def global_position(df: DataFrame, order: list[Column], name: str = "position",
+                    n_rows: int | None = None, single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+    """Add the zero-based position of each row in ``order`` (which must be total).
+
+    When the caller knows the row count and it is at most ``single_task_rows``,
+    one window task ranks the rows; otherwise the distributed ranking runs.
+    """
+    if n_rows is not None and n_rows <= single_task_rows:
+        return df.withColumn(name, (F.row_number().over(Window.orderBy(*order)) - 1).cast("bigint"))
     spark = df.sparkSession
     path = f"{run_dir(spark, 'ranking')}/sorted"
     (
@@ -50,7 +62,7 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position")
 
 
 def position_within(df: DataFrame, group: str | list[str], order: list[Column], name: str = "position",
-                    sizes: dict | None = None) -> DataFrame:
+                    sizes: dict | None = None, single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
     """Zero-based position of each row inside its group.
 
     Ranks globally by (group, order), then subtracts each group's first
@@ -60,7 +72,9 @@ def position_within(df: DataFrame, group: str | list[str], order: list[Column],
     follow from them without another pass.
     """
     groups = [group] if isinstance(group, str) else list(group)
-    ranked = global_position(df, [F.col(g).asc_nulls_first() for g in groups] + order, "_global")
+    n_rows = sum(sizes.values()) if sizes is not None else None
+    ranked = global_position(df, [F.col(g).asc_nulls_first() for g in groups] + order, "_global",
+                             n_rows=n_rows, single_task_rows=single_task_rows)
     if sizes is not None:
         # Group sizes are known: each group starts after the groups ordered before it.
         spark = df.sparkSession
@@ -85,6 +99,7 @@ def exact_quantiles(
     probs: list[float],
     mode: str = "linear",
     accuracy: int = 10_000,
+    single_task_rows: int = SINGLE_TASK_ROWS,
 ) -> DataFrame:
     """Exact quantiles of ``value`` per group, without sorting whole groups.
 
@@ -95,7 +110,8 @@ def exact_quantiles(
     Each target position is first bracketed by ``percentile_approx`` (whose
     rank error is at most n/accuracy), the rows below each bracket are
     counted, and only the rows inside the brackets (about 4n/accuracy per
-    target) are ranked exactly with the distributed ranking.  If a bracket
+    target) are ranked exactly: in one window per target when they are at most
+    ``single_task_rows`` in all, else with the distributed ranking.  If a bracket
     misses its target, the full ranking is used instead, so the result is
     always exact.  Returns groups, p, n and the quantile ``value``.
     """
@@ -124,14 +140,17 @@ def exact_quantiles(
         F.count_if(F.col(value) < F.col("_vlo")).alias("_below"),
         F.count_if((F.col(value) >= F.col("_vlo")) & (F.col(value) <= F.col("_vhi"))).alias("_inside"),
     )
-    plan = brackets.join(below, groups + ["p"])
-    missed = plan.where(
-        (F.col("_below") > F.col("_lo")) | (F.col("_below") + F.col("_inside") <= F.col("_hi"))
-    ).limit(1).count()
-    if missed:
+    # One row per group and probability, collected once for the checks below.
+    plan_rows = brackets.join(below, groups + ["p"]).collect()
+    plan = rows.sparkSession.createDataFrame(plan_rows, brackets.join(below, groups + ["p"]).schema)
+    if any(r["_below"] > r["_lo"] or r["_below"] + r["_inside"] <= r["_hi"] for r in plan_rows):
         return _quantiles_by_full_ranking(rows, groups, value, probs, mode)
     inside = keyed.where((F.col(value) >= F.col("_vlo")) & (F.col(value) <= F.col("_vhi"))).select(*groups, "p", value)
-    ranked = position_within(inside, groups + ["p"], [F.col(value).asc()], "_local").drop("_group_n")
+    if sum(r["_inside"] for r in plan_rows) <= single_task_rows:
+        window = Window.partitionBy(*groups, "p").orderBy(F.col(value).asc())
+        ranked = inside.withColumn("_local", (F.row_number().over(window) - 1).cast("bigint"))
+    else:
+        ranked = position_within(inside, groups + ["p"], [F.col(value).asc()], "_local").drop("_group_n")
     picked = ranked.join(F.broadcast(plan.select(*groups, "p", "_below", "_lo", "_hi")), groups + ["p"]) \
         .withColumn("_pos", F.col("_below") + F.col("_local")) \
         .where((F.col("_pos") == F.col("_lo")) | (F.col("_pos") == F.col("_hi")))
