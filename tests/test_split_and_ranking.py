@@ -106,7 +106,7 @@ def test_exact_quantiles_match_python(spark):
 
 def test_seeded_shuffle_depends_on_seed_only(spark):
     texts = spark.createDataFrame([(f"t{i}",) for i in range(50)] + [("",)], "medical_abstract string")
-    a = [r["medical_abstract"] for r in C.seeded_shuffle(texts.repartition(5), 42).orderBy("position").collect()]
+    a = [r["medical_abstract"] for r in C.seeded_shuffle(texts.repartition(5), 42, single_task_rows=0).orderBy("position").collect()]
     b = [r["medical_abstract"] for r in C.seeded_shuffle(texts.repartition(2), 42).orderBy("position").collect()]
     c = [r["medical_abstract"] for r in C.seeded_shuffle(texts, 7).orderBy("position").collect()]
     expected = sorted([f"t{i}" for i in range(50)] + [""], key=lambda t: (hashlib.md5(f"42:{t}".encode()).hexdigest(), t))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from triagekit.functions.levels import LEVELS, valid_level
 from triagekit.functions.text import join_ids, seeded_key, strip_text, text_key
-from triagekit.operators.ordering import SINGLE_TASK_ROWS, global_position, position_within
+from triagekit.operators.ordering import SINGLE_TASK_ROWS, global_position, position_within, positions_after_count
 
 TEXT = "medical_abstract"
 
@@ -91,11 +91,12 @@ def clean_labeled(labeled: DataFrame, text_col: str = TEXT, order_col: str = "ro
 
 # ---------------------------------------------------------------- seeded order
 
-def seeded_shuffle(texts: DataFrame, seed: int = 42, text_col: str = TEXT) -> DataFrame:
+def seeded_shuffle(texts: DataFrame, seed: int = 42, text_col: str = TEXT,
+                   single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
     """Repeatable permutation: position by (MD5 of seed ':' text, text)."""
     keyed = texts.withColumn("_key", seeded_key(text_col, seed))
-    ranked = global_position(keyed, [F.col("_key"), F.col(text_col)])
-    return ranked.select("position", text_col)
+    out = positions_after_count(keyed, [F.col("_key"), F.col(text_col)], single_task_rows=single_task_rows)
+    return out.select("position", text_col)
 
 
 def seeded_sample(texts: DataFrame, k: int = 200, seed: int = 42, text_col: str = TEXT) -> DataFrame:

@@ -61,6 +61,13 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position",
     )
 
 
+def positions_after_count(df: DataFrame, order: list[Column], name: str = "position",
+           single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+    """Global positions after one count: small inputs take the single-task path."""
+    n_rows = df.count() if single_task_rows > 0 else None
+    return global_position(df, order, name, n_rows=n_rows, single_task_rows=single_task_rows)
+
+
 def position_within(df: DataFrame, group: str | list[str], order: list[Column], name: str = "position",
                     sizes: dict | None = None, single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
     """Zero-based position of each row inside its group.
