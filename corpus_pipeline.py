@@ -46,7 +46,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Piece ids of every document, next to its own columns."""
-    return docs.withColumn("piece_ids", pieces.encode_column(spark, vocabulary(), F.col("text")))
+    return docs.withColumn("piece_ids", pieces.encode_column(spark, vocabulary(), F.col("text"))["ids"])
 
 
 STAGES = [

@@ -120,10 +120,11 @@ def test_pieces_equal_the_library(spark, rng):
     texts += ["".join(rng.choice(known) for _ in range(rng.randint(1, 12))) for _ in range(500)]
     texts += ["".join(rng.choice("abcdefgh eiou. ,nst") for _ in range(rng.randint(1, 60))) for _ in range(500)]
     docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
-    encoded = docs.withColumn("ids", pieces.encode_column(spark, words, F.col("text")))
+    encoded = docs.withColumn("coded", pieces.encode_column(spark, words, F.col("text"))).select("text", "coded.*")
     got = encoded.withColumn("back", pieces.decode_column(spark, words, F.col("ids"))).collect()
     for r in got:
         assert r.ids == (None if r.text is None else library.encode(r.text))
+        assert r.exact == ("▁" not in (r.text or ""))
         assert r.back == (None if r.text is None else r.text.replace("▁", " "))
 
 

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from triagekit.session import ship_package
 
 SPACE = "▁"
-CACHED_WORDS = 400_000
-BATCH_CHARS = 4 << 20
+CACHED_WORDS = 200_000
+BATCH_CHARS = 1 << 20
 NEVER = np.iinfo(np.int64).max
 
 
@@ -245,8 +245,8 @@ class Encoder:
             run = len(word) - len(core) + alone
             self.cache[word] = np.array(self.spaces(run) + ids[alone:], dtype=np.int32).tobytes()
 
-    def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
-        """Ids of each text; none for null and empty texts."""
+    def encode(self, texts: list[str | None]) -> Iterator[list[np.ndarray]]:
+        """Ids of each text, in lists for some texts at a time; none for null and empty texts."""
         at = 0
         while at < len(texts):
             part, chars = [], 0
@@ -257,8 +257,7 @@ class Encoder:
             if len(self.cache) > CACHED_WORDS:
                 self.cache.clear()
             self.learn(set().union(*part) - self.cache.keys())
-            for words in part:
-                yield np.frombuffer(b"".join(map(self.cache.__getitem__, words)), dtype=np.int32)
+            yield [np.frombuffer(b"".join(map(self.cache.__getitem__, words)), dtype=np.int32) for words in part]
 
 
 def decode(ids, decoded: list[bytes]) -> str:
@@ -268,16 +267,23 @@ def decode(ids, decoded: list[bytes]) -> str:
 
 
 def encode_column(spark: SparkSession, vocabulary: Pieces, text: Column) -> Column:
-    """Ids of each text as ``array<int>``, as the model's own merging gives them; null gives null, an empty text no ids."""
+    """``ids`` of each text, as the model's own merging gives them, and whether decoding them gives the text back (``exact``).
+
+    Null gives null ids, an empty text no ids; both count as exact.
+    """
     ship_package(spark)
     shared = spark.sparkContext.broadcast(vocabulary)
 
-    @F.pandas_udf("array<int>")
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("ids array<int>, exact boolean")
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = Encoder(shared.value)
-        for texts in batches:
-            values = [t if isinstance(t, str) else None for t in texts]
-            yield pd.Series([None if t is None else ids for t, ids in zip(values, encoder.encode(values))], dtype=object)
+        for batch in batches:
+            texts, at = [t if isinstance(t, str) else None for t in batch], 0
+            for found in encoder.encode(texts):
+                part, at = texts[at:at + len(found)], at + len(found)
+                exact = [decode(ids.tolist(), encoder.v.decoded) == (text or "") for text, ids in zip(part, found)]
+                ids = pd.Series([None if text is None else ids for text, ids in zip(part, found)], dtype=object)
+                yield pd.DataFrame({"ids": ids, "exact": exact})
 
     return run(text)
 

@@ -71,10 +71,8 @@ def vocabulary(folder: str | None = None) -> pieces.Pieces:
 def piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Piece ids of every document, and whether decoding gives its text back."""
     docs = read_corpus_table(spark, tables_dir, "documents").select("doc_id", "text")
-    words = vocabulary()
-    encoded = docs.withColumn("piece_ids", pieces.encode_column(spark, words, F.col("text")))
-    decoded = encoded.withColumn("decoded", pieces.decode_column(spark, words, F.col("piece_ids")))
-    return decoded.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"))
+    coded = docs.select("doc_id", pieces.encode_column(spark, vocabulary(), F.col("text")).alias("coded"))
+    return coded.select("doc_id", F.col("coded.ids").alias("piece_ids"), F.size("coded.ids").alias("n_pieces"), F.col("coded.exact").alias("round_trip"))
 
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
