@@ -43,43 +43,42 @@ def test_published_validation_is_approved(spark):
     assert verdict["urgent_recall"] == pytest.approx(150 / 203)
 
 
-def test_perfect_predictions_score_one(spark):
-    rows = [("m", "native", "validation", lvl, lvl) for lvl in LEVELS for _ in range(3)]
-    preds = spark.createDataFrame(rows, "model_version string, backend string, split string, true_level string, predicted_level string")
-    s = E.summary_metrics(preds).first()
-    assert (s["accuracy"], s["balanced_accuracy"], s["macro_f1"], s["urgent_recall"]) == (1.0, 1.0, 1.0, 1.0)
-
-
-def test_never_predicted_class_has_zero_recall(spark):
-    truth, pred = ["normal", "urgente", "urgente", "atenção"], ["normal", "normal", "normal", "atenção"]
-    rows = [("m", "native", "validation", t, p) for t, p in zip(truth, pred)]
-    preds = spark.createDataFrame(rows, "model_version string, backend string, split string, true_level string, predicted_level string")
-    assert E.summary_metrics(preds).first()["urgent_recall"] == 0.0
+SUMMARY = "model_version string, backend string, split string, macro_f1 double, urgent_recall double"
+REPORT = "model_version string, backend string, class_name string, support long"
+
+
+def test_metrics_of_a_lopsided_model(spark):
+    """Six rows worked out by hand: urgent cases are only ever called normal, attention is always found."""
+    preds = expand(spark, "validation", [[2, 0, 0], [0, 1, 0], [3, 0, 0]])
+    summary = E.summary_metrics(preds).first()
+    assert summary["accuracy"] == 0.5 and summary["urgent_recall"] == 0.0
+    assert summary["macro_f1"] == pytest.approx((2 * 0.4 / 1.4 + 1 + 0) / 3, abs=1.01e-4)
     report = {r["class_name"]: r for r in E.class_report(preds).collect()}
-    assert report["urgente"]["precision"] == 0.0 and report["urgente"]["f1"] == 0.0
-    assert report["macro avg"]["support"] == 4
+    assert (report["urgente"]["precision"], report["urgente"]["support"]) == (0.0, 3)
+    assert report["normal"]["precision"] == pytest.approx(0.4, abs=1e-4)
 
 
-def gate(spark, f1, recall, **kwargs):
-    summary = spark.createDataFrame([("m", "native", "validation", 10, f1, recall)],
-                                    "model_version string, backend string, split string, n long, macro_f1 double, urgent_recall double")
-    report = spark.createDataFrame([("m", "native", "validation", lvl, 5) for lvl in kwargs.pop("classes", LEVELS)],
-                                   "model_version string, backend string, split string, class_name string, support long")
-    return E.quality_gate(summary, report, **kwargs).first()
+def test_gate_verdicts_on_both_sides_of_each_minimum(spark):
+    """One gate call over many models; each name says what must fail."""
+    metrics = {"": (0.55, 0.35), "macro_f1": (0.5499, 1.0), "urgent_recall": (1.0, 0.3499999), "macro_f1,urgent_recall": (0.0, 0.0),
+               "required_classes": (0.9, 0.9), "required_classes,macro_f1": (None, 0.9)}
+    summary = spark.createDataFrame([(k, "portable", "validation", *v) for k, v in metrics.items()], SUMMARY)
+    report = spark.createDataFrame([(k, "portable", c, 4) for k in metrics for c in LEVELS if c != "atenção" or "required" not in k], REPORT)
+    for r in E.quality_gate(summary, report, min_macro_f1=0.55, min_urgent_recall=0.35).collect():
+        assert ",".join(r["failures"]) == r["model_version"]
+        assert (r["status"], r["passed"]) == (("rejected", False) if r["failures"] else ("approved", True))
 
 
-def test_gate_checks(spark):
-    assert gate(spark, 0.75, 0.80)["status"] == "approved"
-    assert gate(spark, 0.70, 0.70)["status"] == "approved"
-    assert gate(spark, 0.69, 0.80)["failures"] == ["macro_f1"]
-    assert gate(spark, 0.75, 0.69)["failures"] == ["urgent_recall"]
-    assert gate(spark, 0.75, 0.80, classes=["normal", "atenção"])["failures"] == ["required_classes"]
-    disabled = gate(spark, 0.1, 0.1, enabled=False)
-    assert disabled["status"] == "disabled" and disabled["passed"] and disabled["failures"] == []
+def test_strict_gate_wants_rows_of_every_class(spark):
+    summary = spark.createDataFrame([("m", "native", "validation", 0.8, 0.8)], SUMMARY)
+    report = spark.createDataFrame([("m", "native", c, int(c != "urgente")) for c in LEVELS], REPORT)
+    assert E.quality_gate(summary, report).first()["passed"]
+    assert E.quality_gate(summary, report, strict_classes=True).first()["failures"] == ["required_classes"]
 
 
-def test_gate_refuses_test_metrics(spark):
-    summary = spark.createDataFrame([("m", "native", "test", 10, 0.9, 0.9)],
-                                    "model_version string, backend string, split string, n long, macro_f1 double, urgent_recall double")
-    with pytest.raises(ValueError):
+def test_disabled_gate_passes_anything(spark):
+    summary = spark.createDataFrame([("m", "native", "test", None, 0.0)], SUMMARY)
+    verdict = E.quality_gate(summary, summary, min_macro_f1=None, min_urgent_recall=None, enabled=False).first()
+    assert (verdict["status"], verdict["passed"], verdict["failures"]) == ("disabled", True, [])
+    with pytest.raises(ValueError, match="validation"):
         E.quality_gate(summary, summary)

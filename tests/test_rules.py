@@ -19,22 +19,32 @@ def levels(spark, pairs, t):
     return [r[0] for r in df.select(three_level("u", "n", t)).collect()]
 
 
-def test_three_levels_inclusive_boundaries(spark):
-    assert levels(spark, [(0.70, 0.30), (0.95, 0.05)], 0.70) == ["urgente", "urgente"]
-    assert levels(spark, [(0.30, 0.70), (0.05, 0.95)], 0.70) == ["normal", "normal"]
-    assert levels(spark, [(0.50, 0.50), (0.69, 0.31), (0.31, 0.69)], 0.70) == ["atenção"] * 3
-    assert levels(spark, [(0.75, 0.25), (0.85, 0.15)], 0.80) == ["atenção", "urgente"]
+@pytest.mark.parametrize("threshold", [0.51, 0.625, 0.9, 1.0])
+def test_a_level_needs_its_score_to_reach_the_threshold(spark, threshold):
+    """Walks both scores over the threshold, one representable number below and above included."""
+    below, above = math.nextafter(threshold, 0), math.nextafter(threshold, 2)
+    assert levels(spark, [(threshold, 0.0), (above, 0.0), (below, 0.0)], threshold) == ["urgente", "urgente", "atenção"]
+    assert levels(spark, [(0.0, threshold), (0.0, above), (0.0, below)], threshold) == ["normal", "normal", "atenção"]
 
 
-def test_three_levels_null_and_nan_give_null(spark):
-    assert levels(spark, [(float("nan"), 0.2), (None, 0.9), (0.9, None)], 0.70) == [None, None, None]
+def test_a_missing_score_has_no_level(spark):
+    missing = [None, float("nan")]
+    assert levels(spark, [(m, 1.0) for m in missing] + [(1.0, m) for m in missing], 0.6) == [None] * 4
 
 
-@pytest.mark.parametrize("bad", [0.5, 0.4, 1.01, -1])
-def test_threshold_must_be_above_half_and_at_most_one(bad):
-    with pytest.raises(ValueError):
-        check_threshold(bad)
-    assert check_threshold(1.0) == 1.0
+def test_thresholds_outside_the_upper_half_are_refused():
+    assert check_threshold(math.nextafter(0.5, 1)) > 0.5
+    for wrong in (0.5, 0.0, math.nextafter(1.0, 2), float("nan")):
+        with pytest.raises(ValueError):
+            check_threshold(wrong)
+
+
+def test_request_bodies_must_be_one_json_object(spark):
+    bodies = {'{"text":"x"} junk': "malformed_json", '{"text":"x"},{"text":"y"}': "malformed_json", '{"text":"x"},0': "malformed_json",
+              '{"text":"x"}]': "malformed_json", '["x"]': "malformed_json", '{"a":1,"a":2,"text":"x"}': None, ' {"text":" x "} ': None, '{"text":""}': "empty_text"}
+    log = spark.createDataFrame([(i, None, b) for i, b in enumerate(bodies)], "request_id long, ts timestamp, body string")
+    got = {r["request_id"]: r["reason"] for r in TR.validate_bodies(log).collect()}
+    assert got == dict(enumerate(bodies.values()))
 
 
 def test_parse_scores_dirty_items(spark):

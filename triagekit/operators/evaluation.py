@@ -161,20 +161,20 @@ def quality_gate(
 
     Checks in order: required classes in the report (strict mode also wants
     support > 0), the rounded macro F1 and the unrounded urgent recall, both
-    compared with >=.  A disabled gate passes with status 'disabled'.  Gating
+    compared with >=; a missing value fails.  A disabled gate passes with status 'disabled', whatever the metrics and minimums.  Gating
     any split other than validation is an error.
     """
-    if min_macro_f1 is None or min_urgent_recall is None:
-        raise ValueError("both gate minimums are required")
     groups = list(groups)
-    splits = {r["split"] for r in summary.select("split").distinct().collect()}
-    if splits - {"validation"}:
-        raise ValueError(f"the gate only reads validation metrics, got splits {sorted(splits)}")
     if not enabled:
         return summary.select(
             *groups, F.lit("disabled").alias("status"), F.lit(True).alias("passed"),
             "macro_f1", "urgent_recall", F.array().cast(T.ArrayType(T.StringType())).alias("failures"),
         )
+    if min_macro_f1 is None or min_urgent_recall is None:
+        raise ValueError("both gate minimums are required")
+    splits = {r["split"] for r in summary.select("split").distinct().collect()}
+    if splits - {"validation"}:
+        raise ValueError(f"the gate only reads validation metrics, got splits {sorted(splits)}")
     per_class = report.where(F.col("class_name").isin(*LEVELS)).groupBy(*groups).agg(
         F.count_distinct("class_name").alias("_classes"),
         F.count_if(F.col("support") > 0).alias("_supported"),
@@ -184,8 +184,8 @@ def quality_gate(
     joined = summary.join(per_class, groups, "left")
     failures = F.filter(F.array(
         F.when(~F.coalesce(classes_ok, F.lit(False)), F.lit("required_classes")),
-        F.when(~(F.col("macro_f1") >= F.lit(float(min_macro_f1))), F.lit("macro_f1")),
-        F.when(~(F.col("urgent_recall") >= F.lit(float(min_urgent_recall))), F.lit("urgent_recall")),
+        F.when(~F.coalesce(F.col("macro_f1") >= F.lit(float(min_macro_f1)), F.lit(False)), F.lit("macro_f1")),
+        F.when(~F.coalesce(F.col("urgent_recall") >= F.lit(float(min_urgent_recall)), F.lit(False)), F.lit("urgent_recall")),
     ), lambda x: x.isNotNull())
     return joined.select(
         *groups,

@@ -174,9 +174,15 @@ def validate_bodies(rows: DataFrame) -> DataFrame:
 
     Bodies are parsed as semi-structured values on the JVM (``try_parse_json``):
     malformed or cut-off JSON parses to null, and the type of the ``text``
-    value is read without a Python round trip.  Works on batches and streams.
+    value is read without a Python round trip.  The parser ignores what follows
+    a value, so each body is parsed as the first of two items of a list: text
+    after the object then breaks the list or adds items.  Repeated keys need
+    ``spark.sql.variant.allowDuplicateKeys``, which ``build_session`` sets.
+    Works on batches and streams.
     """
-    parsed = rows.withColumn("_v", F.try_parse_json("body"))
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(",0]")))
+    alone = F.try_variant_get(listed, "$[1]", "string").eqNullSafe("0") & F.try_variant_get(listed, "$[2]", "variant").isNull()
+    parsed = rows.withColumn("_v", F.when(alone, F.try_variant_get(listed, "$[0]", "variant")))
     is_object = F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False))
     text_v = F.try_variant_get(F.col("_v"), "$.text", "variant")
     text_type = F.schema_of_variant(text_v)
