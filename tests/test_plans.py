@@ -58,7 +58,7 @@ def test_counting_reports_shuffle_keys_not_texts(spark):
     assert exchanges and all("medical_abstract" not in e for e in exchanges), exchanges
 
 
-def test_large_split_uses_no_whole_table_window(spark):
+def test_split_sorts_and_ranks_no_table(spark):
     cleaned = C.clean_labeled(read_table(spark, data_dir("sf0.01"), "pseudolabel_checkpoint"))
-    plan = plan_of(C.stratified_split(cleaned, single_task_rows=0))
-    assert "Window [row_number()" not in plan
+    plan = plan_of(C.stratified_split(cleaned))
+    assert "Window [row_number()" not in plan and "rangepartitioning" not in plan

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+from decimal import Decimal
 import random
 
 import pytest
@@ -35,12 +36,23 @@ def test_share_and_class_errors():
         C.allocate({"a": 10, "b": 1}, 3)
 
 
+def largest_remainders(counts, draws):
+    """Deal draws one at a time to the class that is furthest below its share."""
+    total = sum(counts.values())
+    dealt = {c: Decimal(n * draws) // total for c, n in counts.items()}
+    while sum(dealt.values()) < draws:
+        dealt[min(dealt, key=lambda c: (dealt[c] - Decimal(counts[c] * draws) / total, c))] += 1
+    return dealt
+
+
 def brute_split(rows, shares=(0.70, 0.15, 0.15), seed=42):
     """Reference split computed row by row in Python."""
     counts = {}
     for _, lvl in rows:
         counts[lvl] = counts.get(lvl, 0) + 1
-    held, test = C.split_quotas(counts, shares[1], shares[2])
+    v, t = (Decimal(str(x)) for x in shares[1:])
+    held = largest_remainders(counts, math.ceil((v + t) * len(rows)))
+    test = largest_remainders(held, math.ceil(t / (v + t) * sum(held.values())))
     out = {}
     for lvl in counts:
         texts = sorted((t for t, l in rows if l == lvl),
@@ -75,7 +87,7 @@ def test_split_stable_under_repartitioning_and_ranking_path(spark):
     _, df = labelled(spark, 300, [0.5, 0.3, 0.2])
     a = {r["medical_abstract"]: r["split"] for r in C.stratified_split(df.repartition(1)).collect()}
     b = {r["medical_abstract"]: r["split"] for r in C.stratified_split(df.repartition(13)).collect()}
-    c = {r["medical_abstract"]: r["split"] for r in C.stratified_split(df.repartition(5), single_task_rows=0).collect()}
+    c = {r["medical_abstract"]: r["split"] for r in C.stratified_split(df.repartition(5)).collect()}
     assert a == b == c
 
 
@@ -106,7 +118,7 @@ def test_exact_quantiles_match_python(spark):
 
 def test_seeded_shuffle_depends_on_seed_only(spark):
     texts = spark.createDataFrame([(f"t{i}",) for i in range(50)] + [("",)], "medical_abstract string")
-    a = [r["medical_abstract"] for r in C.seeded_shuffle(texts.repartition(5), 42, single_task_rows=0).orderBy("position").collect()]
+    a = [r["medical_abstract"] for r in C.seeded_shuffle(texts.repartition(5), 42).orderBy("position").collect()]
     b = [r["medical_abstract"] for r in C.seeded_shuffle(texts.repartition(2), 42).orderBy("position").collect()]
     c = [r["medical_abstract"] for r in C.seeded_shuffle(texts, 7).orderBy("position").collect()]
     expected = sorted([f"t{i}" for i in range(50)] + [""], key=lambda t: (hashlib.md5(f"42:{t}".encode()).hexdigest(), t))
@@ -117,24 +129,31 @@ def test_seeded_shuffle_depends_on_seed_only(spark):
     assert C.seeded_sample(texts, 500, 42).count() == 51
 
 
-@pytest.mark.parametrize("way", ["coarse_bracket", "distributed_bracket", "full_ranking"])
-def test_quantile_paths_agree_with_python(spark, way):
-    from triagekit.operators.ordering import _quantiles_by_full_ranking
+def test_quantiles_narrow_down_to_the_exact_value(spark, monkeypatch):
+    from triagekit.operators import ordering
 
+    monkeypatch.setattr(ordering, "LAST_VALUES", 3)
+    monkeypatch.setattr(ordering, "GRID", 4)
     rnd = random.Random(11)
-    rows = [("a", float(rnd.randint(0, 50))) for _ in range(300)] + [("b", rnd.gauss(0, 1)) for _ in range(77)]
+    rows = [("a", float(rnd.randint(0, 50))) for _ in range(300)] + [("b", rnd.gauss(0, 1)) for _ in range(177)] + [("b", 0.25)] * 90 + [("b", None)]
     df = spark.createDataFrame(rows, "g string, x double")
     probs = [0.0, 0.25, 0.5, 0.95, 1.0]
-    if way == "full_ranking":
-        out = _quantiles_by_full_ranking(df, ["g"], "x", probs, "linear")
-    elif way == "distributed_bracket":
-        out = exact_quantiles(df, ["g"], "x", probs, "linear", accuracy=20, single_task_rows=0)
-    else:
-        out = exact_quantiles(df, ["g"], "x", probs, "linear", accuracy=20)
+    out = exact_quantiles(df, ["g"], "x", probs, "linear")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")  # reading the result later, dealt otherwise, changes nothing
     got = {(r["g"], r["p"]): r["x"] for r in out.collect()}
+    spark.conf.set("spark.sql.shuffle.partitions", before)
     for g in ("a", "b"):
-        xs = sorted(x for k, x in rows if k == g)
+        xs = sorted(x for k, x in rows if k == g and x is not None)
         for p in probs:
             at = p * (len(xs) - 1)
             lo, hi = math.floor(at), math.ceil(at)
             assert got[(g, p)] == pytest.approx(xs[lo] + (xs[hi] - xs[lo]) * (at - lo), rel=1e-12, abs=1e-12)
+
+
+def test_quotas_worked_out_by_hand():
+    # 12 draws of 40 rows: shares 2.4, 8.4 and 1.2; the two equal remainders go by name.
+    assert C.allocate({"normal": 8, "urgente": 28, "atenção": 4}, 12) == {"atenção": 1, "normal": 3, "urgente": 8}
+    assert C.allocate({"normal": 28, "atenção": 8, "urgente": 4}, 12) == {"atenção": 3, "normal": 8, "urgente": 1}
+    held, test = C.split_quotas({"a": 50, "b": 50}, 0.1, 0.2)
+    assert (held, test) == ({"a": 15, "b": 15}, {"a": 10, "b": 10})

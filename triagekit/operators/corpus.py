@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triagekit.functions.levels import LEVELS, valid_level
 from triagekit.functions.text import join_ids, seeded_key, strip_text, text_key
-from triagekit.operators.ordering import SINGLE_TASK_ROWS, global_position, position_within, positions_after_count
+from triagekit.operators.ordering import comes_before, global_position, rows_at
 
 TEXT = "medical_abstract"
 
@@ -91,33 +92,25 @@ def clean_labeled(labeled: DataFrame, text_col: str = TEXT, order_col: str = "ro
 
 # ---------------------------------------------------------------- seeded order
 
-def seeded_shuffle(texts: DataFrame, seed: int = 42, text_col: str = TEXT,
-                   single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+def seeded_shuffle(texts: DataFrame, seed: int = 42, text_col: str = TEXT) -> DataFrame:
     """Repeatable permutation: position by (MD5 of seed ':' text, text)."""
     keyed = texts.withColumn("_key", seeded_key(text_col, seed))
-    out = positions_after_count(keyed, [F.col("_key"), F.col(text_col)], single_task_rows=single_task_rows)
-    return out.select("position", text_col)
+    return global_position(keyed, [F.col("_key"), F.col(text_col)]).select("position", text_col)
 
 
 def seeded_sample(texts: DataFrame, k: int = 200, seed: int = 42, text_col: str = TEXT) -> DataFrame:
     """Exactly min(k, n) texts, first by (MD5 of seed ':sample:' text, text).
 
     The salt keeps the sample independent of the shuffle and split orders.
-    Small k uses a top-k (each task keeps its own k before the merge); large
-    k ranks globally so no single task holds k rows.
+    The first row left out is found by counting digests; only the rows before
+    it are sorted.
     """
     if k < 0:
         raise ValueError("k must be non-negative")
-    keyed = texts.withColumn("_key", seeded_key(text_col, seed, ":sample"))
-    if k <= 100_000:
-        top = keyed.orderBy("_key", text_col).limit(k)
-        ranked = top.withColumn(
-            "position",
-            (F.row_number().over(Window.orderBy("_key", text_col)) - 1).cast("bigint"),
-        )
-        return ranked.select("position", text_col)
-    ranked = global_position(keyed, [F.col("_key"), F.col(text_col)])
-    return ranked.where(F.col("position") < k).select("position", text_col)
+    keyed = texts.withColumn("_key", seeded_key(text_col, seed, ":sample")).withColumn("_all", F.lit(0))
+    first_out = rows_at(keyed, "_all", "_key", text_col, {0: [k]}).get((0, k))
+    chosen = keyed.where(comes_before("_key", text_col, first_out))
+    return global_position(chosen, [F.col("_key"), F.col(text_col)]).select("position", text_col)
 
 
 # ---------------------------------------------------------------- exact split
@@ -142,21 +135,20 @@ def allocate(counts: dict[str, int], k: int) -> dict[str, int]:
     for cls, m in counts.items():
         if m < 2:
             raise ValueError(f"class {cls!r} has {m} row(s); at least 2 are needed to split")
-    exact = {c: (m * k) / total for c, m in counts.items()}
-    quota = {c: math.floor(v) for c, v in exact.items()}
+    quota = {c: m * k // total for c, m in counts.items()}
     leftover = k - sum(quota.values())
-    order = sorted(counts, key=lambda c: (-(exact[c] - quota[c]), c))
+    order = sorted(counts, key=lambda c: (-(counts[c] * k % total), c))
     for c in order[:leftover]:
         quota[c] += 1
     return quota
 
 
 def split_quotas(counts: dict[str, int], validation: float, test: float) -> tuple[dict[str, int], dict[str, int]]:
-    """Per-class held-out and test quotas of the two-stage split."""
-    n = sum(counts.values())
-    held = math.ceil((validation + test) * n)
+    """Per-class held-out and test quotas of the two-stage split; shares count as the decimals they are written as."""
+    v, t = Fraction(str(validation)), Fraction(str(test))
+    held = math.ceil((v + t) * sum(counts.values()))
     held_quota = allocate(counts, held)
-    n_test = math.ceil(test / (validation + test) * held)
+    n_test = math.ceil(t / (v + t) * held)
     test_quota = allocate(held_quota, n_test)
     return held_quota, test_quota
 
@@ -169,38 +161,29 @@ def stratified_split(
     seed: int = 42,
     label_col: str = "triage_level",
     text_col: str = TEXT,
-    single_task_rows: int = SINGLE_TASK_ROWS,
 ) -> DataFrame:
     """Exact two-stage stratified split into train, validation and test.
 
     Per class, rows are ordered by (MD5 of seed ':split:' text, text); the first
     held-out quota leave train, and of those the first test quota go to test.
-    Only the class counts reach the driver.  Positions inside a class come
-    from a distributed global ranking, not a per-class window, so a class
-    holding most rows does not fall on one task; tables of at most
-    ``single_task_rows`` rows (known from the class counts) are ranked in one
-    window task instead.
+    The two border rows of each class are found by counting digests, so no
+    table of texts is sorted, and a class that holds most rows does not fall on
+    one task.
     """
     check_shares(train, validation, test)
     counts = {r[0]: int(r[1]) for r in cleaned.groupBy(label_col).count().collect()}
     if not counts:
         raise ValueError("nothing to split: the cleaned table is empty")
     held_quota, test_quota = split_quotas(counts, validation, test)
-    spark = cleaned.sparkSession
-    quotas = spark.createDataFrame(
-        [(c, held_quota[c], test_quota[c]) for c in counts],
-        f"{label_col} string, _held long, _test long",
-    )
     keyed = cleaned.withColumn("_key", seeded_key(text_col, seed, ":split"))
-    ranked = position_within(keyed, label_col, [F.col("_key"), F.col(text_col)], "_pos", sizes=counts,
-                             single_task_rows=single_task_rows)
-    assigned = ranked.join(F.broadcast(quotas), label_col).withColumn(
-        "split",
-        F.when(F.col("_pos") < F.col("_test"), F.lit("test"))
-        .when(F.col("_pos") < F.col("_held"), F.lit("validation"))
-        .otherwise(F.lit("train")),
-    )
-    return assigned.select("split", *cleaned.columns)
+    borders = rows_at(keyed, label_col, "_key", text_col, {c: [test_quota[c], held_quota[c]] for c in counts})
+    split = F.lit("train")
+    for quota, name in ((held_quota, "validation"), (test_quota, "test")):
+        within = F.lit(False)
+        for c in counts:
+            within = within | ((F.col(label_col) == F.lit(c)) & comes_before("_key", text_col, borders.get((c, quota[c]))))
+        split = F.when(within, F.lit(name)).otherwise(split)
+    return keyed.select(split.alias("split"), *cleaned.columns)
 
 
 def write_splits(splits: DataFrame, path: str) -> None:

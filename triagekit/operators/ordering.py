@@ -1,4 +1,4 @@
-"""Exact global positions without a single-task window.
+"""Exact global positions and quantiles without a single-task window.
 
 ``row_number()`` over a window with no partition runs in one task.  Here the
 rows are range-partitioned and sorted by the full order (so a value shared by a
@@ -13,26 +13,20 @@ the written files are later split into tasks.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from triagekit.session import run_dir
 
-
-# Largest row count ranked in a single task when the count is known in advance
-# (like a broadcast threshold: a proven bound, checked before choosing).
-SINGLE_TASK_ROWS = 100_000
+# Quantiles: bounds per narrowing step, and distinct values left for the last one.
+GRID = 100
+LAST_VALUES = 10_000
 
 
-def global_position(df: DataFrame, order: list[Column], name: str = "position",
-                    n_rows: int | None = None, single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
-    """Add the zero-based position of each row in ``order`` (which must be total).
-
-    When the caller knows the row count and it is at most ``single_task_rows``,
-    one window task ranks the rows; otherwise the distributed ranking runs.
-    """
-    if n_rows is not None and n_rows <= single_task_rows:
-        return df.withColumn(name, (F.row_number().over(Window.orderBy(*order)) - 1).cast("bigint"))
+def global_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
+    """Add the zero-based position of each row in ``order`` (which must be total)."""
     spark = df.sparkSession
     path = f"{run_dir(spark, 'ranking')}/sorted"
     (
@@ -61,136 +55,116 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position",
     )
 
 
-def positions_after_count(df: DataFrame, order: list[Column], name: str = "position",
-           single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
-    """Global positions after one count: small inputs take the single-task path."""
-    n_rows = df.count() if single_task_rows > 0 else None
-    return global_position(df, order, name, n_rows=n_rows, single_task_rows=single_task_rows)
+def rows_at(df: DataFrame, group: str, key: str, tie: str, wanted: dict[object, list[int]]) -> dict[tuple, tuple]:
+    """``(key, tie)`` of the rows at the ``wanted`` zero-based positions of each group, ordered by both.
 
-
-def position_within(df: DataFrame, group: str | list[str], order: list[Column], name: str = "position",
-                    sizes: dict | None = None, single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
-    """Zero-based position of each row inside its group.
-
-    Ranks globally by (group, order), then subtracts each group's first
-    position.  Meant for low-cardinality groups (classes, models, backends):
-    the per-group start table has one row per group and is broadcast.  When
-    the sizes of a single string group column are already known, the starts
-    follow from them without another pass.
+    ``key`` is an evenly spread hexadecimal digest.  Rows are counted by the
+    first four digits (65,536 counts per group at most reach the driver), and
+    only rows whose digits hold a wanted position are ranked.  Positions
+    beyond a group's end have no entry.
     """
-    groups = [group] if isinstance(group, str) else list(group)
-    n_rows = sum(sizes.values()) if sizes is not None else None
-    ranked = global_position(df, [F.col(g).asc_nulls_first() for g in groups] + order, "_global",
-                             n_rows=n_rows, single_task_rows=single_task_rows)
-    if sizes is not None:
-        # Group sizes are known: each group starts after the groups ordered before it.
-        spark = df.sparkSession
-        start, rows = 0, []
-        for key in sorted(sizes, key=lambda k: (k is not None, k)):
-            rows.append((key, start, sizes[key]))
-            start += sizes[key]
-        starts = spark.createDataFrame(rows, f"`{groups[0]}` string, _start long, _group_n long")
-    else:
-        starts = ranked.groupBy(*groups).agg(F.min("_global").alias("_start"), F.count(F.lit(1)).alias("_group_n"))
-    return (
-        ranked.join(F.broadcast(starts), groups)
-        .withColumn(name, F.col("_global") - F.col("_start"))
-        .drop("_global", "_start")
-    )
-
-
-def exact_quantiles(
-    df: DataFrame,
-    groups: list[str],
-    value: str,
-    probs: list[float],
-    mode: str = "linear",
-    accuracy: int = 10_000,
-    single_task_rows: int = SINGLE_TASK_ROWS,
-) -> DataFrame:
+    head = F.substring(key, 1, 4)
+    counts: dict[object, list[tuple[str, int]]] = {}
+    for name, digits, n in df.groupBy(group, head.alias("_head")).count().collect():
+        counts.setdefault(name, []).append((digits, n))
+    places: dict[tuple, list[tuple[object, int]]] = {}
+    for name, positions in wanted.items():
+        before = 0
+        for digits, n in sorted(counts.get(name, [])):
+            for position in positions:
+                if before <= position < before + n:
+                    places.setdefault((name, digits), []).append((position, position - before))
+            before += n
+    if not places:
+        return {}
+    spark = df.sparkSession
+    kind = df.schema[group].dataType.simpleString()
+    spots = spark.createDataFrame(
+        [(name, digits, p, local) for (name, digits), found in places.items() for p, local in found],
+        f"_name {kind}, _digits string, _position long, _local long")
+    # One row per wanted position.
+    near = df.select(F.col(group).alias("_name"), head.alias("_digits"), F.col(key).alias("_k"), F.col(tie).alias("_t")).join(
+        F.broadcast(spots.select("_name", "_digits").distinct()), ["_name", "_digits"])
+    rank = F.row_number().over(Window.partitionBy("_name", "_digits").orderBy("_k", "_t")) - 1
+    found = near.withColumn("_local", rank.cast("bigint")).join(F.broadcast(spots), ["_name", "_digits", "_local"])
+    return {(r["_name"], r["_position"]): (r["_k"], r["_t"]) for r in found.collect()}
+
+
+def comes_before(key: str, tie: str, row: tuple | None) -> Column:
+    """Whether a row sorts before ``row`` by key and tie; every row does if there is none."""
+    if row is None:
+        return F.lit(True)
+    return (F.col(key) < F.lit(row[0])) | ((F.col(key) == F.lit(row[0])) & (F.col(tie) < F.lit(row[1])))
+
+
+def exact_quantiles(df: DataFrame, groups: list[str], value: str, probs: list[float], mode: str = "linear") -> DataFrame:
     """Exact quantiles of ``value`` per group, without sorting whole groups.
 
     ``linear``: the value interpolated at zero-based position p·(n-1) of the
     ascending values.  ``lower``: the element at index floor(p·(n-1)).  Null
     values are ignored; group keys must not be null.
 
-    Each target position is first bracketed by ``percentile_approx`` (whose
-    rank error is at most n/accuracy), the rows below each bracket are
-    counted, and only the rows inside the brackets (about 4n/accuracy per
-    target) are ranked exactly: in one window per target when they are at most
-    ``single_task_rows`` in all, else with the distributed ranking.  If a bracket
-    misses its target, the full ranking is used instead, so the result is
-    always exact.  Returns groups, p, n and the quantile ``value``.
+    Rows are counted per distinct value and the counts written once, so a
+    value that many rows share is one row from then on.  Each step cuts the
+    range around every target at approximate quantiles of the distinct values,
+    counts exactly what lies between the cuts and keeps the part that holds the target; the last
+    few thousand values are summed in order.  Groups and probabilities are few.
+    Returns groups, p, n and the quantile ``value``.
     """
     if mode not in ("linear", "lower"):
         raise ValueError("mode must be 'linear' or 'lower'")
-    rows = df.where(F.col(value).isNotNull()).select(*groups, value)
-    margin = 2.0 / accuracy
-    bounds = [max(0.0, p - margin) for p in probs] + [min(1.0, p + margin) for p in probs]
-    approx = rows.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("n"), F.percentile_approx(value, bounds, accuracy).alias("_q"))
-    k = len(probs)
-    brackets = approx.select(
-        *groups, "n",
-        F.inline(F.arrays_zip(
-            F.array(*[F.lit(float(p)) for p in probs]).alias("p"),
-            F.slice("_q", 1, k).alias("_vlo"),
-            F.slice("_q", k + 1, k).alias("_vhi"),
-        )),
-    ).withColumn("_at", F.col("p") * (F.col("n") - 1)) \
-     .withColumn("_lo", F.floor("_at").cast("bigint")) \
-     .withColumn("_hi", F.ceil("_at").cast("bigint")) \
-     .withColumn("_frac", F.col("_at") - F.col("_lo"))
-    # One row per group and probability: small by construction (groups are few).
-    keyed = rows.join(F.broadcast(brackets.select(*groups, "p", "_vlo", "_vhi")), groups)
-    below = keyed.groupBy(*groups, "p").agg(
-        F.count_if(F.col(value) < F.col("_vlo")).alias("_below"),
-        F.count_if((F.col(value) >= F.col("_vlo")) & (F.col(value) <= F.col("_vhi"))).alias("_inside"),
-    )
-    # One row per group and probability, collected once for the checks below.
-    plan_rows = brackets.join(below, groups + ["p"]).collect()
-    plan = rows.sparkSession.createDataFrame(plan_rows, brackets.join(below, groups + ["p"]).schema)
-    if any(r["_below"] > r["_lo"] or r["_below"] + r["_inside"] <= r["_hi"] for r in plan_rows):
-        return _quantiles_by_full_ranking(rows, groups, value, probs, mode)
-    inside = keyed.where((F.col(value) >= F.col("_vlo")) & (F.col(value) <= F.col("_vhi"))).select(*groups, "p", value)
-    if sum(r["_inside"] for r in plan_rows) <= single_task_rows:
-        window = Window.partitionBy(*groups, "p").orderBy(F.col(value).asc())
-        ranked = inside.withColumn("_local", (F.row_number().over(window) - 1).cast("bigint"))
-    else:
-        ranked = position_within(inside, groups + ["p"], [F.col(value).asc()], "_local").drop("_group_n")
-    picked = ranked.join(F.broadcast(plan.select(*groups, "p", "_below", "_lo", "_hi")), groups + ["p"]) \
-        .withColumn("_pos", F.col("_below") + F.col("_local")) \
-        .where((F.col("_pos") == F.col("_lo")) | (F.col("_pos") == F.col("_hi")))
-    values = picked.groupBy(*groups, "p").agg(
-        F.max(F.when(F.col("_pos") == F.col("_lo"), F.col(value))).alias("_vlo_exact"),
-        F.max(F.when(F.col("_pos") == F.col("_hi"), F.col(value))).alias("_vhi_exact"),
-    )
-    joined = plan.join(values, groups + ["p"])
-    return joined.select(*groups, "p", "n", _interpolate(mode, "_vlo_exact", "_vhi_exact").alias(value))
-
-
-def _interpolate(mode: str, low: str, high: str) -> Column:
-    if mode == "lower":
-        return F.col(low).cast("double")
-    return F.when(F.col("_lo") == F.col("_hi"), F.col(low)).otherwise(
-        F.col(low) + (F.col(high) - F.col(low)) * F.col("_frac")
-    ).cast("double")
-
-
-def _quantiles_by_full_ranking(rows: DataFrame, groups: list[str], value: str, probs: list[float], mode: str) -> DataFrame:
-    """Exact quantiles by ranking every value of each group."""
-    ranked = position_within(rows, groups, [F.col(value).asc()], "_pos").withColumnRenamed("_group_n", "n")
-    sizes = ranked.groupBy(*groups).agg(F.first("n").alias("n"))
-    wanted = (
-        sizes.withColumn("p", F.explode(F.array(*[F.lit(float(p)) for p in probs])))
-        .withColumn("_at", F.col("p") * (F.col("n") - 1))
-        .withColumn("_lo", F.floor("_at").cast("bigint"))
-        .withColumn("_hi", F.ceil("_at").cast("bigint"))
-        .withColumn("_frac", F.col("_at") - F.col("_lo"))
-    )
-    needed = wanted.select(*groups, F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_pos"))
-    picked = ranked.join(F.broadcast(needed.distinct()), groups + ["_pos"]).select(*groups, "_pos", value)
-    lo = picked.withColumnRenamed("_pos", "_lo").withColumnRenamed(value, "_vlo")
-    hi = picked.withColumnRenamed("_pos", "_hi").withColumnRenamed(value, "_vhi")
-    joined = wanted.join(lo, groups + ["_lo"]).join(hi, groups + ["_hi"])
-    return joined.select(*groups, "p", "n", _interpolate(mode, "_vlo", "_vhi").alias(value))
+    spark = df.sparkSession
+    path = f"{run_dir(spark, 'quantiles')}/counts"
+    counted = df.where(F.col(value).isNotNull()).groupBy(*groups, F.col(value).cast("double").alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+    counted.write.parquet(path)
+    counts = spark.read.parquet(path)
+    keys = ", ".join(f"`{g}` {df.schema[g].dataType.simpleString()}" for g in groups)
+    targets = []
+    for row in counts.groupBy(*groups).agg(F.sum("_n").alias("n")).collect():
+        for p in probs:
+            at = p * (row["n"] - 1)
+            for position in {math.floor(at), math.ceil(at)}:
+                targets.append({"key": tuple(row[g] for g in groups), "p": float(p), "n": row["n"], "at": at, "position": position,
+                                "low": None, "high": None, "below": 0})
+    found: dict[int, float] = {}
+    while len(found) < len(targets):
+        open_ = [(i, *t["key"], t["low"], t["high"], t["position"] - t["below"]) for i, t in enumerate(targets) if i not in found]
+        ranges = spark.createDataFrame(open_, f"_i int, {keys}, _low double, _high double, _left long")
+        inside = counts.join(F.broadcast(ranges), groups).where(
+            (F.col("_low").isNull() | (F.col("_v") > F.col("_low"))) & (F.col("_high").isNull() | (F.col("_v") < F.col("_high"))))
+        grid = [i / GRID for i in range(GRID + 1)]
+        cuts = {r["_i"]: (r["_d"], sorted(set(r["_q"]))) for r in inside.groupBy("_i").agg(
+            F.count(F.lit(1)).alias("_d"), F.percentile_approx("_v", grid, 10_000).alias("_q")).collect()}
+        last = [i for i, (d, _) in cuts.items() if d <= LAST_VALUES]
+        if last:
+            upto = F.sum("_n").over(Window.partitionBy("_i").orderBy("_v"))
+            hit = inside.where(F.col("_i").isin(last)).withColumn("_upto", upto).where(
+                (F.col("_upto") > F.col("_left")) & (F.col("_upto") - F.col("_n") <= F.col("_left")))
+            found.update({r["_i"]: r["_v"] for r in hit.select("_i", "_v").collect()})
+        wide = [(i, q) for i, (d, q) in cuts.items() if d > LAST_VALUES]
+        if wide:
+            # Part 2k holds the values between two cuts, part 2k+1 the k-th cut itself.
+            bounds = spark.createDataFrame(wide, "_i int, _cuts array<double>")
+            part = F.size(F.filter("_cuts", lambda c: c < F.col("_v"))) * 2 + F.array_contains("_cuts", F.col("_v")).cast("int")
+            sizes: dict[int, list[tuple[int, int]]] = {}
+            for i, k, n in inside.join(F.broadcast(bounds), "_i").groupBy("_i", part.alias("_k")).agg(F.sum("_n")).collect():
+                sizes.setdefault(i, []).append((k, n))
+            for i, q in wide:
+                target = targets[i]
+                for k, n in sorted(sizes[i]):
+                    if target["position"] < target["below"] + n:
+                        if k % 2:
+                            found[i] = q[k // 2]
+                        else:
+                            target["low"] = q[k // 2 - 1] if k else target["low"]
+                            target["high"] = q[k // 2] if k // 2 < len(q) else target["high"]
+                        break
+                    target["below"] += n
+    ends: dict[tuple, dict[int, float]] = {}
+    for i, t in enumerate(targets):
+        ends.setdefault((t["key"], t["p"], t["n"], t["at"]), {})[t["position"]] = found[i]
+    rows = []
+    for (key, p, n, at), values in ends.items():
+        low, high = values[math.floor(at)], values[math.ceil(at)]
+        rows.append((*key, p, n, low if mode == "lower" or low == high else low + (high - low) * (at - math.floor(at))))
+    return spark.createDataFrame(rows, f"{keys}, p double, n long, `{value}` double")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from triagekit.functions.levels import LEVELS, check_threshold, three_level, valid_level
 from triagekit.functions.text import text_key
-from triagekit.operators.ordering import exact_quantiles, positions_after_count
+from triagekit.operators.ordering import exact_quantiles, global_position
 
 
 def _bad(c: str):
@@ -208,7 +208,7 @@ def category_crosstab(labeled: DataFrame) -> DataFrame:
 def score_rank_curve(labeled: DataFrame) -> DataFrame:
     """Zero-based position of every scored row by (urgent_score, row_no)."""
     eligible = labeled.where(F.col("urgent_score").isNotNull()).select("row_no", "urgent_score", "triage_level")
-    out = positions_after_count(eligible, [F.col("urgent_score").asc(), F.col("row_no").asc()])
+    out = global_position(eligible, [F.col("urgent_score").asc(), F.col("row_no").asc()])
     return out.select("position", "row_no", "urgent_score", "triage_level")
 
 
