@@ -13,6 +13,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -116,8 +118,9 @@ class Encoder:
         alphabet = np.unique(self.codes[self.codes > 0])
         self.letter = np.zeros(0x110000, dtype=np.uint16)
         self.letter[alphabet] = np.arange(1, len(alphabet) + 1)
+        self.spelled = self.letter[self.codes]
         self.follows = np.zeros((len(alphabet) + 1,) * 2, dtype=bool)
-        a, b = self.letter[self.codes[:, :-1]], self.letter[self.codes[:, 1:]]
+        a, b = self.spelled[:, :-1], self.spelled[:, 1:]
         self.follows[a[b > 0], b[b > 0]] = True
         self.follows[self.letter[ord(SPACE)], self.letter[ord(SPACE)]] = True
         self.cache: dict[str, bytes] = {}
@@ -139,7 +142,7 @@ class Encoder:
         merged before either grew.
         """
         v, out = self.v, np.ones(len(a), dtype=bool)
-        rows, x, y = np.arange(len(a)), a, b
+        rows, x, y = np.arange(len(a)), a.astype(np.int64), b.astype(np.int64)
         x_until, y_until = np.full(len(a), NEVER), np.full(len(a), NEVER)
         while len(rows):
             key = x * len(v.pieces) + y
@@ -160,8 +163,11 @@ class Encoder:
         order = suffix_array(codes, self.depth)
         padded = np.append(codes, np.zeros(self.depth, dtype=np.uint32))
         bounds = []
+        present = np.zeros(len(self.follows), dtype=bool)
+        present[self.letter[codes]] = True
+        able = np.flatnonzero(self.reachable & (present[self.spelled] | (self.codes == 0)).all(axis=1))
         for beyond in (0, np.iinfo(np.uint32).max):
-            wanted = np.where(self.codes > 0, self.codes, np.uint32(beyond))
+            wanted = np.where(self.codes[able] > 0, self.codes[able], np.uint32(beyond))
             low, high = np.zeros(len(wanted), dtype=np.int64), np.full(len(wanted), len(order))
             while (low < high).any():
                 middle = np.minimum((low + high) // 2, len(order) - 1)
@@ -173,11 +179,20 @@ class Encoder:
                 open_ = low < high
                 low, high = np.where(open_ & less, middle + 1, low), np.where(open_ & ~less, middle, high)
             bounds.append(low)
-        size = np.where(self.reachable, bounds[1] - bounds[0], 0)
-        piece = np.repeat(np.arange(len(size)), size)
-        start = order[np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size) + np.repeat(bounds[0], size)]
-        end = start + self.length[piece]
-        return np.sort((end << 5 | (31 - self.length[piece])) << 20 | piece)
+        size = bounds[1] - bounds[0]
+        # 32-bit numbers and steps in place: these arrays are the largest that encoding needs.
+        piece = np.repeat(able.astype(np.int32), size)
+        place = np.arange(len(piece), dtype=np.int32)
+        place -= np.repeat((np.cumsum(size) - size - bounds[0]).astype(np.int32), size)
+        keys = order[place]
+        del place
+        keys += self.length[piece]
+        keys <<= 5
+        keys |= (31 - self.length)[piece]
+        keys <<= 20
+        keys |= piece
+        keys.sort()
+        return keys
 
     def relax(self, words: list[str]) -> list[bytes]:
         """Ids of each word, as the bytes of 32-bit numbers; words hold known characters only."""
@@ -185,8 +200,9 @@ class Encoder:
         sizes = np.array([len(w) for w in words])
         begins = np.cumsum(sizes + 1) - sizes - 1
         keys = self.edges(codes)
-        ends, pieces = keys >> 25, keys & ((1 << 20) - 1)
-        first = np.searchsorted(ends, np.arange(len(codes) + 1))
+        first = np.searchsorted(keys, np.arange(len(codes) + 1) << 25)
+        pieces = (keys & ((1 << 20) - 1)).astype(np.int32)
+        del keys
         last = np.full(len(codes) + 1, -1)
         longest = np.argsort(-sizes, kind="stable")
         alive = np.searchsorted(-sizes[longest], -np.arange(1, sizes.max() + 1), side="right")
@@ -274,20 +290,31 @@ def encode_column(spark: SparkSession, vocabulary: Pieces, text: Column) -> Colu
     ship_package(spark)
     shared = spark.sparkContext.broadcast(vocabulary)
 
-    @F.pandas_udf("ids array<int>, exact boolean")
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("ids array<int>, exact boolean")
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(shared.value)
         for batch in batches:
-            texts, at = [t if isinstance(t, str) else None for t in batch], 0
-            for found in encoder.encode(texts):
-                part, at = texts[at:at + len(found)], at + len(found)
-                exact = [decode(ids.tolist(), encoder.v.decoded) == (text or "") for text, ids in zip(part, found)]
-                ids = pd.Series([None if text is None else ids for text, ids in zip(part, found)], dtype=object)
-                yield pd.DataFrame({"ids": ids, "exact": exact})
+            # Python strings exist for one part of the batch at a time.
+            part_of = np.cumsum(pc.binary_length(batch).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64) // BATCH_CHARS
+            cuts = [0, *(np.flatnonzero(np.diff(part_of)) + 1).tolist(), len(batch)]
+            made = [encode_part(encoder, batch.slice(a, b - a)) for a, b in zip(cuts, cuts[1:])]
+            yield pa.concat_arrays(made)
 
     return run(text)
 
 
+def encode_part(encoder: Encoder, part: pa.Array) -> pa.Array:
+    """Ids and exactness of some texts, as structs."""
+    texts = part.to_pylist()
+    found = [ids for some in encoder.encode(texts) for ids in some]
+    exact = [decode(ids.tolist(), encoder.v.decoded) == (text or "") for text, ids in zip(texts, found)]
+    offsets = np.cumsum([0, *map(len, found)], dtype=np.int32)
+    values = pa.array(np.concatenate([np.zeros(0, dtype=np.int32), *found]))
+    null = pa.array([text is None for text in texts], type=pa.bool_())
+    ids = pa.ListArray.from_arrays(pa.array(offsets), values, mask=null)
+    return pa.StructArray.from_arrays([ids, pa.array(exact, type=pa.bool_())], names=["ids", "exact"])
+
+
 def decode_column(spark: SparkSession, vocabulary: Pieces, ids: Column) -> Column:
     """The text of each list of ids; null gives null.  A text that holds U+2581 comes back with a space there."""
     ship_package(spark)
