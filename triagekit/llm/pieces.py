@@ -12,7 +12,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
@@ -22,7 +21,7 @@ from triagekit.session import ship_package
 
 SPACE = "▁"
 CACHED_WORDS = 200_000
-BATCH_CHARS = 1 << 20
+BATCH_CHARS = 1 << 22
 NEVER = np.iinfo(np.int64).max
 
 
@@ -128,11 +127,21 @@ class Encoder:
     def rank_of_singles(self) -> np.ndarray:
         return self.v.rank < 0
 
-    def words(self, text: str) -> list[str]:
-        """Cut a text where no piece has the two characters side by side."""
-        letters = self.letter[np.frombuffer(text.encode("utf-32-le", "replace"), dtype=np.uint32)]
-        cuts = [0, *(np.flatnonzero(~self.follows[letters[:-1], letters[1:]]) + 1).tolist(), len(text)]
-        return [text[a:b] for a, b in zip(cuts, cuts[1:])]
+    def words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """All texts cut where no piece has the two characters side by side, and where each text begins and ends in that list."""
+        spelled = pc.replace_substring(texts.fill_null(""), " ", SPACE)
+        spelled = pc.if_else(pc.equal(spelled, ""), "", pc.binary_join_element_wise(SPACE, spelled, ""))
+        borders = np.append(0, np.cumsum(pc.binary_length(spelled).to_numpy(), dtype=np.int64))
+        raw = "".join(spelled.to_pylist())
+        letters = self.letter[np.frombuffer(raw.encode("utf-32-le"), dtype=np.uint32)]
+        raw = raw.encode()
+        starts = np.flatnonzero((np.frombuffer(raw, dtype=np.uint8) & 0xC0) != 0x80)
+        begins = np.zeros(len(raw) + 1, dtype=bool)
+        begins[starts[1:][~self.follows[letters[:-1], letters[1:]]]] = True
+        begins[borders] = True
+        cuts = np.flatnonzero(begins).astype(np.int32)
+        words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(raw))
+        return words, np.searchsorted(cuts, borders)
 
     def apart(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Whether merging leaves piece ``a`` followed by piece ``b`` unmerged across their border.
@@ -160,25 +169,19 @@ class Encoder:
 
     def edges(self, codes: np.ndarray) -> np.ndarray:
         """All matches of all pieces as sorted keys: end, then longest first, then piece."""
-        order = suffix_array(codes, self.depth)
-        padded = np.append(codes, np.zeros(self.depth, dtype=np.uint32))
-        bounds = []
+        letters = self.letter[codes]
+        order = suffix_array(letters, self.depth)
+        padded = np.append(letters, np.zeros(self.depth - 1, dtype=np.uint16)).astype(">u2")
+        suffixes = np.lib.stride_tricks.sliding_window_view(padded, self.depth)[order].view(f"S{2 * self.depth}").ravel()
         present = np.zeros(len(self.follows), dtype=bool)
-        present[self.letter[codes]] = True
-        able = np.flatnonzero(self.reachable & (present[self.spelled] | (self.codes == 0)).all(axis=1))
-        for beyond in (0, np.iinfo(np.uint32).max):
-            wanted = np.where(self.codes[able] > 0, self.codes[able], np.uint32(beyond))
-            low, high = np.zeros(len(wanted), dtype=np.int64), np.full(len(wanted), len(order))
-            while (low < high).any():
-                middle = np.minimum((low + high) // 2, len(order) - 1)
-                there = padded[order[middle][:, None] + np.arange(self.depth)]
-                differ = there != wanted
-                first = differ.argmax(axis=1)
-                rows = np.arange(len(wanted))
-                less = np.where(differ[rows, first], there[rows, first] < wanted[rows, first], beyond > 0)
-                open_ = low < high
-                low, high = np.where(open_ & less, middle + 1, low), np.where(open_ & ~less, middle, high)
-            bounds.append(low)
+        present[letters] = True
+        able = np.flatnonzero(self.reachable & (present[self.spelled] | (self.spelled == 0)).all(axis=1))
+        wanted = self.spelled[able]
+        bounds = []
+        for beyond, side in ((0, "left"), (0xFFFF, "right")):
+            keys = np.where(wanted > 0, wanted, beyond).astype(">u2").view(suffixes.dtype).ravel()
+            bounds.append(np.searchsorted(suffixes, keys, side))
+        del suffixes
         size = bounds[1] - bounds[0]
         # 32-bit numbers and steps in place: these arrays are the largest that encoding needs.
         piece = np.repeat(able.astype(np.int32), size)
@@ -261,25 +264,27 @@ class Encoder:
             run = len(word) - len(core) + alone
             self.cache[word] = np.array(self.spaces(run) + ids[alone:], dtype=np.int32).tobytes()
 
-    def encode(self, texts: list[str | None]) -> Iterator[list[np.ndarray]]:
-        """Ids of each text, in lists for some texts at a time; none for null and empty texts."""
-        at = 0
-        while at < len(texts):
-            part, chars = [], 0
-            while at < len(texts) and (not part or chars < BATCH_CHARS):
-                text = texts[at] or ""
-                part.append(self.words(SPACE + text.replace(" ", SPACE)) if text else [])
-                chars, at = chars + len(text), at + 1
-            if len(self.cache) > CACHED_WORDS:
-                self.cache.clear()
-            self.learn(set().union(*part) - self.cache.keys())
-            yield [np.frombuffer(b"".join(map(self.cache.__getitem__, words)), dtype=np.int32) for words in part]
-
-
-def decode(ids, decoded: list[bytes]) -> str:
-    """The text of a list of ids; the space that encoding puts in front is taken off."""
-    raw = b"".join(map(decoded.__getitem__, ids))
-    return (raw[1:] if raw.startswith(b" ") else raw).decode("utf-8", "replace")
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """Lists with the ids of each text; null for null."""
+        words, borders = self.words(texts)
+        words = words.dictionary_encode()
+        distinct = words.dictionary.to_pylist()
+        if len(self.cache) > CACHED_WORDS:
+            self.cache.clear()
+        self.learn(set(distinct) - self.cache.keys())
+        coded = pa.array(map(self.cache.__getitem__, distinct), pa.binary(), size=len(distinct)).take(words.indices)
+        ends = np.append(0, np.cumsum(pc.binary_length(coded).to_numpy(), dtype=np.int64)) // 4
+        ids = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, coded.buffers()[2]])
+        return pa.ListArray.from_arrays(pa.array(ends[borders].astype(np.int32)), ids, mask=texts.is_null())
+
+
+def decode(lists: pa.Array, decoded: pa.Array) -> pa.Array:
+    """The bytes of each list of ids; the space that encoding puts in front is taken off.  Null gives an empty text."""
+    spelled = decoded.take(lists.flatten())
+    ends = np.append(0, np.cumsum(pc.binary_length(spelled).fill_null(0).to_numpy(), dtype=np.int64))
+    borders = np.append(0, np.cumsum(pc.list_value_length(lists).fill_null(0).to_numpy(), dtype=np.int64))
+    whole = pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(ends[borders].astype(np.int32)), spelled.buffers()[2]])
+    return pc.if_else(pc.starts_with(whole, " "), pc.binary_replace_slice(whole, 0, 1, b""), whole)
 
 
 def encode_column(spark: SparkSession, vocabulary: Pieces, text: Column) -> Column:
@@ -293,26 +298,21 @@ def encode_column(spark: SparkSession, vocabulary: Pieces, text: Column) -> Colu
     @F.arrow_udf("ids array<int>, exact boolean")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(shared.value)
+        decoded = pa.array(shared.value.decoded, pa.binary())
         for batch in batches:
-            # Python strings exist for one part of the batch at a time.
-            part_of = np.cumsum(pc.binary_length(batch).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64) // BATCH_CHARS
+            part_of = np.cumsum(pc.binary_length(batch).fill_null(0).to_numpy(), dtype=np.int64) // BATCH_CHARS
             cuts = [0, *(np.flatnonzero(np.diff(part_of)) + 1).tolist(), len(batch)]
-            made = [encode_part(encoder, batch.slice(a, b - a)) for a, b in zip(cuts, cuts[1:])]
+            made = [encode_part(encoder, decoded, batch.slice(a, b - a)) for a, b in zip(cuts, cuts[1:])]
             yield pa.concat_arrays(made)
 
     return run(text)
 
 
-def encode_part(encoder: Encoder, part: pa.Array) -> pa.Array:
+def encode_part(encoder: Encoder, decoded: pa.Array, part: pa.Array) -> pa.Array:
     """Ids and exactness of some texts, as structs."""
-    texts = part.to_pylist()
-    found = [ids for some in encoder.encode(texts) for ids in some]
-    exact = [decode(ids.tolist(), encoder.v.decoded) == (text or "") for text, ids in zip(texts, found)]
-    offsets = np.cumsum([0, *map(len, found)], dtype=np.int32)
-    values = pa.array(np.concatenate([np.zeros(0, dtype=np.int32), *found]))
-    null = pa.array([text is None for text in texts], type=pa.bool_())
-    ids = pa.ListArray.from_arrays(pa.array(offsets), values, mask=null)
-    return pa.StructArray.from_arrays([ids, pa.array(exact, type=pa.bool_())], names=["ids", "exact"])
+    ids = encoder.encode(part)
+    exact = pc.equal(decode(ids, decoded), part.fill_null("").cast(pa.binary()))
+    return pa.StructArray.from_arrays([ids, exact], names=["ids", "exact"])
 
 
 def decode_column(spark: SparkSession, vocabulary: Pieces, ids: Column) -> Column:
@@ -320,10 +320,11 @@ def decode_column(spark: SparkSession, vocabulary: Pieces, ids: Column) -> Colum
     ship_package(spark)
     shared = spark.sparkContext.broadcast(vocabulary.decoded)
 
-    @F.pandas_udf("string")
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        table = shared.value
+    @F.arrow_udf("string")
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        decoded = pa.array(shared.value, pa.binary())
         for lists in batches:
-            yield pd.Series([None if x is None else decode(x.tolist(), table) for x in lists], dtype=object)
+            texts = [raw.decode("utf-8", "replace") for raw in decode(lists, decoded).to_pylist()]
+            yield pc.if_else(lists.is_null(), None, pa.array(texts, pa.string()))
 
     return run(ids)
