@@ -70,24 +70,29 @@ def distinct_texts(corpus: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- cleaning
 
-def clean_labeled(labeled: DataFrame, text_col: str = TEXT, order_col: str = "row_no") -> DataFrame:
+def clean_labeled(labeled: DataFrame, text_col: str = TEXT, order_col: str = "row_no",
+                  columns: list[str] | None = None) -> DataFrame:
     """Strip texts, drop empty texts and invalid levels, keep the first valid row per text.
 
     "First" is the smallest ``order_col``.  Invalid rows are removed before
     deduplication, so they never win.  ``min_by`` aggregates partially on
     each task before the shuffle, unlike a window over the text.
+
+    ``columns`` names those to return, all by default.  Without the text among
+    them, rows are grouped by its key and no text is shuffled.
     """
-    columns = labeled.columns
+    columns = columns or labeled.columns
     valid = (
         labeled.withColumn(text_col, strip_text(text_col))
         .where(F.col(text_col).isNotNull() & (F.length(text_col) > 0))
         .where(valid_level("triage_level"))
     )
     others = [c for c in columns if c != text_col]
-    first = valid.groupBy(text_col).agg(
+    key = F.col(text_col) if text_col in columns else text_key(text_col)
+    first = valid.groupBy(key.alias("_text")).agg(
         F.min_by(F.struct(*others), F.col(order_col)).alias("_first")
     )
-    return first.select(*[F.col(text_col) if c == text_col else F.col(f"_first.{c}").alias(c) for c in columns])
+    return first.select(*[F.col("_text" if c == text_col else f"_first.{c}").alias(c) for c in columns])
 
 
 # ---------------------------------------------------------------- seeded order

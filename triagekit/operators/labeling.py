@@ -273,6 +273,11 @@ def matching_settings(checkpoint: DataFrame, model_name: str, threshold: float,
     )
 
 
+def first_texts(texts: DataFrame, limit: int, seed: int = 42) -> DataFrame:
+    """The first ``limit`` texts in seeded-shuffle order."""
+    return texts.withColumn("_key", seeded_key(TEXT, seed)).orderBy("_key", TEXT).limit(int(limit)).drop("_key")
+
+
 def resume_labeling(
     named_corpus: DataFrame,
     checkpoint: DataFrame,
@@ -297,10 +302,7 @@ def resume_labeling(
     consolidated, _ = consolidate_texts(named_corpus, per_text_inputs(teacher))
     pending = consolidated.join(reused.select(TEXT).distinct(), TEXT, "left_anti")
     if limit is not None:
-        pending = (
-            pending.withColumn("_key", seeded_key(TEXT, seed))
-            .orderBy("_key", TEXT).limit(int(limit)).drop("_key")
-        )
+        pending = first_texts(pending, limit, seed)
     new_rows, _ = label_texts(pending, teacher, t, max_length, model_name)
     return reused.unionByName(new_rows), new_rows
 

@@ -105,11 +105,10 @@ def level_summary(labeled: DataFrame) -> DataFrame:
     )
 
 
-def first_per_text(labeled: DataFrame, text_col: str = "medical_abstract", order_col: str = "row_no") -> DataFrame:
-    """One row per text: the one with the smallest ``order_col``."""
-    others = [c for c in labeled.columns if c != text_col]
-    first = labeled.groupBy(text_col).agg(F.min_by(F.struct(*others), F.col(order_col)).alias("_r"))
-    return first.select(text_col, "_r.*")
+def first_per_text(labeled: DataFrame, columns: list[str], text_col: str = "medical_abstract", order_col: str = "row_no") -> DataFrame:
+    """``columns`` of one row per text: the one with the smallest ``order_col``.  Only they and a text key are shuffled."""
+    first = labeled.groupBy(text_key(text_col)).agg(F.min_by(F.struct(*columns), F.col(order_col)).alias("_r"))
+    return first.select("_r.*")
 
 
 DEFAULT_SWEEP = (0.60, 0.65, 0.70, 0.75, 0.80, 0.85)

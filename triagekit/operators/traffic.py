@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from triagekit.functions.levels import LEVELS
 from triagekit.functions.text import strip_text
 from triagekit.operators.ordering import exact_quantiles
+from triagekit.session import run_dir
 
 SCRAPE_ENDPOINT = "/metrics"
 ICON_ENDPOINT = "/favicon.ico"
@@ -88,19 +89,22 @@ def errors_by_status(log: DataFrame) -> DataFrame:
 def counter_series(log: DataFrame) -> DataFrame:
     """Hourly running totals per endpoint (no icon) and per error status.
 
-    Hourly counts per label are small (labels x hours); the grid of every
+    Hourly counts per label are small (labels x hours) and written once, so
+    the log is read and deduplicated once; the grid of every
     label and hour comes from the hour range (two numbers on the driver) and
     the running total is a window per label over its hours.  Hours are
     aligned to the epoch (UTC), whatever the session time zone.
     """
     rows = recorded_requests(log, ["ts", "endpoint", "status_code"]).withColumn(
         "hour_start", F.window("ts", "1 hour").start)
-    endpoint = rows.where(F.col("endpoint") != F.lit(ICON_ENDPOINT)).select(
-        F.lit("endpoint").alias("series"), F.col("endpoint").alias("label"), "hour_start")
-    status = rows.where(is_error(F.col("status_code"))).select(
-        F.lit("status_code").alias("series"), F.col("status_code").cast("string").alias("label"), "hour_start")
-    events = endpoint.unionByName(status)
-    hourly = events.groupBy("series", "label", "hour_start").agg(F.count(F.lit(1)).alias("_n"))
+    status_and_endpoint = rows.select("hour_start", F.explode(F.array(
+        F.when(F.col("endpoint") != F.lit(ICON_ENDPOINT), F.struct(F.lit("endpoint").alias("series"), F.col("endpoint").alias("label"))),
+        F.when(is_error(F.col("status_code")), F.struct(F.lit("status_code").alias("series"), F.col("status_code").cast("string").alias("label"))),
+    )).alias("event")).where(F.col("event").isNotNull())
+    counts = status_and_endpoint.groupBy("event.series", "event.label", "hour_start").agg(F.count(F.lit(1)).alias("_n"))
+    path = f"{run_dir(log.sparkSession, 'hourly-counts')}/counts"
+    counts.write.parquet(path)
+    hourly = log.sparkSession.read.schema(counts.schema).parquet(path)
     span = hourly.agg(F.min("hour_start").alias("lo"), F.max("hour_start").alias("hi")).first()
     if span["lo"] is None:
         return hourly.select("series", "label", "hour_start", F.col("_n").alias("total")).limit(0)

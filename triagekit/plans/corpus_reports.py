@@ -238,7 +238,7 @@ def audit_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def class_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.class_distribution(C.clean_labeled(checkpoint(spark, tables_dir)))
+    return R.class_distribution(C.clean_labeled(checkpoint(spark, tables_dir), columns=["triage_level"]))
 
 
 def confidence_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -250,7 +250,7 @@ def threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = checkpoint(spark, tables_dir).where(
         (F.col("pseudolabel_model") == RESUME_MODEL) & (F.col("max_length") == 512)
     )
-    return R.threshold_sweep(R.first_per_text(rows))
+    return R.threshold_sweep(R.first_per_text(rows, ["urgent_score", "nonurgent_score"]))
 
 
 def three_level_labels(spark: SparkSession, tables_dir: str, threshold: float = 0.70) -> DataFrame:

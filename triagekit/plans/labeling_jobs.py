@@ -12,6 +12,7 @@ from triagekit.operators.labeling import (
     DEFAULT_MAX_LENGTH,
     DEFAULT_MODEL_NAME,
     StandInTeacher,
+    first_texts,
     label_texts,
     parse_scores,
     per_text_inputs,
@@ -44,9 +45,14 @@ def run_pseudolabel(
     threshold: float = 0.70,
     max_length: int = DEFAULT_MAX_LENGTH,
     model_name: str | None = None,
+    limit: int | None = None,
+    seed: int = 42,
 ) -> dict[str, str]:
     """Label every distinct corpus text once and write the results.
 
+    With a ``limit``, only the first texts in seeded order are labelled, and
+    all outputs go below ``limited``, apart from those of a full run.
+
     The teacher's raw items are written first (``scores``), so the teacher
     runs exactly once per text however many outputs read them.  Then writes
     ``labeled`` (14 columns, fixed order), the same rows as ``checkpoint``
@@ -56,6 +62,8 @@ def run_pseudolabel(
     teacher = teacher or StandInTeacher()
     named = corpus.read(spark)
     consolidated, rejects = consolidate_texts(named, per_text_inputs(teacher))
+    if limit is not None:
+        consolidated, out_dir = first_texts(consolidated, limit, seed), f"{out_dir}/limited"
     paths = {name: f"{out_dir}/{name}" for name in ("scores", "labeled", "checkpoint", "rejects", "score_rejects")}
     teacher.score(consolidated).write.mode("overwrite").parquet(paths["scores"])
     scores = spark.read.parquet(paths["scores"])

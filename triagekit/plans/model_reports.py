@@ -18,17 +18,20 @@ from triagekit.operators import models as M
 from triagekit.operators import review as R
 from triagekit.operators.portable import score_with_weights
 from triagekit.plans import training_jobs as TJ
-from triagekit.session import run_dir
-from triagekit.sources.tables import read_table
+from triagekit.session import path_version, run_dir
+from triagekit.sources.tables import read_table, table_path
 
 MODEL_VERSION = "logreg-tfidf"
 
 _SPLITS: dict[tuple, str] = {}
+_VOCABULARIES: dict[tuple, str] = {}
 _MODELS: dict[tuple, TJ.FittedModel] = {}
 
 
 def _key(spark: SparkSession, tables_dir: str, *extra) -> tuple:
-    return (spark.sparkContext.applicationId, tables_dir.rstrip("/"), *extra)
+    """Session and input; a table written again in place gets new splits and models."""
+    path = table_path(tables_dir, "pseudolabel_checkpoint")
+    return (spark.sparkContext.applicationId, path, path_version(spark, path), *extra)
 
 
 def checkpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,12 +46,23 @@ def splits_path(spark: SparkSession, tables_dir: str) -> str:
     return _SPLITS[key]
 
 
+def vocabulary_path(spark: SparkSession, tables_dir: str) -> str:
+    """The written vocabulary of the train split, which all models share (made once per session)."""
+    key = _key(spark, tables_dir)
+    if key not in _VOCABULARIES:
+        path = f"{run_dir(spark, 'vocabulary')}/terms"
+        TJ.fit_vocabulary_table(spark, split_rows(spark, tables_dir, ("train",)), path)
+        _VOCABULARIES[key] = path
+    return _VOCABULARIES[key]
+
+
 def fitted_model(spark: SparkSession, tables_dir: str, kind: str = "logreg") -> TJ.FittedModel:
     """The model trained on the default split (trained once per session)."""
     key = _key(spark, tables_dir, kind)
     if key not in _MODELS:
         version = MODEL_VERSION if kind == "logreg" else TJ.MLP_VERSION
-        _MODELS[key] = TJ.train_model(spark, splits_path(spark, tables_dir), run_dir(spark, f"train-{kind}"), kind, version)
+        _MODELS[key] = TJ.train_model(spark, splits_path(spark, tables_dir), run_dir(spark, f"train-{kind}"), kind, version,
+                                      vocabulary_path=vocabulary_path(spark, tables_dir))
     return _MODELS[key]
 
 
@@ -79,19 +93,19 @@ def analyze_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fit_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    vocab = spark.read.parquet(fitted_model(spark, tables_dir).vocabulary_path)
+    vocab = spark.read.parquet(vocabulary_path(spark, tables_dir))
     return vocab.select("term", "term_index", "df", "total")
 
 
 def fit_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
-    vocab = spark.read.parquet(fitted_model(spark, tables_dir).vocabulary_path)
+    vocab = spark.read.parquet(vocabulary_path(spark, tables_dir))
     return vocab.select("term", "term_index", "idf")
 
 
 def tfidf_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Long-form unit-length sublinear TF-IDF of every split row over the train vocabulary."""
     rows = split_rows(spark, tables_dir)
-    vocab = spark.read.parquet(fitted_model(spark, tables_dir).vocabulary_path)
+    vocab = spark.read.parquet(vocabulary_path(spark, tables_dir))
     weights = FE.tfidf_long(FE.analyze_terms(rows, "row_no"), vocab, "row_no")
     return weights.join(rows.select("row_no", "split"), "row_no").select("row_no", "split", "term", "term_index", "weight")
 

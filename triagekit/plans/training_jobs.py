@@ -111,26 +111,38 @@ def train_model(
     c: float = 1.0,
     stop_words: list[str] | None = None,
     seed: int = 42,
+    min_df: int = FE.DEFAULT_MIN_DF,
+    max_df: float = FE.DEFAULT_MAX_DF,
+    max_features: int = FE.DEFAULT_MAX_FEATURES,
+    max_iter: int | None = None,
+    hidden: int = 64,
+    vocabulary_path: str | None = None,
 ) -> FittedModel:
     """Fit on the train split only and save vectoriser and classifier as one model.
 
     The train split is validated first (columns, no nulls, all three levels).
-    Logistic regression uses balanced class weights; the perceptron is seeded.
+    Logistic regression uses balanced class weights; the perceptron is seeded
+    and has ``hidden`` units.  ``vocabulary_path`` names a vocabulary fitted
+    before (see :func:`fit_vocabulary_table`); without it one is fitted here,
+    within ``min_df``, ``max_df`` and ``max_features``.
     """
     ship_package(spark)
     train = read_splits(spark, splits_path, ("train",))
     C.require_valid(train, "train")
-    vocab = fit_vocabulary_table(spark, train, f"{out_dir}/vocabulary", stop_words)
-    features, terms = _featurize(spark, vocab, stop_words)
+    if vocabulary_path is None:
+        vocabulary_path = f"{out_dir}/vocabulary"
+        fit_vocabulary_table(spark, train, vocabulary_path, stop_words, min_df, max_df, max_features)
+    features, terms = _featurize(spark, spark.read.parquet(vocabulary_path), stop_words)
+    iterations = {} if max_iter is None else {"max_iter": max_iter}
     weights = FE.class_weights(train)
     prepared = M.with_label_index(features.transform(train).join(F.broadcast(weights.select("triage_level", "weight")), "triage_level"))
     prepared = prepared.select("features", "label", "weight").cache()
     n_train = prepared.count()
     if kind == "logreg":
-        estimator = M.logistic_regression(float(n_train), c)
+        estimator = M.logistic_regression(float(n_train), c, **iterations)
         version = model_version or DEFAULT_VERSION
     elif kind == "mlp":
-        estimator = M.perceptron(len(terms), seed=seed)
+        estimator = M.perceptron(len(terms), hidden, seed, **iterations)
         version = model_version or MLP_VERSION
     else:
         raise ValueError(f"unknown model kind {kind!r}")
@@ -140,7 +152,7 @@ def train_model(
     model_path = f"{out_dir}/model"
     model.write().overwrite().save(model_path)
     _LOADED[model_path] = model
-    fitted = FittedModel(kind, model_path, splits_path, f"{out_dir}/vocabulary", n_train, seconds, len(terms))
+    fitted = FittedModel(kind, model_path, splits_path, vocabulary_path, n_train, seconds, len(terms))
     if kind == "logreg":
         fitted.objective = M.objective_history(classifier)
         coef_path = f"{out_dir}/coefficients"
@@ -191,18 +203,35 @@ def evaluate_saved(
         F.lit(name).alias("model_version"), F.lit("native").alias("backend"), F.lit(split).alias("split"),
         F.col("triage_level").alias("true_level"), "predicted_level",
     )
-    preds = preds.cache()
-    summary = E.summary_metrics(preds)
     if report_path:
         E.write_report_json(E.metrics_report(preds), report_path)
-    out = summary.select(
+        summary = E.read_report_json(spark, report_path)
+    else:
+        summary = E.summary_metrics(preds)
+    return summary.select(
         F.col("model_version").alias("model"), "split", "n", "accuracy", "balanced_accuracy", "macro_f1", "urgent_recall",
     )
-    return out
+
+
+def gate_saved_report(spark: SparkSession, report_path: str, verdict_path: str, strict: bool = False, **gate) -> DataFrame:
+    """Gate the models of a saved metrics report; the verdict is written (to a new path) before anything fails.
+
+    ``gate`` takes the minimums and switches of :func:`quality_gate`.  With
+    ``strict``, a rejected model raises :class:`GateRejected`.
+    """
+    saved = E.read_report_json(spark, report_path)
+    classes = saved.select("model_version", "backend", F.explode("per_class").alias("class_name", "scores"))
+    verdict = E.quality_gate(saved, classes.select("model_version", "backend", "class_name", "scores.support"), **gate)
+    verdict.write.json(verdict_path)
+    written = spark.read.schema(verdict.schema).json(verdict_path)
+    rejected = written.where(~F.col("passed")).first() if strict else None
+    if rejected:
+        raise GateRejected(f"model {rejected['model_version']} rejected by the quality gate: {rejected['failures']}", rejected.asDict())
+    return written
 
 
 def gate_report(spark: SparkSession, model_path: str, splits_path: str, out_dir: str,
-                min_macro_f1: float = 0.70, min_urgent_recall: float = 0.70) -> dict:
+                min_macro_f1: float = 0.70, min_urgent_recall: float = 0.70, enabled: bool = True) -> dict:
     """Validation metrics and the gate verdict, both written before returning."""
     rows = read_splits(spark, splits_path, ("validation",))
     C.require_valid(rows, "evaluate")
@@ -215,7 +244,7 @@ def gate_report(spark: SparkSession, model_path: str, splits_path: str, out_dir:
     preds.write.mode("overwrite").parquet(f"{out_dir}/validation_predictions")
     preds = spark.read.parquet(f"{out_dir}/validation_predictions")
     E.write_report_json(E.metrics_report(preds), f"{out_dir}/validation_metrics")
-    verdict = E.quality_gate(E.summary_metrics(preds), E.class_report(preds), min_macro_f1, min_urgent_recall)
+    verdict = E.quality_gate(E.summary_metrics(preds), E.class_report(preds), min_macro_f1, min_urgent_recall, enabled)
     rows = verdict.collect()
     spark.createDataFrame(rows, verdict.schema).write.mode("overwrite").json(f"{out_dir}/gate_report")
     return rows[0].asDict()
@@ -229,15 +258,21 @@ def run_gated_retrain(
     min_macro_f1: float = 0.70,
     min_urgent_recall: float = 0.70,
     model_version: str | None = None,
+    shares: tuple[float, float, float] = (0.70, 0.15, 0.15),
+    seed: int = 42,
+    gate_enabled: bool = True,
+    **training,
 ) -> dict:
-    """Clean, split, train, evaluate validation, gate; test and publish only if approved.
+    """Clean, split, train, evaluate validation, gate; test and publish only if the gate lets it pass.
 
     A rejected model is neither tested nor published; the job raises
-    :class:`GateRejected` after its reports are written.
+    :class:`GateRejected` after its reports are written.  ``shares`` are those
+    of train, validation and test; ``training`` takes further settings of
+    :func:`train_model`.
     """
-    splits_path = prepare_splits(spark, labeled, out_dir)
-    fitted = train_model(spark, splits_path, out_dir, "logreg", model_version)
-    verdict = gate_report(spark, fitted.model_path, splits_path, out_dir, min_macro_f1, min_urgent_recall)
+    splits_path = prepare_splits(spark, labeled, out_dir, shares, seed)
+    fitted = train_model(spark, splits_path, out_dir, "logreg", model_version, seed=seed, **training)
+    verdict = gate_report(spark, fitted.model_path, splits_path, out_dir, min_macro_f1, min_urgent_recall, gate_enabled)
     result = {
         "status": verdict["status"],
         "validation_macro_f1": verdict["macro_f1"],
@@ -245,7 +280,7 @@ def run_gated_retrain(
         "test_macro_f1": None,
         "published": False,
     }
-    if verdict["status"] != "approved":
+    if not verdict["passed"]:
         raise GateRejected(f"model rejected by the quality gate: {verdict['failures']}", result)
     test = evaluate_saved(spark, fitted.model_path, splits_path, "test", report_path=f"{out_dir}/test_metrics")
     result["test_macro_f1"] = test.first()["macro_f1"]

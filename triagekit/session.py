@@ -131,3 +131,11 @@ def path_size(spark: SparkSession, path: str) -> int:
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return int(fs.getContentSummary(jpath).getLength())
+
+
+def path_version(spark: SparkSession, path: str) -> tuple:
+    """Names, sizes and times of the files of a table; it changes whenever the table is written again."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return tuple((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in fs.listStatus(jpath))
