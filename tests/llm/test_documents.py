@@ -49,6 +49,34 @@ def test_repeated_passages_match_brute_force(spark, rng, sentence):
     assert want[95] == "a\nb\nc\nd" and want[94] == ""
 
 
+def test_long_passages_within_lines_are_removed(spark, rng):
+    def fresh(n):
+        return " ".join(f"w{rng.randrange(10 ** 9)}" for _ in range(n))
+
+    # Made-up words: a passage as a line of its own, inside lines, wrapped otherwise, and twice in one text.
+    passage, own = fresh(57), [fresh(20) for _ in range(12)]
+    wrapped = "\n".join([" ".join(passage.split()[:30]), " ".join(passage.split()[30:])])
+    texts = [(0, f"{own[0]}\n{passage}"), (1, f"{own[1]}\n{passage}\n{own[2]}"), (2, passage), (3, f"{own[3]} {passage} {own[4]}"), (4, f"{own[5]}\n{wrapped}"),
+             (5, own[6]), (None, f"{passage}\n{own[7]}"), (None, f"{own[8]}\n{own[9]} {own[10]} {own[11]}"), (6, "\n".join([twice := fresh(60), own[7][::-1], twice]))]
+    got = {(r.doc_id, r.before): r for r in line_dedup.remove_repeated_passages(documents(spark, texts)).select(
+        "row.doc_id", F.col("row.text").alias("before"), "text", "n_lines", "n_removed").collect()}
+    left = [got[t].text for t in texts]
+    assert left[0] == texts[0][1] and left[1] == f"{own[1]}\n{own[2]}" and left[2] == "" and left[5] == own[6]
+    assert left[3].startswith(own[3]) and left[3].endswith(own[4]) and len(left[3].split()) <= 40 + 2 * (line_dedup.CHOICE_WORDS - 1)
+    assert left[4].startswith(own[5]) and len(left[4].split()) <= 20 + line_dedup.CHOICE_WORDS - 1
+    assert left[6] == own[7] and left[7] == texts[7][1] and left[8] == f"{twice}\n{own[7][::-1]}"
+    assert (got[texts[1]].n_lines, got[texts[1]].n_removed) == (3, 1)
+
+
+def test_no_fifty_words_in_a_row_occur_twice(spark, rng, sentence):
+    # Made-up passages of 50 words, put at random places of random texts.
+    passages = [" ".join(rng.choice(["a", "bb", "Öl", f"w{i}", f"x{rng.random()}"]) for _ in range(50)) for i in range(8)]
+    texts = [(i, "".join(f"{sentence(rng.randint(1, 30))}{rng.choice(' \n')}{rng.choice(passages)}{rng.choice(' \n')}" for _ in range(3))) for i in range(60)]
+    got = line_dedup.remove_repeated_passages(documents(spark, texts)).select("row.doc_id", "text").collect()
+    held = Counter(p for r in got for p in passages for _ in range(" ".join(r.text.split()).count(p)))
+    assert held == Counter({p: 1 for p in passages})
+
+
 def expected_spans(text):
     patterns = {
         "assign": (r"""((?:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I, 2, 6),
