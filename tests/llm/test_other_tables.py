@@ -140,17 +140,36 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
         spark.createDataFrame(calls, "conv_id long, call_id string, turn long, name string, arguments string, parent_id string"),
         spark.createDataFrame(results, "conv_id long, call_id string, content string"),
         spark.createDataFrame([("find", json.dumps(schema))], "name string, schema string")).collect()
-    by = {(r.conv_id, r.call_id): r for r in got}
-    assert len(by) == len(got) == 51
+    by = {(r.conv_id, r.call_id): r for r in got if r.number == 0}
+    assert len(by) == 51 and len(got) == 53
+    assert {(r.call_id, r.problem, json.loads(r.messages)[-1].get("content")) for r in got if r.number} == {("a", "no call", "done"), ("i", "no result", None)}
     assert {k[1]: v.problem for k, v in by.items() if k[0] == 1} == {
         "a": None, "b": "arguments.q: not one of the allowed values", "c": "arguments aren't JSON", "d": "unknown tool", "e": "cycle", "f": "cycle",
-        "g": "arguments: unknown x", "h": "arguments aren't JSON", "i": "no result", "orphan": "no call", None: "arguments aren't JSON" if False else "unknown tool" if False else by[1, None].problem}
+        "g": "arguments: unknown x", "h": "arguments aren't JSON", "i": "no result", "orphan": "no call", None: "no identifier"}
     assert [by[2, f"c{i}"].step for i in range(40)] == [*range(40)]
     assert by[1, "a"].messages == ('[{"role":"assistant","tool_calls":[{"function":{"arguments":{"n":2,"q":"é"},"name":"find"},"id":"a","type":"function"}]},'
                                    '{"content":"again","role":"tool","tool_call_id":"a"}]')
     assert by[1, "a"].n_results == 2 and by[1, "i"].n_calls == 2 and by[1, "c"].step == 2
 
 
+def test_every_call_and_result_is_returned(spark):
+    # Made-up calls: "x" is used twice, and some rows lack a conversation or an identifier.
+    calls = [(1, "x", 1, "f", '"one"', None), (1, "x", 3, "f", '"two"', "x"), (None, "x", 1, "f", '"three"', None), (None, "x", 1, "f", '"four"', None), (1, None, 5, "f", '"five"', None)]
+    results = [(1, "x", 2, "z first"), (1, "x", 4, "a second"), (1, "x", 6, "third"), (None, "x", 2, "fourth"), (None, "x", 2, "fifth"), (2, None, None, "sixth")]
+    got = tool_calls.link_tool_calls(
+        spark.createDataFrame(calls, "conv_id long, call_id string, turn long, name string, arguments string, parent_id string"),
+        spark.createDataFrame(results, "conv_id long, call_id string, turn long, content string"),
+        spark.createDataFrame([("f", "{}")], "name string, schema string")).collect()
+    rows = []
+    for r in got:
+        call, *answer = json.loads(r.messages)
+        rows.append((r.conv_id, r.call_id, r.step, call["tool_calls"][0]["function"]["arguments"], answer[0]["content"] if answer else None, r.problem))
+    assert sorted(rows, key=str) == sorted([
+        (1, "x", 0, "one", "z first", None), (1, "x", 1, "two", "a second", None), (1, "x", None, None, "third", "no call"),
+        *((None, "x", None, a, None, "no identifier") for a in ("three", "four")), (1, None, None, "five", None, "no identifier"),
+        *((None, "x", None, None, c, "no identifier") for c in ("fourth", "fifth")), (2, None, None, None, "sixth", "no identifier")], key=str)
+
+
 def test_pipeline_stages_keep_clean_documents(spark, sentence, tmp_path):
     import corpus_pipeline
 

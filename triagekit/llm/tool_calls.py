@@ -12,11 +12,12 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from triagekit.llm.tables import stored
+from triagekit.operators.ordering import global_position
 from triagekit.session import ship_package
 
 FORMATTED = StructType().add("problem", StringType()).add("messages", StringType())
@@ -88,59 +89,82 @@ def _formatted(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFram
 
 
 def steps(calls: DataFrame) -> DataFrame:
-    """``conv``, ``call`` and ``step``: how many calls come before each along its chain of parents; null in a cycle.
+    """``conv``, ``call``, ``number`` and ``step``: how many calls come before each along its chain of parents; null in a cycle.
 
-    Every round doubles the distance that each call looks back, so long chains
-    take few rounds; each round is written to the shared folder.
+    A parent is the first call with its identifier.  Every round doubles the
+    distance that each call looks back, so long chains take few rounds; each
+    round is written to the shared folder.
     """
-    known = calls.select(F.col("conv").alias("p_conv"), F.col("call").alias("p_call"))
+    known = calls.where("number = 0").select(F.col("conv").alias("p_conv"), F.col("call").alias("p_call"))
     chain = stored(
         calls.join(known, (F.col("conv") == F.col("p_conv")) & (F.col("parent") == F.col("p_call")), "left")
-        .select("conv", "call", F.col("p_call").alias("up"), F.when(F.col("p_call").isNull(), 0).otherwise(1).cast("long").alias("step")), "steps")
+        .select("conv", "call", "number", F.col("p_call").alias("up"), F.when(F.col("p_call").isNull(), 0).otherwise(1).cast("long").alias("step")), "steps")
     for _ in range(max(1, chain.count()).bit_length()):
         if not chain.where("up is not null").limit(1).count():
             break
-        above = chain.select(F.col("conv").alias("p_conv"), F.col("call").alias("p_call"), F.col("up").alias("p_up"), F.col("step").alias("p_step"))
+        above = chain.where("number = 0").select(
+            F.col("conv").alias("p_conv"), F.col("call").alias("p_call"), F.col("up").alias("p_up"), F.col("step").alias("p_step"))
         chain = stored(chain.join(above, (F.col("conv") == F.col("p_conv")) & (F.col("up") == F.col("p_call")), "left").select(
-            "conv", "call", F.col("p_up").alias("up"), (F.col("step") + F.coalesce("p_step", F.lit(0))).alias("step")), "steps")
-    return chain.select("conv", "call", F.when(F.col("up").isNull(), F.col("step")).alias("step"))
+            "conv", "call", "number", F.col("p_up").alias("up"), (F.col("step") + F.coalesce("p_step", F.lit(0))).alias("step")), "steps")
+    return chain.select("conv", "call", "number", F.when(F.col("up").isNull(), F.col("step")).alias("step"))
+
+
+def numbered(rows: DataFrame) -> DataFrame:
+    """Calls and results with their ``number`` among those of their identifier, and how many calls and results it has."""
+    placed = global_position(rows, [F.col(c) for c in ("conv", "call", "is_call", "turn", "name", "arguments", "parent", "content")])
+
+    def of(is_call: bool):
+        return F.when(F.col("is_call") == is_call, F.col("position"))
+
+    totals = placed.groupBy(F.col("conv").alias("t_conv"), F.col("call").alias("t_call")).agg(
+        F.count(of(True)).alias("n_calls"), F.count(of(False)).alias("n_results"), F.min(of(True)).alias("call_0"), F.min(of(False)).alias("result_0"))
+    first = F.when(F.col("is_call"), F.col("call_0")).otherwise(F.col("result_0"))
+    return placed.join(totals, (F.col("conv") == F.col("t_conv")) & (F.col("call") == F.col("t_call"))).select(
+        *rows.columns, (F.col("position") - first).alias("number"), "n_calls", "n_results")
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
-    """One row per conversation and call identifier, from calls and results.
+    """Every call and every result, a call and its result in one row.
 
     ``calls``: conv_id, call_id, turn, name, arguments (JSON), parent_id (a call
     whose result this one uses, or null).  ``results``: conv_id, call_id,
-    content.  ``tools``: name, schema (JSON).  Returns conv_id, call_id,
-    ``step`` and ``turn`` (sorted by both, a conversation is in topological
-    order), ``n_calls``, ``n_results``, ``problem`` and ``messages``.
-
-    Problems, the first that holds: no call, cycle, unknown tool, arguments
-    that aren't JSON or break the schema, no result.  Of several calls or
-    results with one identifier the first by turn and text is used and all are
-    counted.  Rows without conversation or identifier can't be linked and are
-    returned under a null one, as one row each conversation.  A parent that
-    doesn't exist is ignored.
+    content and, if known, turn.  ``tools``: name, schema (JSON).  Returns
+    conv_id, call_id, ``number``, ``step`` and ``turn`` (sorted by step and
+    turn, a conversation is in topological order), ``n_calls`` and
+    ``n_results`` of the identifier, ``problem`` and ``messages``.
+
+    Problems, the first that holds: no identifier, no call, cycle, unknown
+    tool, arguments that aren't JSON or break the schema, no result.  Calls
+    that share an identifier are numbered from 0 by turn and text, so are
+    results, and those with equal numbers belong together.  Rows without
+    conversation or identifier can't be linked; each is returned by itself.  A
+    parent that doesn't exist is ignored.
     """
     ship_package(calls.sparkSession)
-    call = F.min(F.struct("turn", "name", "arguments", "parent_id"))
-    once = calls.groupBy(F.col("conv_id").alias("conv"), F.col("call_id").alias("call")).agg(call.alias("c"), F.count(F.lit(1)).alias("n_calls"))
-    once = stored(once.select("conv", "call", "c.turn", "c.name", "c.arguments", F.col("c.parent_id").alias("parent"), "n_calls"), "calls")
-    answers = results.groupBy(F.col("conv_id").alias("r_conv"), F.col("call_id").alias("r_call")).agg(
-        F.min("content").alias("content"), F.count(F.lit(1)).alias("n_results"))
-    placed = steps(once).select(F.col("conv").alias("s_conv"), F.col("call").alias("s_call"), "step")
-
-    def same(conv: str, call: str) -> Column:
-        return F.col("conv").eqNullSafe(F.col(conv)) & F.col("call").eqNullSafe(F.col(call))
-
+    kinds = dict(calls.dtypes)
+    turn = F.col("turn") if "turn" in results.columns else F.lit(None)
+    rows = calls.select(
+        F.col("conv_id").alias("conv"), F.col("call_id").alias("call"), F.lit(True).alias("is_call"), "turn", "name", "arguments",
+        F.col("parent_id").alias("parent"), F.lit(None).cast("string").alias("content"),
+    ).unionByName(results.select(
+        F.col("conv_id").alias("conv"), F.col("call_id").alias("call"), F.lit(False).alias("is_call"), turn.cast(kinds["turn"]).alias("turn"),
+        *(F.lit(None).cast(kinds[c]).alias(k) for c, k in (("name", "name"), ("arguments", "arguments"), ("parent_id", "parent"))), "content"))
+    identified = F.col("conv").isNotNull() & F.col("call").isNotNull()
+    every = stored(numbered(rows.where(identified)), "calls")
+    once = every.where("is_call").drop("is_call", "content")
+    answers = every.where("not is_call").select("conv", "call", "number", F.col("turn").alias("r_turn"), "content", F.lit(True).alias("answered"),
+                                                F.col("n_calls").alias("r_calls"), F.col("n_results").alias("r_results"))
+    key = ["conv", "call", "number"]
+    linked = once.join(steps(once), key, "left").withColumn("called", F.lit(True)).join(answers, key, "full").select(
+        *key, "step", F.coalesce("turn", "r_turn").alias("turn"), F.coalesce("n_calls", "r_calls").alias("n_calls"),
+        F.coalesce("n_results", "r_results").alias("n_results"), "name", "arguments", "content",
+        F.when(F.col("called").isNull(), "no call").when(F.col("step").isNull(), "cycle").alias("before"),
+        F.when(F.col("answered").isNull(), "no result").alias("after"))
+    alone = rows.where(~identified).select(
+        "conv", "call", F.lit(0).cast("long").alias("number"), F.lit(None).cast("long").alias("step"), "turn", F.col("is_call").cast("long").alias("n_calls"),
+        (~F.col("is_call")).cast("long").alias("n_results"), "name", "arguments", "content", F.lit("no identifier").alias("before"), F.lit(None).cast("string").alias("after"))
     known = tools.groupBy(F.col("name").alias("tool")).agg(F.min("schema").alias("schema"))
-    linked = (once.join(placed, same("s_conv", "s_call"), "left").join(answers, same("r_conv", "r_call"), "full")
-              .join(known, F.col("name") == F.col("tool"), "left"))
-    identifier = F.coalesce("call", "r_call")
-    out = linked.select(
-        F.coalesce("conv", "r_conv").alias("conv_id"), identifier.alias("call_id"), "step", "turn",
-        F.coalesce("n_calls", F.lit(0)).alias("n_calls"), F.coalesce("n_results", F.lit(0)).alias("n_results"),
-        _formatted(identifier, "name", "arguments", "schema", "content").alias("made"))
-    problem = (F.when(F.col("n_calls") == 0, "no call").when(F.col("step").isNull(), "cycle")
-               .otherwise(F.coalesce("made.problem", F.when(F.col("n_results") == 0, "no result"))))
-    return out.select("conv_id", "call_id", "step", "turn", "n_calls", "n_results", problem.alias("problem"), "made.messages")
+    out = linked.unionByName(alone).join(known, F.col("name") == F.col("tool"), "left").withColumn(
+        "made", _formatted("call", "name", "arguments", "schema", "content"))
+    return out.select(F.col("conv").alias("conv_id"), F.col("call").alias("call_id"), "number", "step", "turn", "n_calls", "n_results",
+                      F.coalesce("before", "made.problem", "after").alias("problem"), "made.messages")
