@@ -31,11 +31,18 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of every near-duplicate group, one without an id only if none has one."""
-    found = simhash.near_duplicates(docs)
-    kept = found.groupBy("root").agg(F.min(F.struct(F.col("id").isNull().alias("last"), "id", "same")).alias("kept"))
+    """One row of every near-duplicate group: the smallest id, and a row without an id only if none has one.
+
+    Of rows that share the chosen id and text, the smallest by all columns stays.
+    """
+    found = simhash.near_duplicates(docs).groupBy("root", "id", "same").agg(F.count(F.lit(1)).alias("n"))
+    kept = stored(found.groupBy("root").agg(F.min(F.struct(F.col("id").isNull().alias("last"), "id", "same", "n")).alias("kept")), "kept-documents")
     same = F.col("doc_id").eqNullSafe(F.col("kept.id")) & (F.xxhash64("text") == F.col("kept.same"))
-    return docs.join(kept.select("kept"), same, "left_semi")
+    single = docs.join(kept.where("kept.n = 1").select("kept"), same, "left_semi")
+    # Written first, so that the few repeated ones are known to be few and joined without moving all texts again.
+    repeated = docs.join(stored(kept.where("kept.n > 1").select("kept"), "repeated-documents"), same, "left_semi")
+    chosen = repeated.groupBy("doc_id", F.xxhash64("text")).agg(F.min(F.struct("*")).alias("row"))
+    return single.unionByName(chosen.select("row.*"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

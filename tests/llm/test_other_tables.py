@@ -185,3 +185,13 @@ def test_pipeline_stages_keep_clean_documents(spark, sentence, tmp_path):
     got = corpus_pipeline.run(spark, str(tmp_path))
     assert got.columns == ["doc_id", "text", "lang", "source", "n_chars", "piece_ids"]
     assert sorted(r.doc_id for r in got.select("doc_id").collect()) == [*range(200), 302]
+
+
+def test_one_row_of_each_near_duplicate_group_stays(spark, rng):
+    import corpus_pipeline
+
+    # Made-up texts: a row given twice, copies without any id, and a text of its own.
+    a, b, c = (" ".join(f"w{rng.randrange(10 ** 6)}" for _ in range(40)) for _ in range(3))
+    docs = spark.createDataFrame([(1, a, "x"), (1, a, "x"), (2, a, "x"), (None, a, "x"), (None, b, "y"), (None, b, "x"), (None, b, "x"), (3, c, "x")], "doc_id long, text string, source string")
+    got = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted(map(tuple, got), key=str) == sorted([(1, a, "x"), (None, b, "x"), (3, c, "x")], key=str)
