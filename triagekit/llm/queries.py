@@ -11,8 +11,22 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triagekit.llm import decontaminate, line_dedup, neighbours, pieces, secret_scan, simhash, toxicity, url_rules, warc_zip
+from triagekit.llm import (
+    centroids,
+    decontaminate,
+    languages,
+    line_dedup,
+    neighbours,
+    pieces,
+    secret_scan,
+    simhash,
+    toxicity,
+    url_rules,
+    warc_zip,
+    whitening,
+)
 from triagekit.llm.tables import read_corpus_table
+from triagekit.llm.vectors import complete, whole_numbers
 
 URL_RULES = [
     url_rules.Rule("net", "/", "block"),
@@ -101,3 +115,25 @@ def benchmark_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         "row.doc_id", "hits.n_words", hit.alias("n_hit"), F.size("hits.items").cast("long").alias("n_items"),
         F.sha2(F.array_join("hits.items", ","), 256).alias("items_sha256"), (hit > 0).alias("contaminated"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The eight leading whitened components of every vector; components are taken in steps of 1/1024."""
+    vectors = read_corpus_table(spark, tables_dir, "embeddings").where(complete(F.col("embedding")))
+    whole = vectors.select("vec_id", whole_numbers(F.col("embedding"), 1024, 100_000).alias("x"))
+    return whitening.whiten(whole).withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, from a model that never sees the held-out fifth."""
+    docs = read_corpus_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    model = languages.fit_languages(docs.where(~held_out(F.col("doc_id"))))
+    found = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), languages.language_column(spark, model, F.col("text")).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sixteen clusters of the vectors, whose components are taken in steps of 1/64."""
+    vectors = read_corpus_table(spark, tables_dir, "embeddings").where(complete(F.col("embedding")))
+    whole = vectors.select("vec_id", whole_numbers(F.col("embedding"), 64).alias("x"))
+    return centroids.cluster_vectors(whole, F.sha2(F.concat(F.lit("1:"), F.col("vec_id").cast("string")), 256))
