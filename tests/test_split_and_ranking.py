@@ -157,3 +157,10 @@ def test_quotas_worked_out_by_hand():
     assert C.allocate({"normal": 28, "atenção": 8, "urgente": 4}, 12) == {"atenção": 3, "normal": 8, "urgente": 1}
     held, test = C.split_quotas({"a": 50, "b": 50}, 0.1, 0.2)
     assert (held, test) == ({"a": 15, "b": 15}, {"a": 10, "b": 10})
+
+
+@pytest.mark.parametrize("mode", ["linear", "lower"])
+def test_quantiles_of_a_null_group(spark, mode):
+    rows = [(None, float(v)) for v in range(11)] + [("a", 5.0)]
+    got = exact_quantiles(spark.createDataFrame(rows, "g string, v double"), ["g"], "v", [0.5], mode)
+    assert {(r["g"], r["n"], r["v"]) for r in got.collect()} == {(None, 11, 5.0), ("a", 1, 5.0)}

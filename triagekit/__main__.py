@@ -3,7 +3,8 @@
     python -m triagekit REPORT TABLES_DIR [--out PATH] [--format parquet|csv|json] [--show N]
 
 Without ``--out`` the first rows are printed.  Reports are the functions of
-``triagekit.plans`` modules that take a session and a folder of tables.
+``triagekit.plans`` modules that take a session and a folder of tables.  A gate
+that rejects a model ends the command with an error, after its report.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import sys
 
 from triagekit.plans import corpus_reports, evaluation_reports, model_reports, stream_reports
 
+GATES = ("quality_gate", "gate_saved_report", "gated_retrain")
 MODULES = (corpus_reports, evaluation_reports, model_reports, stream_reports)
 
 
@@ -45,6 +47,9 @@ def main(argv: list[str] | None = None) -> int:
         writer.format(args.format).save(args.out)
     else:
         result.show(args.show, truncate=80)
+    if args.report in GATES and result.where("status = 'rejected'").count():
+        print(f"{args.report}: a model was rejected", file=sys.stderr)
+        return 1
     return 0
 
 

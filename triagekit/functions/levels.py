@@ -9,6 +9,7 @@ from triagekit.functions.text import col_of, strip_text
 
 # The triage levels in report order.
 LEVELS = ("normal", "atenção", "urgente")
+NORMAL_LEVEL = "normal"
 URGENT_LEVEL = "urgente"
 
 # The teacher's binary classes.

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from triagekit.functions.levels import LEVELS, URGENT_LEVEL
+from triagekit.functions.levels import LEVELS, NORMAL_LEVEL, URGENT_LEVEL
 from triagekit.operators.ordering import exact_quantiles
 
 GROUPS = ["model_version", "backend", "split"]
@@ -129,6 +129,37 @@ def _summary_columns() -> list[Column]:
     return [expr.alias(name) for name, expr in _summary_exprs().items()]
 
 
+def slices_of(names: Column) -> Column:
+    """The distinct non-empty names in a string that joins them with '|'; none for a null."""
+    return F.array_distinct(F.filter(F.split(F.coalesce(names, F.lit("")), r"\|"), lambda x: x != ""))
+
+
+def slice_report(preds: DataFrame, labeled: DataFrame, groups=GROUPS) -> DataFrame:
+    """Quality per condition, source file and truncation, with urgent rows predicted as normal.
+
+    ``preds`` are matched to their labelled row by ``row_no`` (those without one
+    are left out).  A row counts once in each of its slices; all slices are
+    counted in one pass, with partial sums before the shuffle.
+    """
+    about = labeled.select("row_no", "original_condition_names", "original_splits", "was_truncated")
+
+    def typed(kind: str, values: Column) -> Column:
+        return F.transform(values, lambda v: F.struct(F.lit(kind).alias("slice_type"), v.alias("slice_value")))
+
+    slices = F.concat(
+        typed("condition", slices_of(F.col("original_condition_names"))),
+        typed("source", slices_of(F.col("original_splits"))),
+        typed("truncated", F.filter(F.array(F.col("was_truncated").cast("string")), lambda x: x.isNotNull())))
+    rows = preds.where(F.col("predicted_level").isNotNull()).join(about, "row_no").select(
+        *groups, "true_level", "predicted_level", F.inline(slices))
+    by = [*groups, "slice_type", "slice_value"]
+    metrics = _summary_exprs()
+    urgent, normal = LEVELS.index(URGENT_LEVEL), LEVELS.index(NORMAL_LEVEL)
+    return level_stats(rows, by).select(
+        *by, "n", *(metrics[m].alias(m) for m in ("accuracy", "macro_f1", "urgent_recall")),
+        F.col(f"_true{urgent}").alias("n_urgent"), F.col(f"_c{urgent}{normal}").alias("missed_urgent"))
+
+
 METRIC_NAMES = ("accuracy", "balanced_accuracy", "macro_precision", "macro_recall", "macro_f1", "urgent_recall")
 
 
@@ -196,6 +227,57 @@ def quality_gate(
     )
 
 
+GATE_REPORT = T.StructType([
+    T.StructField("model_version", T.StringType()),
+    T.StructField("backend", T.StringType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("checks", T.ArrayType(T.StructType([
+        T.StructField("check_name", T.StringType()),
+        T.StructField("expected", T.ArrayType(T.StringType())),
+        T.StructField("observed", T.ArrayType(T.StringType())),
+        T.StructField("value", T.DoubleType()),
+        T.StructField("minimum", T.DoubleType()),
+        T.StructField("passed", T.BooleanType()),
+    ]))),
+])
+
+
+def gate_saved_metrics(saved: DataFrame, min_macro_f1: float = 0.70, min_urgent_recall: float = 0.70, enabled: bool = True) -> DataFrame:
+    """The gate report (:data:`GATE_REPORT`) of saved metrics reports, one row each, with every check.
+
+    The checks are those of :func:`quality_gate`.  It is an error if there is no
+    report, or one of another split than validation or without a value that a
+    check needs.  A disabled gate lets every report pass, unchecked.
+    """
+    if not enabled:
+        return saved.select("model_version", "backend", F.lit("disabled").alias("status"), F.array().cast(GATE_REPORT["checks"].dataType).alias("checks"))
+    if min_macro_f1 is None or min_urgent_recall is None:
+        raise ValueError("both gate minimums are required")
+    recall = F.try_element_at("per_class", F.lit(URGENT_LEVEL))["recall"]
+    broken = F.col("macro_f1").isNull() | F.isnan("macro_f1") | recall.isNull() | F.isnan(recall)
+    n, n_other, n_broken = saved.agg(
+        F.count(F.lit(1)), F.count_if(~F.col("split").eqNullSafe("validation")), F.count_if(broken)).first()
+    if not n or n_other or n_broken:
+        raise ValueError(f"the gate needs complete validation reports: of {n}, {n_other} are of another split and {n_broken} lack a value")
+    levels = F.array(*[F.lit(x) for x in LEVELS])
+    observed = F.array_sort(F.array_intersect(F.map_keys("per_class"), levels))
+
+    def check(name: str, passed: Column, expected=None, seen=None, value=None, minimum=None) -> Column:
+        def or_null(x, kind):
+            return (F.lit(None) if x is None else x).cast(kind)
+
+        return F.struct(F.lit(name).alias("check_name"), or_null(expected, "array<string>").alias("expected"), or_null(seen, "array<string>").alias("observed"),
+                        or_null(value, "double").alias("value"), or_null(minimum, "double").alias("minimum"), passed.alias("passed"))
+
+    lowest_f1, lowest_recall = F.lit(float(min_macro_f1)), F.lit(float(min_urgent_recall))
+    checks = F.array(
+        check("required_classes", F.size(observed) == len(LEVELS), levels, observed),
+        check("macro_f1", F.col("macro_f1") >= lowest_f1, value=F.col("macro_f1"), minimum=lowest_f1),
+        check("urgent_recall", recall >= lowest_recall, value=recall, minimum=lowest_recall))
+    status = F.when(F.forall(checks, lambda c: c["passed"]), "approved").otherwise("rejected")
+    return saved.select("model_version", "backend", status.alias("status"), checks.alias("checks"))
+
+
 # ---------------------------------------------------------------- backends
 
 def backend_pairs(preds: DataFrame, a: str = "native", b: str = "portable") -> DataFrame:

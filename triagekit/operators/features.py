@@ -36,7 +36,7 @@ DEFAULT_MAX_FEATURES = 5000
 
 
 class TermAnalyzer(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
-    """Add the classifier's terms of a text: words, then pairs of consecutive words.
+    """Add the classifier's terms of a text: words, then pairs of consecutive words unless ``maxWords`` is 1.
 
     Lower-cases, takes runs of two or more letters, digits or '_', drops stop
     words (kept with the model), then appends each pair of consecutive
@@ -47,10 +47,12 @@ class TermAnalyzer(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable
 
     stopWords = Param(Params._dummy(), "stopWords", "words to drop", typeConverter=TypeConverters.toListString)
 
+    maxWords = Param(Params._dummy(), "maxWords", "words in the longest term, 1 or 2", typeConverter=TypeConverters.toInt)
+
     @keyword_only
-    def __init__(self, inputCol: str | None = None, outputCol: str | None = None, stopWords: list[str] | None = None):
+    def __init__(self, inputCol: str | None = None, outputCol: str | None = None, stopWords: list[str] | None = None, maxWords: int | None = None):
         super().__init__()
-        self._setDefault(outputCol="terms", stopWords=default_stop_words())
+        self._setDefault(outputCol="terms", stopWords=default_stop_words(), maxWords=2)
         kwargs = self._input_kwargs
         self._set(**kwargs)
 
@@ -61,6 +63,8 @@ class TermAnalyzer(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable
         stop = self.getStopWords()
         tokens = F.regexp_extract_all(F.lower(F.coalesce(F.col(self.getInputCol()), F.lit(""))), F.lit(TERM_PATTERN), 0)
         kept = F.filter(tokens, lambda t: ~t.isin(*stop)) if stop else tokens
+        if self.getOrDefault(self.maxWords) == 1:
+            return dataset.withColumn(self.getOutputCol(), kept)
         words = dataset.withColumn("_term_words", kept)
         n = F.size("_term_words")
         pairs = F.transform(
@@ -78,10 +82,10 @@ def default_stop_words() -> list[str]:
     return list(StopWordsRemover.loadDefaultStopWords("english"))
 
 
-def term_stages(text_col: str = TEXT, stop_words: list[str] | None = None) -> list:
-    """The stage that adds ``terms`` (words and word pairs) to a table."""
+def term_stages(text_col: str = TEXT, stop_words: list[str] | None = None, max_words: int = 2) -> list:
+    """The stage that adds ``terms`` (words and, by default, word pairs) to a table."""
     words = default_stop_words() if stop_words is None else list(stop_words)
-    return [TermAnalyzer(inputCol=text_col, outputCol="terms", stopWords=words)]
+    return [TermAnalyzer(inputCol=text_col, outputCol="terms", stopWords=words, maxWords=max_words)]
 
 
 def add_terms(docs: DataFrame, text_col: str = TEXT, stop_words: list[str] | None = None) -> DataFrame:
@@ -139,6 +143,11 @@ def fit_vocabulary(term_counts: DataFrame, n_docs: int, min_df: int = DEFAULT_MI
     return vocab
 
 
+def single_words(term_counts: DataFrame) -> DataFrame:
+    """The term counts of one-word terms alone; only pairs hold a space."""
+    return term_counts.where(~F.col("term").contains(" "))
+
+
 def with_idf(vocab: DataFrame, n_docs: int) -> DataFrame:
     """Add ``idf = ln((1 + N) / (1 + df)) + 1``."""
     return vocab.withColumn(
@@ -196,7 +205,7 @@ class SublinearTf(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable,
 
 
 def feature_stages(vocab_idf_rows: list, text_col: str = TEXT, stop_words: list[str] | None = None,
-                   features_col: str = "features") -> list:
+                   features_col: str = "features", max_words: int = 2) -> list:
     """Fitted feature stages from vocabulary rows ``(term, term_index, idf)``."""
     ordered = sorted(vocab_idf_rows, key=lambda r: r["term_index"])
     if not ordered:
@@ -208,4 +217,4 @@ def feature_stages(vocab_idf_rows: list, text_col: str = TEXT, stop_words: list[
     weighted = ElementwiseProduct(scalingVec=idf, inputCol="_sublinear", outputCol="_tfidf")
     unit = Normalizer(p=2.0, inputCol="_tfidf", outputCol=features_col)
     cleanup = SQLTransformer(statement="SELECT * EXCEPT (terms, _tf, _sublinear, _tfidf) FROM __THIS__")
-    return term_stages(text_col, stop_words) + [counts, sublinear, weighted, unit, cleanup]
+    return term_stages(text_col, stop_words, max_words) + [counts, sublinear, weighted, unit, cleanup]

@@ -219,22 +219,39 @@ def label_texts(
     labelled columns (plus the ``keep`` columns, carried through) and the
     teacher outputs that could not be parsed.
     """
-    t = check_threshold(threshold)
     scored = texts if "items" in texts.columns else teacher.score(texts, TEXT)
-    parsed, rejects = parse_scores(scored, t)
-    words = F.col(WORDS) if WORDS in texts.columns else word_count(F.col(TEXT))
+    parsed, rejects = parse_scores(scored, threshold)
+    return labeled_columns(parsed, model_name or teacher.name, threshold, max_length, keep), rejects
+
+
+def labeled_columns(parsed: DataFrame, model_name: str, threshold: float, max_length: int, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The 14 labelled columns of parsed texts with their provenance, stamped with the settings, plus the ``keep`` columns."""
+    words = F.col(WORDS) if WORDS in parsed.columns else word_count(F.col(TEXT))
     n_tokens = words + F.lit(SPECIAL_TOKENS)
-    labeled = parsed.select(
+    return parsed.select(
         TEXT, "triage_level", "urgent_score", "nonurgent_score", "confidence", "binary_prediction",
         n_tokens.alias("n_tokens"),
         (n_tokens > F.lit(int(max_length))).alias("was_truncated"),
         "original_condition_labels", "original_condition_names", "original_splits",
-        F.lit(model_name or teacher.name).alias("pseudolabel_model"),
-        F.lit(t).alias("pseudolabel_threshold"),
+        F.lit(model_name).alias("pseudolabel_model"),
+        F.lit(check_threshold(threshold)).alias("pseudolabel_threshold"),
         F.lit(int(max_length)).cast("bigint").alias("max_length"),
         *keep,
     )
-    return labeled, rejects
+
+
+SCORE_COLUMNS = ("urgent_score", "nonurgent_score", "binary_prediction", "confidence", "triage_level")
+
+
+def latest_scores(parsed: DataFrame, text_col: str = TEXT) -> DataFrame:
+    """One row of scores per stripped text: the latest; at equal times the most urgent, then the most non-urgent.
+
+    The choice aggregates partially on each task, so a text scored very often
+    is no burden to the task that gets it.
+    """
+    last = F.max(F.struct("scored_at", *SCORE_COLUMNS))
+    return parsed.groupBy(strip_text(text_col).alias(text_col)).agg(last.alias("_last")).select(
+        text_col, *[F.col(f"_last.{c}").alias(c) for c in SCORE_COLUMNS])
 
 
 def pseudolabel(

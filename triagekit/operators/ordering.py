@@ -14,6 +14,8 @@ the written files are later split into tasks.
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -102,7 +104,7 @@ def exact_quantiles(df: DataFrame, groups: list[str], value: str, probs: list[fl
 
     ``linear``: the value interpolated at zero-based position p·(n-1) of the
     ascending values.  ``lower``: the element at index floor(p·(n-1)).  Null
-    values are ignored; group keys must not be null.
+    values are ignored; a null group key is a group of its own.
 
     Rows are counted per distinct value and the counts written once, so a
     value that many rows share is one row from then on.  Each step cuts the
@@ -118,7 +120,9 @@ def exact_quantiles(df: DataFrame, groups: list[str], value: str, probs: list[fl
     counted = df.where(F.col(value).isNotNull()).groupBy(*groups, F.col(value).cast("double").alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
     counted.write.parquet(path)
     counts = spark.read.parquet(path)
-    keys = ", ".join(f"`{g}` {df.schema[g].dataType.simpleString()}" for g in groups)
+    kinds = [df.schema[g].dataType.simpleString() for g in groups]
+    keys = ", ".join(f"`{g}` {kind}" for g, kind in zip(groups, kinds))
+    same_group = reduce(and_, (F.col(g).eqNullSafe(F.col(f"_g{i}")) for i, g in enumerate(groups)), F.lit(True))
     targets = []
     for row in counts.groupBy(*groups).agg(F.sum("_n").alias("n")).collect():
         for p in probs:
@@ -129,12 +133,14 @@ def exact_quantiles(df: DataFrame, groups: list[str], value: str, probs: list[fl
     found: dict[int, float] = {}
     while len(found) < len(targets):
         open_ = [(i, *t["key"], t["low"], t["high"], t["position"] - t["below"]) for i, t in enumerate(targets) if i not in found]
-        ranges = spark.createDataFrame(open_, f"_i int, {keys}, _low double, _high double, _left long")
-        inside = counts.join(F.broadcast(ranges), groups).where(
+        ranges = spark.createDataFrame(open_, ", ".join(["_i int", *(f"_g{i} {kind}" for i, kind in enumerate(kinds)), "_low double", "_high double", "_left long"]))
+        inside = counts.join(F.broadcast(ranges), same_group).where(
             (F.col("_low").isNull() | (F.col("_v") > F.col("_low"))) & (F.col("_high").isNull() | (F.col("_v") < F.col("_high"))))
         grid = [i / GRID for i in range(GRID + 1)]
         cuts = {r["_i"]: (r["_d"], sorted(set(r["_q"]))) for r in inside.groupBy("_i").agg(
             F.count(F.lit(1)).alias("_d"), F.percentile_approx("_v", grid, 10_000).alias("_q")).collect()}
+        if len(cuts) < len(open_):
+            raise RuntimeError("the counted values changed while their quantiles were sought")
         last = [i for i, (d, _) in cuts.items() if d <= LAST_VALUES]
         if last:
             upto = F.sum("_n").over(Window.partitionBy("_i").orderBy("_v"))

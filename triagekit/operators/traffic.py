@@ -173,19 +173,22 @@ def served_level_mix_by_hour(log: DataFrame) -> DataFrame:
 REJECT_REASONS = ("missing_body", "malformed_json", "missing_text", "not_a_string", "empty_text")
 
 
-def validate_bodies(rows: DataFrame) -> DataFrame:
+def validate_bodies(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Validate request bodies; the first failing reason, else the stripped text.
 
     Bodies are parsed as semi-structured values on the JVM (``try_parse_json``):
     malformed or cut-off JSON parses to null, and the type of the ``text``
     value is read without a Python round trip.  The parser ignores what follows
-    a value, so each body is parsed as the first of two items of a list: text
-    after the object then breaks the list or adds items.  Repeated keys need
-    ``spark.sql.variant.allowDuplicateKeys``, which ``build_session`` sets.
-    Works on batches and streams.
+    a value, so each body is parsed inside a list, once alone and once before a
+    second item: text after the object then breaks a list or adds items to it.
+    Repeated keys need ``spark.sql.variant.allowDuplicateKeys``, which
+    ``build_session`` sets.  The ``keep`` columns are carried through.  Works on
+    batches and streams.
     """
     listed = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(",0]")))
-    alone = F.try_variant_get(listed, "$[1]", "string").eqNullSafe("0") & F.try_variant_get(listed, "$[2]", "variant").isNull()
+    single = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
+    alone = (F.try_variant_get(listed, "$[1]", "string").eqNullSafe("0") & F.try_variant_get(listed, "$[2]", "variant").isNull()
+             & F.try_variant_get(single, "$[1]", "variant").isNull())
     parsed = rows.withColumn("_v", F.when(alone, F.try_variant_get(listed, "$[0]", "variant")))
     is_object = F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False))
     text_v = F.try_variant_get(F.col("_v"), "$.text", "variant")
@@ -204,6 +207,7 @@ def validate_bodies(rows: DataFrame) -> DataFrame:
         F.col("reason").isNull().alias("valid"),
         "reason",
         F.when(F.col("reason").isNull(), text).alias("text"),
+        *keep,
     )
 
 
@@ -216,6 +220,17 @@ def validate_requests(log: DataFrame) -> DataFrame:
     return validate_bodies(rows)
 
 
+def served_predictions(log: DataFrame) -> DataFrame:
+    """Valid prediction requests that were answered with a level, each once.
+
+    Returns request_id, ts, text, model_version and served_level.
+    """
+    rows = once_per_request(
+        log.where((F.col("method") == "POST") & (F.col("endpoint") == PREDICT_ENDPOINT) & F.col("triage_level").isNotNull())
+        .select("request_id", "ts", "body", "model_version", F.col("triage_level").alias("served_level")))
+    return validate_bodies(rows, keep=("model_version", "served_level")).where("valid").drop("valid", "reason")
+
+
 def request_rate_batch(log: DataFrame, size_s: int = 300, slide_s: int = 60, lateness_s: int = 600) -> DataFrame:
     """Batch form of the sliding request rate with the fixed late-row rule.
 

@@ -14,7 +14,14 @@ from triagekit.operators import corpus as C
 from triagekit.operators import labeling as L
 from triagekit.operators import profile as P
 from triagekit.operators import review as R
-from triagekit.plans.labeling_jobs import CorpusPaths, run_pilot, run_pseudolabel, run_resume, run_teacher_scores
+from triagekit.plans.labeling_jobs import (
+    CorpusPaths,
+    run_label_from_outputs,
+    run_pilot,
+    run_pseudolabel,
+    run_resume,
+    run_teacher_scores,
+)
 from triagekit.session import run_dir
 from triagekit.sources.labeled import read_labeled
 from triagekit.sources.tables import LABELED, read_table, table_path
@@ -212,6 +219,13 @@ def teacher_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rejects.select("medical_abstract", "teacher_model", "scored_at", "reject_reason")
 
 
+def label_from_teacher_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The labelled table made from stored teacher outputs; texts without a score are written as pending."""
+    outputs = read_table(spark, tables_dir, "teacher_outputs")
+    paths = run_label_from_outputs(spark, corpus_paths(tables_dir), outputs, run_dir(spark, "label-from-outputs"), RESUME_MODEL)
+    return spark.read.schema(LABELED).parquet(paths["labeled"])
+
+
 def normalize_teacher_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw teacher label spelling and its class."""
     return L.normalize_teacher_labels(read_table(spark, tables_dir, "teacher_outputs"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from triagekit.operators import evaluation as E
 from triagekit.operators import traffic as TR
+from triagekit.plans.training_jobs import run_report_gate, write_verdict
 from triagekit.session import run_dir
 from triagekit.sources.tables import read_table
 
@@ -42,9 +43,22 @@ def metrics_by_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Release verdict per model and backend from the validation rows."""
+    """Release verdict per model and backend from the validation rows, written as JSON before it is returned."""
     validation = predictions(spark, tables_dir).where(F.col("split") == "validation")
-    return E.quality_gate(E.summary_metrics(validation), E.class_report(validation))
+    return write_verdict(E.quality_gate(E.summary_metrics(validation), E.class_report(validation)), f"{run_dir(spark, 'quality-gate')}/verdict")
+
+
+def gate_saved_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every gate check of the saved validation reports; the gate reads only those files."""
+    out = run_dir(spark, "gate-saved-report")
+    validation = predictions(spark, tables_dir).where(F.col("split") == "validation")
+    E.write_report_json(E.metrics_report(validation), f"{out}/metrics")
+    return run_report_gate(spark, f"{out}/metrics", f"{out}/gate")
+
+
+def slice_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each model fails: quality per condition, source file and truncation."""
+    return E.slice_report(predictions(spark, tables_dir), read_table(spark, tables_dir, "pseudolabel_checkpoint"))
 
 
 def prediction_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,13 +7,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from triagekit.functions.text import word_count
 from triagekit.operators.corpus import consolidate_texts, distinct_texts, seeded_sample
 from triagekit.operators.labeling import (
     DEFAULT_MAX_LENGTH,
     DEFAULT_MODEL_NAME,
+    WORDS,
     StandInTeacher,
     first_texts,
     label_texts,
+    labeled_columns,
+    latest_scores,
     parse_scores,
     per_text_inputs,
     resume_labeling,
@@ -76,6 +80,42 @@ def run_pseudolabel(
     return paths
 
 
+def run_label_from_outputs(
+    spark: SparkSession,
+    corpus: CorpusPaths,
+    outputs: DataFrame,
+    out_dir: str,
+    model_name: str,
+    threshold: float = 0.70,
+    max_length: int = DEFAULT_MAX_LENGTH,
+) -> dict[str, str]:
+    """Label the corpus from teacher outputs stored earlier; nothing is scored.
+
+    ``outputs`` holds medical_abstract, teacher_model, items and scored_at; only
+    those of ``model_name`` count, and of several for one text the latest.
+
+    Writes ``labeled`` (14 columns, fixed order), ``pending`` (consolidated
+    corpus texts without a usable score, for the teacher to score next),
+    ``score_rejects`` (outputs that can't be parsed, with the reason) and
+    ``rejects`` (raw corpus rows with a null or unknown label).  Corpus and
+    scores are both grouped by text, so joining them moves no text again; the
+    joined rows are written once and both tables read from there.
+    """
+    paths = {name: f"{out_dir}/{name}" for name in ("matched", "labeled", "pending", "rejects", "score_rejects")}
+    consolidated, rejects = consolidate_texts(corpus.read(spark), {WORDS: word_count("medical_abstract")})
+    parsed, score_rejects = parse_scores(outputs.where(F.col("teacher_model") == model_name), threshold)
+    matched = consolidated.join(latest_scores(parsed), "medical_abstract", "left").withColumn("scored", F.col("confidence").isNotNull())
+    matched.write.mode("overwrite").partitionBy("scored").parquet(paths["matched"])
+    # The declared schema also reads an empty table, which has no files.
+    written = spark.read.schema(matched.schema).parquet(paths["matched"])
+    write_labeled(labeled_columns(written.where("scored"), model_name, threshold, max_length), paths["labeled"])
+    pending = written.where("not scored").select(*[c for c in consolidated.columns if c != WORDS])
+    pending.write.mode("overwrite").parquet(paths["pending"])
+    rejects.write.mode("overwrite").parquet(paths["rejects"])
+    score_rejects.write.mode("overwrite").parquet(paths["score_rejects"])
+    return paths
+
+
 def _write_checkpoint(labeled: DataFrame, path: str, start: int = 0, mode: str = "overwrite") -> None:
     """Write labelled rows with a unique append order ``row_no``."""
     numbered = labeled.select(

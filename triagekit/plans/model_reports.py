@@ -7,6 +7,8 @@ session's shared folder, later ones load it from there.
 
 from __future__ import annotations
 
+import contextlib
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +16,11 @@ from pyspark.sql import functions as F
 from triagekit.operators import corpus as C
 from triagekit.operators import evaluation as E
 from triagekit.operators import features as FE
+from triagekit.operators import live as LV
 from triagekit.operators import models as M
 from triagekit.operators import review as R
 from triagekit.operators.portable import score_with_weights
+from triagekit.operators.traffic import served_predictions
 from triagekit.plans import training_jobs as TJ
 from triagekit.session import path_version, run_dir
 from triagekit.sources.tables import read_table, table_path
@@ -173,15 +177,37 @@ def evaluate_saved_model(spark: SparkSession, tables_dir: str, split: str = "val
 def gated_retrain(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole retraining job; a rejection still returns the reported outcome row."""
     out = run_dir(spark, "retrain")
-    try:
-        result = TJ.run_gated_retrain(spark, checkpoint(spark, tables_dir), out, f"{out}/published", model_version=MODEL_VERSION)
-    except TJ.GateRejected as rejected:
-        result = rejected.result
-    return spark.createDataFrame(
-        [(result["status"], result["validation_macro_f1"], result["validation_urgent_recall"],
-          result["test_macro_f1"], result["published"])],
-        "status string, validation_macro_f1 double, validation_urgent_recall double, test_macro_f1 double, published boolean",
-    )
+    with contextlib.suppress(TJ.GateRejected):
+        TJ.run_gated_retrain(spark, checkpoint(spark, tables_dir), out, f"{out}/published", model_version=MODEL_VERSION)
+    return spark.read.schema(TJ.OUTCOME).json(f"{out}/outcome")
+
+
+SEARCHED_SETTINGS = [
+    TJ.TrainingSettings("default"),
+    TJ.TrainingSettings("single_words", max_words=1),
+    TJ.TrainingSettings("min_df_5", min_df=5),
+    TJ.TrainingSettings("max_features_1000", max_features=1000),
+    TJ.TrainingSettings("c_0.1", c=0.1),
+    TJ.TrainingSettings("c_10", c=10.0),
+    TJ.TrainingSettings("mlp_32", kind="mlp", hidden=32),
+]
+
+
+def training_settings_search(spark: SparkSession, tables_dir: str, settings: list[TJ.TrainingSettings] | None = None) -> DataFrame:
+    """Models trained under several settings, compared on validation, with the best that passes the gate."""
+    return TJ.run_settings_search(spark, splits_path(spark, tables_dir), run_dir(spark, "settings-search"), settings or SEARCHED_SETTINGS)
+
+
+def release_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which served levels the saved model would change, by served model version and level."""
+    model = TJ.load_model(fitted_model(spark, tables_dir).model_path)
+    return TJ.run_release_replay(spark, read_table(spark, tables_dir, "api_requests"), model, run_dir(spark, "release-replay"))
+
+
+def drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each day's served requests are from the training texts, in levels, length and words."""
+    served = served_predictions(read_table(spark, tables_dir, "api_requests"))
+    return LV.drift_report(served, split_rows(spark, tables_dir, ("train",)))
 
 
 def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,10 @@ so no plan (and no global ranking) is recomputed per action.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+import json
+import re
+from dataclasses import asdict, dataclass, field
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -18,13 +21,16 @@ from pyspark.sql import functions as F
 from triagekit.operators import corpus as C
 from triagekit.operators import evaluation as E
 from triagekit.operators import features as FE
+from triagekit.operators import live as LV
 from triagekit.operators import models as M
+from triagekit.operators import traffic as TR
 from triagekit.session import path_size, ship_package
 
 SPLIT_NAMES = ("train", "validation", "test")
 _LOADED: dict[str, PipelineModel] = {}
 DEFAULT_VERSION = "logreg-tfidf"
 MLP_VERSION = "mlp-tfidf"
+ROWS_A_TASK = 5_000
 
 
 class GateRejected(RuntimeError):
@@ -57,10 +63,15 @@ def prepare_splits(
     shares: tuple[float, float, float] = (0.70, 0.15, 0.15),
     seed: int = 42,
 ) -> str:
-    """Clean, split exactly, write partitioned by split, and check for leaks."""
+    """Clean, split exactly, write partitioned by split, and check for leaks.
+
+    The cleaned rows are written first: counting the classes, finding the
+    border rows and writing the splits all read them from there.
+    """
     C.check_shares(*shares)
-    cleaned = C.clean_labeled(labeled)
-    splits = C.stratified_split(cleaned, *shares, seed=seed)
+    cleaned_path = f"{out_dir}/cleaned"
+    C.clean_labeled(labeled).write.mode("overwrite").parquet(cleaned_path)
+    splits = C.stratified_split(spark.read.schema(labeled.schema).parquet(cleaned_path), *shares, seed=seed)
     path = f"{out_dir}/splits"
     C.write_splits(splits, path)
     C.assert_no_leakage(C.leakage_check(read_splits(spark, path)))
@@ -84,21 +95,27 @@ def fit_vocabulary_table(
     min_df: int = FE.DEFAULT_MIN_DF,
     max_df: float = FE.DEFAULT_MAX_DF,
     max_features: int = FE.DEFAULT_MAX_FEATURES,
+    max_words: int = 2,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Vocabulary with df, total count and IDF from the training rows; written once.
 
-    An empty vocabulary is reported when the feature stages are built from it.
+    ``counts`` are the rows' term counts if they are known already.  An empty
+    vocabulary is reported when the feature stages are built from it.
     """
     n_docs = train.count()
-    counts = FE.analyze_terms(train, "row_no", stop_words=stop_words)
+    if counts is None:
+        counts = FE.analyze_terms(train, "row_no", stop_words=stop_words)
+    if max_words == 1:
+        counts = FE.single_words(counts)
     vocab = FE.with_idf(FE.fit_vocabulary(counts, n_docs, min_df, max_df, max_features), n_docs)
     vocab.write.mode("overwrite").parquet(out_path)
     return spark.read.parquet(out_path)
 
 
-def _featurize(spark: SparkSession, vocab: DataFrame, stop_words=None):
+def _featurize(spark: SparkSession, vocab: DataFrame, stop_words=None, max_words: int = 2):
     rows = vocab.select("term", "term_index", "idf").collect()
-    stages = FE.feature_stages(rows, stop_words=stop_words)
+    stages = FE.feature_stages(rows, stop_words=stop_words, max_words=max_words)
     return PipelineModel(stages=stages), [r["term"] for r in sorted(rows, key=lambda r: r["term_index"])]
 
 
@@ -117,12 +134,14 @@ def train_model(
     max_iter: int | None = None,
     hidden: int = 64,
     vocabulary_path: str | None = None,
+    max_words: int = 2,
 ) -> FittedModel:
     """Fit on the train split only and save vectoriser and classifier as one model.
 
     The train split is validated first (columns, no nulls, all three levels).
     Logistic regression uses balanced class weights; the perceptron is seeded
-    and has ``hidden`` units.  ``vocabulary_path`` names a vocabulary fitted
+    and has ``hidden`` units.  Terms have up to ``max_words`` (1 or 2) words.
+    ``vocabulary_path`` names a vocabulary fitted
     before (see :func:`fit_vocabulary_table`); without it one is fitted here,
     within ``min_df``, ``max_df`` and ``max_features``.
     """
@@ -131,13 +150,15 @@ def train_model(
     C.require_valid(train, "train")
     if vocabulary_path is None:
         vocabulary_path = f"{out_dir}/vocabulary"
-        fit_vocabulary_table(spark, train, vocabulary_path, stop_words, min_df, max_df, max_features)
-    features, terms = _featurize(spark, spark.read.parquet(vocabulary_path), stop_words)
+        fit_vocabulary_table(spark, train, vocabulary_path, stop_words, min_df, max_df, max_features, max_words)
+    features, terms = _featurize(spark, spark.read.parquet(vocabulary_path), stop_words, max_words)
     iterations = {} if max_iter is None else {"max_iter": max_iter}
     weights = FE.class_weights(train)
     prepared = M.with_label_index(features.transform(train).join(F.broadcast(weights.select("triage_level", "weight")), "triage_level"))
     prepared = prepared.select("features", "label", "weight").cache()
     n_train = prepared.count()
+    # Every optimiser step is a job over these rows, so small data is kept in few tasks.
+    fitting = prepared.coalesce(1 + n_train // ROWS_A_TASK)
     if kind == "logreg":
         estimator = M.logistic_regression(float(n_train), c, **iterations)
         version = model_version or DEFAULT_VERSION
@@ -146,7 +167,7 @@ def train_model(
         version = model_version or MLP_VERSION
     else:
         raise ValueError(f"unknown model kind {kind!r}")
-    classifier, seconds = M.timed_fit(estimator, prepared)
+    classifier, seconds = M.timed_fit(estimator, fitting)
     prepared.unpersist()
     model = M.assemble(features.stages, classifier, version)
     model_path = f"{out_dir}/model"
@@ -213,21 +234,27 @@ def evaluate_saved(
     )
 
 
-def gate_saved_report(spark: SparkSession, report_path: str, verdict_path: str, strict: bool = False, **gate) -> DataFrame:
-    """Gate the models of a saved metrics report; the verdict is written (to a new path) before anything fails.
+def write_verdict(verdict: DataFrame, path: str) -> DataFrame:
+    """Write a gate's verdict as UTF-8 JSON and return it read back."""
+    E.write_report_json(verdict, path)
+    return verdict.sparkSession.read.schema(verdict.schema).option("encoding", "UTF-8").json(path)
+
+
+def run_report_gate(spark: SparkSession, report_path: str, gate_path: str, strict: bool = False, **gate) -> DataFrame:
+    """Gate saved metrics reports without their predictions; one row per report and check.
 
-    ``gate`` takes the minimums and switches of :func:`quality_gate`.  With
-    ``strict``, a rejected model raises :class:`GateRejected`.
+    Only the files at ``report_path`` are read.  The gate report (a line per
+    metrics report, with status and checks) is written to ``gate_path`` before
+    anything fails.  ``gate`` takes the minimums and the switch of
+    :func:`triagekit.operators.evaluation.gate_saved_metrics`; with ``strict``,
+    a rejected model then raises :class:`GateRejected`.
     """
-    saved = E.read_report_json(spark, report_path)
-    classes = saved.select("model_version", "backend", F.explode("per_class").alias("class_name", "scores"))
-    verdict = E.quality_gate(saved, classes.select("model_version", "backend", "class_name", "scores.support"), **gate)
-    verdict.write.json(verdict_path)
-    written = spark.read.schema(verdict.schema).json(verdict_path)
-    rejected = written.where(~F.col("passed")).first() if strict else None
+    written = write_verdict(E.gate_saved_metrics(E.read_report_json(spark, report_path), **gate), gate_path)
+    rejected = written.where("status = 'rejected'").first() if strict else None
     if rejected:
-        raise GateRejected(f"model {rejected['model_version']} rejected by the quality gate: {rejected['failures']}", rejected.asDict())
-    return written
+        failed = [check["check_name"] for check in rejected["checks"] if not check["passed"]]
+        raise GateRejected(f"model {rejected['model_version']} rejected by the quality gate: {failed}", rejected.asDict(recursive=True))
+    return written.select("model_version", "backend", F.inline("checks"), "status")
 
 
 def gate_report(spark: SparkSession, model_path: str, splits_path: str, out_dir: str,
@@ -266,7 +293,8 @@ def run_gated_retrain(
     """Clean, split, train, evaluate validation, gate; test and publish only if the gate lets it pass.
 
     A rejected model is neither tested nor published; the job raises
-    :class:`GateRejected` after its reports are written.  ``shares`` are those
+    :class:`GateRejected` after its reports and the outcome (the returned
+    values, as one row in ``outcome``) are written.  ``shares`` are those
     of train, validation and test; ``training`` takes further settings of
     :func:`train_model`.
     """
@@ -281,14 +309,131 @@ def run_gated_retrain(
         "published": False,
     }
     if not verdict["passed"]:
+        write_outcome(spark, result, f"{out_dir}/outcome")
         raise GateRejected(f"model rejected by the quality gate: {verdict['failures']}", result)
     test = evaluate_saved(spark, fitted.model_path, splits_path, "test", report_path=f"{out_dir}/test_metrics")
     result["test_macro_f1"] = test.first()["macro_f1"]
     load_model(fitted.model_path).write().overwrite().save(publish_dir)
     result["published"] = True
+    write_outcome(spark, result, f"{out_dir}/outcome")
     return result
 
 
+OUTCOME = "status string, validation_macro_f1 double, validation_urgent_recall double, test_macro_f1 double, published boolean"
+
+
+def write_outcome(spark: SparkSession, result: dict, path: str) -> None:
+    """Write the outcome of a retraining run as one row."""
+    spark.createDataFrame([tuple(result.values())], OUTCOME).write.mode("overwrite").json(path)
+
+
+@dataclass(frozen=True)
+class TrainingSettings:
+    """One candidate of a settings search; the defaults are those of :func:`train_model`."""
+
+    name: str
+    kind: str = "logreg"
+    max_words: int = 2
+    min_df: int = FE.DEFAULT_MIN_DF
+    max_df: float = FE.DEFAULT_MAX_DF
+    max_features: int = FE.DEFAULT_MAX_FEATURES
+    c: float = 1.0
+    hidden: int = 64
+    max_iter: int | None = None
+
+    def check(self) -> None:
+        """Raise unless every value can be trained with."""
+        wrong = {
+            "name": not re.fullmatch(r"[\w.-]+", self.name),
+            "kind": self.kind not in ("logreg", "mlp"),
+            "max_words": self.max_words not in (1, 2),
+            "min_df": self.min_df < 1,
+            "max_df": not 0 < self.max_df <= 1,
+            "max_features": self.max_features < 1,
+            "c": not 0 < self.c < float("inf"),
+            "hidden": self.hidden < 1,
+            "max_iter": self.max_iter is not None and self.max_iter < 1,
+        }
+        for name in (name for name, is_wrong in wrong.items() if is_wrong):
+            raise ValueError(f"setting {self.name!r}: {name} can't be {getattr(self, name)!r}")
+
+
+def run_settings_search(
+    spark: SparkSession,
+    splits_path: str,
+    out_dir: str,
+    settings: list[TrainingSettings],
+    seed: int = 42,
+    min_macro_f1: float = 0.70,
+    min_urgent_recall: float = 0.70,
+    gate_enabled: bool = True,
+) -> DataFrame:
+    """Train a model under each of the ``settings``, compare them on validation and name the best that passes the gate.
+
+    All settings are checked, and their vocabularies chosen, before the first
+    fit; the term counts behind the vocabularies are made once.  The test split
+    is never read.  Each model is saved below ``out_dir/<name>`` with its
+    settings and validation predictions, the comparison in ``out_dir/comparison``.
+
+    Returns setting, n_terms, accuracy, macro_f1, urgent_recall, gate_status and
+    ``best``: true for the passing setting with the highest macro F1, ties by
+    urgent recall, then by name.
+    """
+    for one in settings:
+        one.check()
+    if len({one.name for one in settings}) < len(settings) or not settings:
+        raise ValueError("settings need different names, and at least one is needed")
+    train = read_splits(spark, splits_path, ("train",))
+    C.require_valid(train, "train")
+    counts_path = f"{out_dir}/term_counts"
+    FE.analyze_terms(train, "row_no").write.mode("overwrite").parquet(counts_path)
+    counts, n_terms = spark.read.parquet(counts_path), {}
+    for one in settings:
+        vocabulary = fit_vocabulary_table(spark, train, f"{out_dir}/{one.name}/vocabulary", None, one.min_df, one.max_df, one.max_features, one.max_words, counts)
+        n_terms[one.name] = vocabulary.count()
+        if not n_terms[one.name]:
+            raise ValueError(f"setting {one.name!r}: no term is left within its limits")
+
+    for one in settings:
+        folder = f"{out_dir}/{one.name}"
+        fitted = train_model(
+            spark, splits_path, folder, one.kind, one.name, one.c, seed=seed, max_iter=one.max_iter, hidden=one.hidden,
+            vocabulary_path=f"{folder}/vocabulary", max_words=one.max_words)
+        spark.createDataFrame([json.dumps(asdict(one))], "string").write.mode("overwrite").text(f"{folder}/settings")
+        predictions_for(load_model(fitted.model_path), read_splits(spark, splits_path, ("validation",))).write.mode("overwrite").parquet(f"{folder}/predictions")
+
+    predictions = reduce(DataFrame.unionByName, (
+        spark.read.parquet(f"{out_dir}/{one.name}/predictions").select(
+            F.lit(one.name).alias("model_version"), F.lit("native").alias("backend"), F.lit("validation").alias("split"),
+            F.col("triage_level").alias("true_level"), "predicted_level") for one in settings))
+    summary = E.summary_metrics(predictions)
+    verdicts = E.quality_gate(summary, E.class_report(predictions), min_macro_f1, min_urgent_recall, gate_enabled)
+    rows = summary.select("model_version", "accuracy").join(verdicts, "model_version").collect()
+    passed = [r for r in rows if r["passed"]]
+    best = min(passed, key=lambda r: (-r["macro_f1"], -r["urgent_recall"], r["model_version"]), default=None)
+    comparison = spark.createDataFrame(
+        [(r["model_version"], n_terms[r["model_version"]], r["accuracy"], r["macro_f1"], r["urgent_recall"], r["status"], r == best) for r in rows],
+        "setting string, n_terms long, accuracy double, macro_f1 double, urgent_recall double, gate_status string, best boolean")
+    comparison.coalesce(1).write.mode("overwrite").json(f"{out_dir}/comparison")
+    return spark.read.schema(comparison.schema).json(f"{out_dir}/comparison")
+
+
+def run_release_replay(spark: SparkSession, log: DataFrame, model: PipelineModel, out_dir: str) -> DataFrame:
+    """Replay all logged predictions through ``model``: which served levels would change.
+
+    Requests with their texts, and the level the model gives each distinct text,
+    are written once; requests whose level changes go to ``review`` with both
+    levels.  Returns the report of :func:`triagekit.operators.live.replay`.
+    """
+    TR.served_predictions(log).write.mode("overwrite").parquet(f"{out_dir}/served")
+    served = spark.read.parquet(f"{out_dir}/served")
+    scored = M.score(model, LV.distinct_served_texts(served)).select("text_key", F.col("predicted_level").alias("candidate_level"))
+    scored.write.mode("overwrite").parquet(f"{out_dir}/levels")
+    report, changed = LV.replay(served, spark.read.parquet(f"{out_dir}/levels"))
+    changed.write.mode("overwrite").parquet(f"{out_dir}/review")
+    return report
+
+
 def model_bytes(spark: SparkSession, path: str) -> int:
     return path_size(spark, path)
 
