@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from triagekit.llm.memory import thrifty
 from triagekit.llm.wordbytes import chunks, fold
 from triagekit.session import ship_package
 
@@ -168,7 +169,7 @@ def search_column(holders, text: Column, before: Column) -> Column:
     @F.pandas_udf(RESULT)
     def search(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         index = WindowIndex(holders.value)
-        for texts, spans, items in batches:
+        for texts, spans, items in thrifty(batches):
             found = (x for part in chunks(texts) for x in index.search(part))
             rows = []
             for (n, ranges, ids), old, named in zip(found, spans, items):

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, MapType, StringType, StructType
 
+from triagekit.llm.memory import release_memory, thrifty
 from triagekit.llm.wordbytes import BREAK, SPACE, Words, chunks, fold
 from triagekit.session import ship_package
 
@@ -161,6 +162,8 @@ def fit_shard(rows: pd.DataFrame, languages: list[str]) -> pd.DataFrame:
             gradient[size:] = moves - known[label[order[:-1]]].T @ known[label[order[1:]]]
             steps += gradient**2
             weights -= RATE * gradient / np.sqrt(steps)
+    del parts
+    release_memory()
     kept, lang = np.nonzero(np.abs(weights) > 1e-3)
     return pd.DataFrame({"coordinate": kept * k + lang, "weight": weights[kept, lang]})
 
@@ -216,7 +219,7 @@ def language_column(spark, model: Model, text: Column) -> Column:
     @F.pandas_udf(FOUND)
     def found(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model = shared.value
-        for texts in batches:
+        for texts in thrifty(batches):
             rows = []
             for part in chunks(texts):
                 for share in text_shares(part, model).tolist():

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructType
 
+from triagekit.llm.memory import thrifty
 from triagekit.llm.tables import stored
 from triagekit.llm.wordbytes import chunks
 from triagekit.session import ship_package
@@ -177,7 +178,7 @@ def _digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         starts, digests, _, own = all_windows(texts)
         return as_lists(starts, ~own, pa.array(digests[~own, 1]))
 
-    for texts in batches:
+    for texts in thrifty(batches):
         yield in_parts(texts, lists)
 
 
@@ -192,7 +193,7 @@ def windows_column(text: Column, repeated) -> Column:
             columns = digests[keep, 0], digests[keep, 1], positions[keep].astype(np.int32), own[keep]
             return as_lists(starts, keep, pa.StructArray.from_arrays([pa.array(c) for c in columns], ["hi", "lo", "pos", "own"]))
 
-        for texts in batches:
+        for texts in thrifty(batches):
             yield in_parts(texts, lists)
 
     return compute(text)
@@ -256,7 +257,7 @@ def cut_windows(text: str | None, later: np.ndarray | None) -> tuple[str | None,
 
 @F.pandas_udf(CUT)
 def _cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-    for texts, later in batches:
+    for texts, later in thrifty(batches):
         yield pd.DataFrame([cut_windows(t, p) for t, p in zip(texts, later)], columns=CUT.names)
 
 

@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from triagekit.llm.memory import thrifty
 from triagekit.session import ship_package
 
 SPACE = "▁"
@@ -299,7 +300,7 @@ def encode_column(spark: SparkSession, vocabulary: Pieces, text: Column) -> Colu
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(shared.value)
         decoded = pa.array(shared.value.decoded, pa.binary())
-        for batch in batches:
+        for batch in thrifty(batches):
             part_of = np.cumsum(pc.binary_length(batch).fill_null(0).to_numpy(), dtype=np.int64) // BATCH_CHARS
             cuts = [0, *(np.flatnonzero(np.diff(part_of)) + 1).tolist(), len(batch)]
             made = [encode_part(encoder, decoded, batch.slice(a, b - a)) for a, b in zip(cuts, cuts[1:])]

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triagekit.llm.components import smallest_reachable
+from triagekit.llm.memory import thrifty
 from triagekit.llm.tables import stored
 from triagekit.session import ship_package
 
@@ -56,7 +57,7 @@ def fingerprint_column(text: Column, n: int = SHINGLE_WORDS) -> Column:
 
     @F.pandas_udf("long")
     def compute(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
+        for texts in thrifty(batches):
             yield pd.Series(np.array([fingerprint(t, n) for t in texts], dtype=np.uint64).astype(np.int64))
 
     return compute(text)
@@ -94,7 +95,7 @@ def anchors_column(prints: Column, max_bits: int) -> Column:
     @F.pandas_udf("array<long>")
     def compute(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         near = nearby_codewords(max_bits)
-        for values in batches:
+        for values in thrifty(batches):
             out = []
             for block in np.array_split(values.to_numpy(dtype=np.int64), len(values) // 1024 + 1):
                 a, b = block & PART_MASK, block >> PART_BITS & PART_MASK

@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from triagekit.llm.memory import release_memory, thrifty
 from triagekit.llm.wordbytes import chunks, distinct, fold
 from triagekit.session import ship_package
 
@@ -87,6 +88,8 @@ def fit_shard(rows: pd.DataFrame) -> pd.DataFrame:
     z[found] = w
     slope, shift = calibration(np.array([z[at].sum() for at in examples]), labels, costs**2)
     w = w * slope + np.where((found == 1 << BITS), shift, 0)
+    del examples, z, n
+    release_memory()
     return pd.DataFrame({"coordinate": np.where(found == 1 << BITS, -1, found)[w != 0], "weight": w[w != 0]})
 
 
@@ -124,7 +127,7 @@ def score_column(spark, model: pd.DataFrame, text: Column) -> Column:
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         weights = shared.value
-        for texts in batches:
+        for texts in thrifty(batches):
             totals = []
             for part in chunks(texts):
                 coordinates, owners = features(part)
