@@ -68,6 +68,22 @@ def test_long_passages_within_lines_are_removed(spark, rng):
     assert (got[texts[1]].n_lines, got[texts[1]].n_removed) == (3, 1)
 
 
+def test_halves_of_a_digest_are_independent():
+    a, b = (line_dedup._MIX[:, i].astype(object) for i in (0, 1))
+    for i in range(line_dedup.RUN_WORDS):
+        for j in range(i):
+            # Changes of words i and j that leave the first half as it is change the second, but for a few bits.
+            left = int(a[i] * b[j] - a[j] * b[i]) % (1 << 64)
+            assert left and left & -left <= 1 << 12
+
+
+def test_passages_of_rows_without_an_id(spark, sentence):
+    shared, own = "\n".join(sentence(8) for _ in range(4)), sentence(9)
+    texts = [(None, f"{shared}\n{own}"), (None, shared), (None, f"{own} x\n{shared}"), (None, own), (None, own)]
+    got = [r.text for r in line_dedup.remove_repeated_passages(documents(spark, texts)).collect()]
+    assert sum(shared in text for text in got) == 1 and got.count(own) >= 2
+
+
 def test_no_fifty_words_in_a_row_occur_twice(spark, rng, sentence):
     # Made-up passages of 50 words, put at random places of random texts.
     passages = [" ".join(rng.choice(["a", "bb", "Öl", f"w{i}", f"x{rng.random()}"]) for _ in range(50)) for i in range(8)]
@@ -108,6 +124,14 @@ def test_secrets_match_brute_force_and_ownership(spark):
     assert generic[7] == generic[8] == 0 and generic[9] == 1
 
 
+def test_one_credential_counts_once(spark):
+    # Made-up credentials: one that also looks like a generic token, and a generic token beside a known one.
+    inside, beside = f'password = "{"aB3" * 14}"', f"token=abcdefg {'xY7' * 14}"
+    docs = spark.createDataFrame([(1, inside), (2, beside)], "doc_id long, text string")
+    got = {r.id: r for r in secret_scan.find_secrets(docs).collect()}
+    assert [(got[i].n_assign, got[i].n_generic, got[i].n_live) for i in (1, 2)] == [(1, 0, 1), (1, 1, 2)]
+
+
 def test_secrets_of_an_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert secret_scan.find_secrets(docs).count() == 0

@@ -42,7 +42,8 @@ WINDOWS = "array<struct<hi: long, lo: long, pos: int, own: boolean>>"
 CUT = StructType().add("text", StringType()).add("n_lines", IntegerType()).add("n_removed", IntegerType())
 
 _FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], dtype=np.uint64)
-_MIX = np.cumprod(np.full(2 * RUN_WORDS, 0xD1342543DE82EF95, dtype=np.uint64)).reshape(RUN_WORDS, 2)
+# Powers of two factors that differ in their second bit, so that neither half of a digest tells the other.
+_MIX = np.cumprod(np.tile(np.array([0xD1342543DE82EF95, 0xC2B2AE3D27D4EB4F], dtype=np.uint64), (RUN_WORDS, 1)), axis=0)
 
 
 def line_offsets(text: str) -> list[int]:
@@ -266,8 +267,9 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     ``n_removed`` counts the lines that went or lost words.  Null and empty
     texts stay as they are.  Rows that share an id count as one document, so
-    they keep the same passages; rows without an id come after all others.  An
-    empty table gives an empty result.  Windows that surely occur once are left
+    they keep the same passages.  Rows without an id come after all others, in an
+    order given by a hash of their text, and equal texts among them count as one
+    document.  An empty table gives an empty result.  Windows that surely occur once are left
     out first; the others are grouped with partial sums and joined back by
     digest, so a passage in a third of all documents is spread over tasks by
     the skew-join splitting.
@@ -278,9 +280,11 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     known = spark.sparkContext.broadcast(repeated_bits(narrow))
     windows = stored(narrow.select("id", F.xxhash64("text").alias("same"), F.inline(windows_column(F.col("text"), known))), "repeated-windows")
     shared = windows.where("not own")
-    repeated = (shared.groupBy("hi", "lo").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n"))
+    repeated = (shared.groupBy("hi", "lo").agg(
+        F.min("id").alias("first"), F.min(F.when(F.col("id").isNull(), F.col("same"))).alias("first_same"), F.count(F.lit(1)).alias("n"))
                 .where("n > 1").drop("n"))
-    later = shared.join(repeated, ["hi", "lo"]).where("first is not null and (id is null or id > first)").select("id", "same", "pos")
+    later = shared.join(repeated, ["hi", "lo"]).where(
+        "case when first is null then same > first_same else id is null or id > first end").select("id", "same", "pos")
     later = (later.unionByName(windows.where("own").select("id", "same", "pos"))
              .groupBy(F.col("id").alias("later_id"), F.col("same").alias("later_same")).agg(F.collect_set("pos").alias("later")))
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))

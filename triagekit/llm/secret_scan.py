@@ -58,7 +58,7 @@ def find_secrets(
     ``end`` (characters, end exclusive), ``repos`` and ``owners`` (distinct
     holders of the value in the whole corpus) and ``live`` (held by
     ``max_live_owners`` owners at most).  Spans of the three known kinds always
-    stay; generic tokens stay only if live.  Null and empty texts have no
+    stay; generic tokens stay only if live and not part of one of those.  Null and empty texts have no
     spans.  Rows equal in id and text count once as holders.  A null
     repository or owner is one unknown holder.
     """
@@ -73,6 +73,10 @@ def find_secrets(
         F.count_distinct("repo").alias("repos"), F.count_distinct("owner").alias("owners"))
     judged = found.join(holders, "value").withColumn("live", F.col("owners") <= max_live_owners).where(
         (F.col("kind") < len(KINDS)) | F.col("live"))
+    # A generic token within a known credential is that credential.
+    before = Window.partitionBy("id", "same").orderBy("start", "kind").rowsBetween(Window.unboundedPreceding, 0)
+    known_end = F.max(F.when(F.col("kind") < len(KINDS), F.col("end"))).over(before)
+    judged = judged.withColumn("known_end", known_end).where((F.col("kind") < len(KINDS)) | F.col("known_end").isNull() | (F.col("known_end") < F.col("end")))
     names = F.array(*(F.lit(k[0]) for k in [*KINDS, GENERIC]))
     spans = F.array_sort(F.collect_list(F.struct("start", F.col("kind").alias("rank"), names[F.col("kind")].alias("kind"), "end", "repos", "owners", "live")))
     per_doc = judged.groupBy(F.col("id").alias("held_id"), F.col("same").alias("held_same")).agg(spans.alias("spans"))
