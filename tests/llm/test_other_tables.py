@@ -86,6 +86,13 @@ def test_archives_round_trip(spark):
         assert gzip.decompress(package.read(warc_zip.ARCHIVE)).startswith(b"WARC/1.1\r\n")
 
 
+def test_archives_keep_large_ids(spark):
+    top = (1 << 53) + 1
+    rows = [(top, "u", "same"), (top + 2, "u", "same"), (None, "u", "same"), ((1 << 62) + 1, "u", "other")]
+    got = warc_zip.read_packages(warc_zip.write_packages(spark.createDataFrame(rows, "page_id long, url string, html string"))).collect()
+    assert sorted(((r.page_id, r.refers_to) for r in got), key=repr) == sorted([(top, None), (top + 2, top), (None, top), ((1 << 62) + 1, None)], key=repr)
+
+
 def test_archives_of_an_empty_table(spark):
     packages = warc_zip.write_packages(spark.createDataFrame([], "page_id long, url string, html string"))
     assert warc_zip.read_packages(packages).count() == 0
@@ -192,6 +199,13 @@ def test_one_row_of_each_near_duplicate_group_stays(spark, rng):
 
     # Made-up texts: a row given twice, copies without any id, and a text of its own.
     a, b, c = (" ".join(f"w{rng.randrange(10 ** 6)}" for _ in range(40)) for _ in range(3))
-    docs = spark.createDataFrame([(1, a, "x"), (1, a, "x"), (2, a, "x"), (None, a, "x"), (None, b, "y"), (None, b, "x"), (None, b, "x"), (3, c, "x")], "doc_id long, text string, source string")
+    docs = spark.createDataFrame([(1, a, "x"), (1, a, "x"), (2, a, "x"), (None, a, "x"), (None, b, "y"), (None, b, "x"), (None, b, "x"), (3, c, "x")], "doc_id long, text string, kept string")
     got = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
     assert sorted(map(tuple, got), key=str) == sorted([(1, a, "x"), (None, b, "x"), (3, c, "x")], key=str)
+
+
+def test_encoding_keeps_columns_of_the_same_name(spark):
+    import corpus_pipeline
+
+    got = corpus_pipeline.encode(spark, spark.createDataFrame([("a text", "own")], "text string, Piece_ids string"), "").first()
+    assert got["Piece_ids"] == "own" and len(got["piece_ids_"]) > 0

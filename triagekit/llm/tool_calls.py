@@ -24,6 +24,12 @@ FORMATTED = StructType().add("problem", StringType()).add("messages", StringType
 
 _TYPES = {"string": str, "boolean": bool, "object": dict, "array": list, "null": type(None)}
 
+# What each known keyword of a schema may hold.
+_KEYWORDS = {
+    "type": (str, list), "enum": list, "minimum": (int, float), "maximum": (int, float), "minLength": int, "maxLength": int,
+    "required": list, "properties": dict, "additionalProperties": (bool, dict), "items": (bool, dict),
+}
+
 
 def has_type(value, name: str) -> bool:
     if name in ("integer", "number"):
@@ -31,12 +37,33 @@ def has_type(value, name: str) -> bool:
     return isinstance(value, _TYPES[name])
 
 
-def fault(value, schema: dict, at: str = "arguments") -> str | None:
-    """The first way in which ``value`` breaks a JSON schema, or null.
+def schema_fault(schema, at: str = "schema") -> str | None:
+    """The first place where a schema can't be followed, or null."""
+    if isinstance(schema, bool):
+        return None
+    if not isinstance(schema, dict):
+        return f"{at}: neither an object nor true or false"
+    for word in sorted(set(schema) & set(_KEYWORDS)):
+        if not isinstance(schema[word], _KEYWORDS[word]):
+            return f"{at}: {word} can't be {json.dumps(schema[word])}"
+    types = schema.get("type", [])
+    if unknown := [t for t in ([types] if isinstance(types, str) else types) if t not in [*_TYPES, "integer", "number"]]:
+        return f"{at}: unknown type {json.dumps(unknown[0])}"
+    if not all(isinstance(name, str) for name in schema.get("required", [])):
+        return f"{at}: required holds something other than names"
+    inner = {**schema.get("properties", {}), "items": schema.get("items", True), "additionalProperties": schema.get("additionalProperties", True)}
+    return next((f for name, x in inner.items() if (f := schema_fault(x, f"{at}.{name}"))), None)
+
+
+def fault(value, schema: dict | bool, at: str = "arguments") -> str | None:
+    """The first way in which ``value`` breaks a JSON schema without faults of its own, or null.
 
     Understands type, enum, minimum, maximum, minLength, maxLength, required,
-    properties, additionalProperties (true or false) and items.
+    properties, additionalProperties (true or false) and items.  The schema
+    ``true`` allows everything, ``false`` nothing.
     """
+    if isinstance(schema, bool):
+        return None if schema else f"{at}: not allowed"
     types = schema.get("type", [])
     if types and not any(has_type(value, t) for t in ([types] if isinstance(types, str) else types)):
         return f"{at}: not of type {types}"
@@ -64,17 +91,51 @@ def canonical(value) -> str:
     return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
 
 
-_parsed = lru_cache(maxsize=1024)(json.loads)
+@lru_cache(maxsize=1024)
+def parsed_schema(schema: str):
+    """A schema, and what is wrong with it if anything."""
+    try:
+        value = json.loads(schema)
+        return value, schema_fault(value)
+    except (ValueError, RecursionError):
+        return None, "schema: not JSON"
 
 
-def format_call(call_id, name, arguments, schema, content) -> tuple[str | None, str]:
-    """What is wrong with a call, if anything, and its messages as canonical JSON; arguments that don't parse stay a string."""
-    problem = None
+def finite(number: str) -> float:
+    value = float(number)
+    if value in (float("inf"), float("-inf")):
+        raise OverflowError(number)
+    return value
+
+
+def no_constant(name: str) -> None:
+    raise ValueError(name)
+
+
+def parsed_arguments(arguments: str | None) -> tuple[object, str | None]:
+    """The value of JSON arguments; or the arguments as they are, and why they have none."""
     try:
-        value = json.loads(arguments or "", parse_constant=lambda x: 1 / 0)
-        problem = "unknown tool" if schema is None else fault(value, _parsed(schema))
-    except (ValueError, ZeroDivisionError, RecursionError):
-        value, problem = arguments, "arguments aren't JSON"
+        value = json.loads(arguments or "", parse_constant=no_constant, parse_float=finite)
+        canonical(value).encode()
+        return value, None
+    except UnicodeEncodeError:
+        return arguments, "arguments hold half a character"
+    except OverflowError:
+        return arguments, "arguments hold a number that is too large"
+    except RecursionError:
+        return arguments, "arguments are nested too deeply"
+    except ValueError:
+        return arguments, "arguments aren't JSON"
+
+
+def format_call(call_id, name, arguments, schema, content) -> tuple[str | None, str]:
+    """What is wrong with a call, if anything, and its messages as canonical JSON; arguments without a value stay a string."""
+    value, problem = parsed_arguments(arguments)
+    if schema is None:
+        problem = "unknown tool"
+    elif problem is None:
+        known, broken = parsed_schema(schema)
+        problem = f"broken {broken}" if broken else fault(value, known)
     messages = [{"role": "assistant", "tool_calls": [{"id": call_id, "type": "function", "function": {"name": name, "arguments": value}}]}]
     if content is not None:
         messages.append({"role": "tool", "tool_call_id": call_id, "content": content})
@@ -134,7 +195,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
     ``n_results`` of the identifier, ``problem`` and ``messages``.
 
     Problems, the first that holds: no identifier, no call, cycle, unknown
-    tool, arguments that aren't JSON or break the schema, no result.  Calls
+    tool, arguments without a value (not JSON, half a character, a number too
+    large, nested too deeply), a broken schema, arguments that break it, no result.  Calls
     that share an identifier are numbered from 0 by turn and text, so are
     results, and those with equal numbers belong together.  Rows without
     conversation or identifier can't be linked; each is returned by itself.  A

@@ -17,7 +17,7 @@ import zlib
 from collections.abc import Iterator
 from hashlib import sha1
 
-import pandas as pd
+import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -87,25 +87,24 @@ def write_packages(pages: DataFrame, id_col: str = "page_id", url_col: str = "ur
     marked = rows.join(copied, "digest", "left").withColumn("refers_to", refers_to).select(
         "id", "url", F.when(F.col("refers_to").isNull(), F.col("payload")).alias("payload"), "digest", F.length("payload").cast("long").alias("size"), "refers_to")
 
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs, base = pyarrow.fs.FileSystem.from_uri(folder)
 
         def records():
             for batch in batches:
-                for page_id, url, held, digest, size, first in zip(*(batch[c].astype(object).where(batch[c].notna(), None) for c in batch)):
-                    name = base64.b32encode(bytes.fromhex(digest)).decode()
-                    yield None if page_id is None else int(page_id), url, held or b"", name, size, None if first is None else int(first)
+                for page_id, url, held, digest, size, first in zip(*(column.to_pylist() for column in batch.columns)):
+                    yield page_id, url, held or b"", base64.b32encode(bytes.fromhex(digest)).decode(), size, first
 
         rows = records()
         while True:
             path = f"{base}/{uuid.uuid4().hex}.zip"
             n, size = write_package(fs, path, rows)
             if n:
-                yield pd.DataFrame({"path": [f"{folder}/{path.rsplit('/', 1)[1]}"], "records": [n], "bytes": [size]})
+                yield pa.RecordBatch.from_pydict({"path": [f"{folder}/{path.rsplit('/', 1)[1]}"], "records": [n], "bytes": [size]})
             if size < PACKAGE_BYTES:
                 return
 
-    return stored(marked.mapInPandas(write, "path string, records long, bytes long"), "packages")
+    return stored(marked.mapInArrow(write, "path string, records long, bytes long"), "packages")
 
 
 def extra_field(extra: bytes, wanted: int) -> bytes:
@@ -181,7 +180,9 @@ def parse_record(raw: bytes) -> tuple:
     return page_id, fields.get("WARC-Target-URI"), kind, payload, digest, len(payload), None
 
 
-RECORD = ["page_id", "url", "record_type", "payload", "payload_digest", "payload_bytes", "refers_to"]
+RECORD = pa.schema({
+    "page_id": pa.int64(), "url": pa.string(), "record_type": pa.string(), "payload": pa.binary(), "payload_digest": pa.string(),
+    "payload_bytes": pa.int64(), "refers_to": pa.int64()})
 
 
 def read_package(file) -> Iterator[list[tuple]]:
@@ -206,12 +207,12 @@ def read_packages(packages: DataFrame) -> DataFrame:
     """All records of the packages at ``path``: id, url, type, payload (null for revisits), digest, full length, refers_to."""
     ship_package(packages.sparkSession)
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for path in (path for batch in batches for path in batch["path"]):
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
             fs, name = pyarrow.fs.FileSystem.from_uri(path)
             with fs.open_input_file(name) as file:
                 for records in read_package(file):
-                    yield pd.DataFrame(records, columns=RECORD).astype({"page_id": "Int64", "refers_to": "Int64"})
+                    yield pa.RecordBatch.from_arrays([pa.array(column, field.type) for column, field in zip(zip(*records), RECORD)], schema=RECORD)
 
     paths = packages.select("path").repartition(max(1, packages.count()))
-    return paths.mapInPandas(read, "page_id long, url string, record_type string, payload binary, payload_digest string, payload_bytes long, refers_to long")
+    return paths.mapInArrow(read, "page_id long, url string, record_type string, payload binary, payload_digest string, payload_bytes long, refers_to long")
