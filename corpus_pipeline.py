@@ -15,8 +15,10 @@ from triagekit.llm.tables import read_corpus_table, stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents with a toxicity score under 0.5, by a model learnt from all labels."""
+    """Documents with a toxicity score under 0.5, by a model learnt from all labels; all of them if there are no labels."""
     model = toxicity.fit_toxicity(docs, read_corpus_table(spark, tables_dir, "labels"))
+    if not len(model):
+        return docs
     return docs.where(toxicity.score_column(spark, model, F.col("text")) < 0.5)
 
 
@@ -30,17 +32,26 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str
     return cleaned.select(*(changed.get(c, F.col(f"row.`{c}`")).cast(kind).alias(c) for c, kind in docs.dtypes))
 
 
+def unused(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``docs`` is called so."""
+    taken = {column.lower() for column in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One row of every near-duplicate group: the smallest id, and a row without an id only if none has one.
 
     Of rows that share the chosen id and text, the smallest by all columns stays.
     """
+    one = unused(docs, "kept")
     found = simhash.near_duplicates(docs).groupBy("root", "id", "same").agg(F.count(F.lit(1)).alias("n"))
-    kept = stored(found.groupBy("root").agg(F.min(F.struct(F.col("id").isNull().alias("last"), "id", "same", "n")).alias("kept")), "kept-documents")
-    same = F.col("doc_id").eqNullSafe(F.col("kept.id")) & (F.xxhash64("text") == F.col("kept.same"))
-    single = docs.join(kept.where("kept.n = 1").select("kept"), same, "left_semi")
+    kept = stored(found.groupBy("root").agg(F.min(F.struct(F.col("id").isNull().alias("last"), "id", "same", "n")).alias(one)), "kept-documents")
+    same = F.col("doc_id").eqNullSafe(F.col(f"{one}.id")) & (F.xxhash64("text") == F.col(f"{one}.same"))
+    single = docs.join(kept.where(f"{one}.n = 1").select(one), same, "left_semi")
     # Written first, so that the few repeated ones are known to be few and joined without moving all texts again.
-    repeated = docs.join(stored(kept.where("kept.n > 1").select("kept"), "repeated-documents"), same, "left_semi")
+    repeated = docs.join(stored(kept.where(f"{one}.n > 1").select(one), "repeated-documents"), same, "left_semi")
     chosen = repeated.groupBy("doc_id", F.xxhash64("text")).agg(F.min(F.struct("*")).alias("row"))
     return single.unionByName(chosen.select("row.*"))
 
@@ -52,8 +63,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Piece ids of every document, next to its own columns."""
-    return docs.withColumn("piece_ids", pieces.encode_column(spark, vocabulary(), F.col("text"))["ids"])
+    """Piece ids of every document, next to its own columns; in ``piece_ids_`` if it has ``piece_ids`` already."""
+    return docs.withColumn(unused(docs, "piece_ids"), pieces.encode_column(spark, vocabulary(), F.col("text"))["ids"])
 
 
 STAGES = [
