@@ -47,15 +47,17 @@ SUMMARY = "model_version string, backend string, split string, macro_f1 double,
 REPORT = "model_version string, backend string, class_name string, support long"
 
 
-def test_metrics_of_a_lopsided_model(spark):
-    """Six rows worked out by hand: urgent cases are only ever called normal, attention is always found."""
-    preds = expand(spark, "validation", [[2, 0, 0], [0, 1, 0], [3, 0, 0]])
-    summary = E.summary_metrics(preds).first()
-    assert summary["accuracy"] == 0.5 and summary["urgent_recall"] == 0.0
-    assert summary["macro_f1"] == pytest.approx((2 * 0.4 / 1.4 + 1 + 0) / 3, abs=1.01e-4)
+def test_metrics_with_errors_in_every_class(spark):
+    """Eight rows of each level; the expected values are fractions of the rows and columns."""
+    preds = expand(spark, "test", [[5, 2, 1], [1, 4, 3], [2, 0, 6]])
+    want = {"normal": (5 / 8, 5 / 8), "atenção": (4 / 6, 4 / 8), "urgente": (6 / 10, 6 / 8)}
     report = {r["class_name"]: r for r in E.class_report(preds).collect()}
-    assert (report["urgente"]["precision"], report["urgente"]["support"]) == (0.0, 3)
-    assert report["normal"]["precision"] == pytest.approx(0.4, abs=1e-4)
+    for level, (precision, recall) in want.items():
+        f1 = 2 / (1 / precision + 1 / recall)
+        assert [report[level][c] for c in ("precision", "recall", "f1", "support")] == pytest.approx([precision, recall, f1, 8])
+    summary = E.summary_metrics(preds).first()
+    assert (summary["n"], summary["accuracy"], summary["balanced_accuracy"], summary["urgent_recall"]) == (24, 0.625, 0.625, 0.75)
+    assert summary["macro_f1"] == pytest.approx(sum(2 / (1 / p + 1 / r) for p, r in want.values()) / 3, abs=1.01e-4)
 
 
 def test_gate_verdicts_on_both_sides_of_each_minimum(spark):

@@ -11,7 +11,7 @@ from datadirs import data_dir
 from triagekit.operators import evaluation as E
 from triagekit.operators import labeling as L
 from triagekit.plans import corpus_reports, evaluation_reports
-from triagekit.plans.labeling_jobs import CorpusPaths, run_pseudolabel
+from triagekit.plans.labeling_jobs import CorpusPaths, run_pseudolabel, run_resume
 from triagekit.session import path_exists
 from triagekit.sources.corpus import read_corpus_file, write_corpus_csv
 from triagekit.sources.labeled import read_labeled
@@ -171,3 +171,13 @@ def test_labeled_csv_round_trip(spark, scratch, sf001):
     write_labeled(labeled, path, fmt="csv")
     back = spark.read.schema(LABELED).options(**CSV_READ_OPTIONS).csv(path)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, labeled.collect()), key=str)
+
+
+def test_a_resumed_checkpoint_keeps_its_order(spark, sf001, tmp_path):
+    old = corpus_reports.checkpoint(spark, sf001).where("pseudolabel_model = 'triage-teacher-v2' and pseudolabel_threshold = 0.7 and max_length = 512")
+    run_resume(spark, corpus_reports.corpus_paths(sf001), f"{sf001}/pseudolabel_checkpoint.parquet", str(tmp_path), model_name="triage-teacher-v2")
+    new = spark.read.parquet(f"{tmp_path}/checkpoint")
+    assert new.select("row_no").distinct().count() == new.count() > old.count()
+    kept = new.join(old.select("row_no", "medical_abstract"), ["row_no", "medical_abstract"])
+    assert kept.count() == old.count() and new.agg({"row_no": "min"}).first()[0] == old.agg({"row_no": "min"}).first()[0]
+    assert new.join(old, "medical_abstract", "left_anti").join(spark.read.parquet(f"{tmp_path}/scores"), "medical_abstract", "left_anti").count() == 0

@@ -295,6 +295,20 @@ def first_texts(texts: DataFrame, limit: int, seed: int = 42) -> DataFrame:
     return texts.withColumn("_key", seeded_key(TEXT, seed)).orderBy("_key", TEXT).limit(int(limit)).drop("_key")
 
 
+def pending_texts(named_corpus: DataFrame, reused: DataFrame, teacher, limit: int | None = None, seed: int = 42) -> DataFrame:
+    """Consolidated corpus texts that no ``reused`` row carries, with the teacher's inputs.
+
+    Texts are compared before their words are counted, so a resumed run does no
+    work on texts it has labelled already.  With a ``limit``, only the first in
+    seeded-shuffle order are returned.
+    """
+    consolidated, _ = consolidate_texts(named_corpus)
+    pending = consolidated.join(reused.select(TEXT).distinct(), TEXT, "left_anti")
+    if limit is not None:
+        pending = first_texts(pending, limit, seed)
+    return pending.select("*", *[expr.alias(name) for name, expr in per_text_inputs(teacher).items()])
+
+
 def resume_labeling(
     named_corpus: DataFrame,
     checkpoint: DataFrame,
@@ -308,19 +322,13 @@ def resume_labeling(
     """Reuse checkpoint rows with the same settings; label only the rest.
 
     Reused rows stay as they are (repeats included), even when their text
-    has left the corpus.  Pending texts are the consolidated corpus texts no
-    reused row carries (an anti-join, placed before the teacher).  With a
-    limit, only the first ``limit`` pending texts in seeded-shuffle order are
-    labelled.  Returns ``(done_plus_new, pending_labeled)``.
+    has left the corpus.  The others are labelled, see :func:`pending_texts`.
+    Returns ``(done_plus_new, pending_labeled)``.
     """
     t = check_threshold(threshold)
     teacher = teacher or StandInTeacher()
     reused = matching_settings(checkpoint, model_name, t, max_length).select(*LABELED_COLUMNS)
-    consolidated, _ = consolidate_texts(named_corpus, per_text_inputs(teacher))
-    pending = consolidated.join(reused.select(TEXT).distinct(), TEXT, "left_anti")
-    if limit is not None:
-        pending = first_texts(pending, limit, seed)
-    new_rows, _ = label_texts(pending, teacher, t, max_length, model_name)
+    new_rows, _ = label_texts(pending_texts(named_corpus, reused, teacher, limit, seed), teacher, t, max_length, model_name)
     return reused.unionByName(new_rows), new_rows
 
 

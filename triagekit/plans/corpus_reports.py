@@ -237,7 +237,7 @@ def read_labeled_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The labelled table resolved as given, final, or checkpoint."""
     return read_labeled(
         spark, None,
-        final=table_path(tables_dir, "medical_abstracts_triage_pseudolabeled"),
+        final=table_path(tables_dir, "labeled"),
         checkpoint=table_path(tables_dir, "pseudolabel_checkpoint"),
     )
 

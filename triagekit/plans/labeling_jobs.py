@@ -18,7 +18,9 @@ from triagekit.operators.labeling import (
     label_texts,
     labeled_columns,
     latest_scores,
+    matching_settings,
     parse_scores,
+    pending_texts,
     per_text_inputs,
     resume_labeling,
     token_count,
@@ -140,20 +142,23 @@ def run_resume(
 
     Without a limit the full result replaces the final table and the
     checkpoint (written to new locations under ``out_dir``, so the input
-    checkpoint is never overwritten while it is read).  With a limit nothing
-    is written and the result is returned as a lazy plan over the inputs.
+    checkpoint is never overwritten while it is read).  In the new checkpoint
+    reused rows keep their ``row_no`` and new rows follow, so the first row of a
+    text stays the first.  With a limit nothing is written and the result is
+    returned as a lazy plan over the inputs.
     """
+    teacher = teacher or StandInTeacher()
     checkpoint = spark.read.schema(CHECKPOINT).parquet(checkpoint_path)
-    result, _ = resume_labeling(
-        corpus.read(spark), checkpoint, teacher, model_name, threshold, max_length, limit, seed
-    )
     if limit is not None:
-        return result
-    final_path = f"{out_dir}/labeled"
-    write_labeled(result, final_path)
-    written = spark.read.schema(LABELED).parquet(final_path)
-    _write_checkpoint(written, f"{out_dir}/checkpoint")
-    return written
+        return resume_labeling(corpus.read(spark), checkpoint, teacher, model_name, threshold, max_length, limit, seed)[0]
+    reused = matching_settings(checkpoint, model_name, threshold, max_length)
+    teacher.score(pending_texts(corpus.read(spark), reused, teacher)).write.mode("overwrite").parquet(f"{out_dir}/scores")
+    new_rows, _ = label_texts(spark.read.parquet(f"{out_dir}/scores"), teacher, threshold, max_length, model_name)
+    last = reused.agg(F.max("row_no")).first()[0]
+    reused.select("row_no", *LABELED_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/checkpoint")
+    _write_checkpoint(new_rows, f"{out_dir}/checkpoint", start=0 if last is None else last + 1, mode="append")
+    write_labeled(spark.read.schema(CHECKPOINT).parquet(f"{out_dir}/checkpoint").drop("row_no"), f"{out_dir}/labeled")
+    return spark.read.schema(LABELED).parquet(f"{out_dir}/labeled")
 
 
 def run_teacher_scores(spark: SparkSession, corpus: CorpusPaths, out_path: str, teacher) -> DataFrame:
