@@ -110,17 +110,21 @@ def summary_metrics(preds: DataFrame, groups=GROUPS) -> DataFrame:
     return level_stats(preds, groups).select(*groups, "n", *_summary_columns())
 
 
-def _summary_exprs() -> dict[str, Column]:
-    """Headline metrics of a ``level_stats`` row, by name."""
+def _summary_exprs(places: int | None = 4) -> dict[str, Column]:
+    """Headline metrics of a ``level_stats`` row, by name; all but urgent recall rounded to ``places``."""
+
+    def rounded(value: Column) -> Column:
+        return value if places is None else F.round(value, places)
+
     per = [_per_level(i) for i in range(len(LEVELS))]
     in_truth = [F.col(f"_true{i}") > 0 for i in range(len(LEVELS))]
     seen = [(F.col(f"_true{i}") > 0) | (F.col(f"_pred{i}") > 0) for i in range(len(LEVELS))]
     return {
-        "accuracy": F.round(_safe_div(F.col("_correct"), F.col("n")), 4),
-        "balanced_accuracy": F.round(_mean_where([m["recall"] for m in per], in_truth), 4),
-        "macro_precision": F.round(_mean_where([m["precision"] for m in per], seen), 4),
-        "macro_recall": F.round(_mean_where([m["recall"] for m in per], seen), 4),
-        "macro_f1": F.round(_mean_where([m["f1"] for m in per], seen), 4),
+        "accuracy": rounded(_safe_div(F.col("_correct"), F.col("n"))),
+        "balanced_accuracy": rounded(_mean_where([m["recall"] for m in per], in_truth)),
+        "macro_precision": rounded(_mean_where([m["precision"] for m in per], seen)),
+        "macro_recall": rounded(_mean_where([m["recall"] for m in per], seen)),
+        "macro_f1": rounded(_mean_where([m["f1"] for m in per], seen)),
         "urgent_recall": per[LEVELS.index(URGENT_LEVEL)]["recall"],
     }
 
@@ -129,6 +133,14 @@ def _summary_columns() -> list[Column]:
     return [expr.alias(name) for name, expr in _summary_exprs().items()]
 
 
+def case_quality(cases: DataFrame, groups: list[str]) -> DataFrame:
+    """Unrounded accuracy, macro F1 and urgent recall per group, with its cases and the urgent ones predicted as normal."""
+    metrics = _summary_exprs(places=None)
+    missed = F.col(f"_c{LEVELS.index(URGENT_LEVEL)}{LEVELS.index(NORMAL_LEVEL)}")
+    return level_stats(cases, groups).select(
+        *groups, F.col("n").alias("n_cases"), *(metrics[m].alias(m) for m in ("accuracy", "macro_f1", "urgent_recall")), missed.alias("missed_urgent"))
+
+
 def slices_of(names: Column) -> Column:
     """The distinct non-empty names in a string that joins them with '|'; none for a null."""
     return F.array_distinct(F.filter(F.split(F.coalesce(names, F.lit("")), r"\|"), lambda x: x != ""))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from triagekit.functions.levels import LEVELS
 from triagekit.functions.text import TERM_PATTERN, text_key
+from triagekit.operators.evaluation import case_quality
 from triagekit.operators.features import explode_terms
 from triagekit.session import run_dir
 
@@ -82,3 +83,25 @@ def replay(served: DataFrame, levels: DataFrame) -> tuple[DataFrame, DataFrame]:
 def distinct_served_texts(served: DataFrame) -> DataFrame:
     """Each served text once, as ``text_key`` and medical_abstract, for a model to score."""
     return served.groupBy(text_key("text").alias("text_key")).agg(F.first("text").alias(TEXT))
+
+
+def served_cases(served: DataFrame) -> DataFrame:
+    """Each combination of model_version, text (as ``text_key``) and served_level once, with its requests counted."""
+    return served.groupBy("model_version", text_key("text").alias("text_key"), "served_level").agg(F.count(F.lit(1)).alias("n_requests"))
+
+
+def live_quality(cases: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per served model_version (null is one of its own): requests, cases, and quality over the cases.
+
+    ``cases`` come from :func:`served_cases`; ``labels`` holds the ``true_level``
+    of each ``text_key``.  Cases without one count as requests only.  Repeating a
+    request never changes the quality, as a case counts once.
+    """
+    requests = cases.groupBy("model_version").agg(F.sum("n_requests").alias("n_requests"))
+    judged = cases.join(labels.select("text_key", "true_level"), "text_key").select(
+        F.col("model_version").alias("_version"), "true_level", F.col("served_level").alias("predicted_level"))
+    quality = case_quality(judged, ["_version"])
+    # One row per model version.
+    return requests.join(F.broadcast(quality), F.col("model_version").eqNullSafe(F.col("_version")), "left").select(
+        "model_version", "n_requests", F.coalesce("n_cases", F.lit(0)).alias("n_cases"), "accuracy", "macro_f1", "urgent_recall",
+        F.coalesce("missed_urgent", F.lit(0)).alias("missed_urgent"))

@@ -63,9 +63,13 @@ class LevelOutputs(Transformer, DefaultParamsReadable, DefaultParamsWritable):
 
 
 def with_label_index(df: DataFrame, label_col: str = "triage_level") -> DataFrame:
-    """Add ``label``: the level's index in :data:`CLASS_ORDER`."""
+    """Add ``label``: the level's index in :data:`CLASS_ORDER`.
+
+    The column names all levels, so a model knows of those that no row has.
+    """
     names = F.array(*[F.lit(x) for x in CLASS_ORDER])
-    return df.withColumn("label", (F.array_position(names, F.col(label_col)) - 1).cast("double"))
+    index = (F.array_position(names, F.col(label_col)) - 1).cast("double")
+    return df.withColumn("label", index.alias("label", metadata={"ml_attr": {"type": "nominal", "vals": list(CLASS_ORDER)}}))
 
 
 def logistic_regression(n_weight_total: float, c: float = 1.0, max_iter: int = 2000, tol: float = 1e-12) -> LogisticRegression:

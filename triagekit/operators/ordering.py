@@ -92,6 +92,28 @@ def rows_at(df: DataFrame, group: str, key: str, tie: str, wanted: dict[object,
     return {(r["_name"], r["_position"]): (r["_k"], r["_t"]) for r in found.collect()}
 
 
+def running_sums(df: DataFrame, groups: list[str], order: Column, values: list[str]) -> DataFrame:
+    """Add ``<value>_upto``: the sum of each of ``values`` over the rows of its group up to this one.
+
+    Rows are sorted across tasks and summed within each; what earlier tasks hold
+    of a group (a row per task and group) is added, so no group has to fit in one
+    task.  ``order`` must tell the rows of a group apart.
+    """
+    spark = df.sparkSession
+    path = f"{run_dir(spark, 'running-sums')}/sorted"
+    df.orderBy(*groups, order).withColumn("_pid", F.spark_partition_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    earlier = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = rows.groupBy(*groups, "_pid").agg(*[F.sum(v).alias(v) for v in values]).select(
+        *[F.col(g).alias(f"_g{i}") for i, g in enumerate(groups)], F.col("_pid").alias("_task"),
+        *[F.coalesce(F.sum(v).over(earlier), F.lit(0)).alias(f"_before_{v}") for v in values])
+    same = reduce(and_, (F.col(g).eqNullSafe(F.col(f"_g{i}")) for i, g in enumerate(groups)), F.col("_pid") == F.col("_task"))
+    within = Window.partitionBy(*groups, "_pid").orderBy(order)
+    summed = rows.select("*", *[F.sum(v).over(within).alias(f"_within_{v}") for v in values])
+    return summed.join(F.broadcast(offsets), same).select(
+        *df.columns, *[(F.col(f"_before_{v}") + F.col(f"_within_{v}")).alias(f"{v}_upto") for v in values])
+
+
 def comes_before(key: str, tie: str, row: tuple | None) -> Column:
     """Whether a row sorts before ``row`` by key and tie; every row does if there is none."""
     if row is None:

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from triagekit.operators import decisions as D
 from triagekit.operators import evaluation as E
 from triagekit.operators import traffic as TR
+from triagekit.plans.relabeling_jobs import run_live_quality
 from triagekit.plans.training_jobs import run_report_gate, write_verdict
 from triagekit.session import run_dir
 from triagekit.sources.tables import read_table
@@ -61,6 +63,16 @@ def slice_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.slice_report(predictions(spark, tables_dir), read_table(spark, tables_dir, "pseudolabel_checkpoint"))
 
 
+def urgent_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The probability from which each model should call a text urgent, chosen on validation and checked on test."""
+    return D.urgent_threshold(predictions(spark, tables_dir))
+
+
+def model_difference_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether two models differ by more than chance on the rows that both have predicted."""
+    return D.model_differences(predictions(spark, tables_dir))
+
+
 def prediction_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.prediction_agreement(predictions(spark, tables_dir))
 
@@ -86,6 +98,11 @@ def metrics_report_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- traffic
 
+def live_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of each served model version on live requests, with the teacher's levels as truth."""
+    return run_live_quality(spark, requests(spark, tables_dir), run_dir(spark, "live-quality"))
+
+
 def request_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TR.request_counts(requests(spark, tables_dir))
 

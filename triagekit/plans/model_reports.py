@@ -21,6 +21,7 @@ from triagekit.operators import models as M
 from triagekit.operators import review as R
 from triagekit.operators.portable import score_with_weights
 from triagekit.operators.traffic import served_predictions
+from triagekit.plans import relabeling_jobs as RJ
 from triagekit.plans import training_jobs as TJ
 from triagekit.session import path_version, run_dir
 from triagekit.sources.tables import read_table, table_path
@@ -210,6 +211,24 @@ def drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return LV.drift_report(served, split_rows(spark, tables_dir, ("train",)))
 
 
+def label_error_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every labelled text scored by a model that never saw it; likely labelling mistakes are ranked."""
+    return RJ.run_label_error_review(spark, checkpoint(spark, tables_dir), run_dir(spark, "label-review"))
+
+
+def learning_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validation metrics of models trained on growing shares of the training rows."""
+    return RJ.run_learning_curve(spark, splits_path(spark, tables_dir), run_dir(spark, "learning-curve"))
+
+
+def retrain_with_request_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Retrain with newly requested texts; the new model is published only if it beats the saved one."""
+    out = run_dir(spark, "retrain-with-requests")
+    return RJ.run_retrain_with_requests(
+        spark, read_table(spark, tables_dir, "api_requests"), checkpoint(spark, tables_dir), splits_path(spark, tables_dir),
+        fitted_model(spark, tables_dir).model_path, out, f"{out}/published")
+
+
 def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fitted versus reloaded model on every validation row."""
     fitted = fitted_model(spark, tables_dir)

@@ -135,6 +135,7 @@ def train_model(
     hidden: int = 64,
     vocabulary_path: str | None = None,
     max_words: int = 2,
+    train: DataFrame | None = None,
 ) -> FittedModel:
     """Fit on the train split only and save vectoriser and classifier as one model.
 
@@ -143,11 +144,13 @@ def train_model(
     and has ``hidden`` units.  Terms have up to ``max_words`` (1 or 2) words.
     ``vocabulary_path`` names a vocabulary fitted
     before (see :func:`fit_vocabulary_table`); without it one is fitted here,
-    within ``min_df``, ``max_df`` and ``max_features``.
+    within ``min_df``, ``max_df`` and ``max_features``.  ``train`` holds other
+    rows to fit on than the train split; they may lack a level.
     """
     ship_package(spark)
-    train = read_splits(spark, splits_path, ("train",))
-    C.require_valid(train, "train")
+    if train is None:
+        train = read_splits(spark, splits_path, ("train",))
+        C.require_valid(train, "train")
     if vocabulary_path is None:
         vocabulary_path = f"{out_dir}/vocabulary"
         fit_vocabulary_table(spark, train, vocabulary_path, stop_words, min_df, max_df, max_features, max_words)
