@@ -193,20 +193,37 @@ def plain_contamination(text, items):
     return len(doc), len(hit), sorted(found)
 
 
-@pytest.mark.parametrize("block_bytes", [1 << 20, 200])
-def test_contamination_matches_brute_force(spark, rng, sentence, block_bytes):
+@pytest.mark.parametrize("parts", [1, 9])
+def test_contamination_matches_brute_force(spark, rng, sentence, parts):
     items = [(i, sentence(rng.choice([1, 2, 5, 9, 10, 11, 25]))) for i in range(4, 30)]
     items = [x for x in items if len(x[1]) > 3] + [(1, None), (2, "..."), (3, "a-a"), (29, "Grüße, an ALLE; von uns"), (None, "only a passage without any name"), (10, "x1 x1 x1 x1")]
     texts = [sentence(rng.randint(1, 200)) for _ in range(60)] + [None, "", "!!", "a", "A A", "grüße an alle von uns", "z" * 5000, "Only a passage, without any name!"]
     texts += [f"{sentence(3)}, {i[1]}\x00 {sentence(4)}" for i in items if i[1]]
     rows = [*enumerate(texts), (0, texts[0])]
-    benchmark = spark.createDataFrame(items, "item_id long, text string")
-    found = decontaminate.contamination(documents(spark, rows), benchmark, block_bytes=block_bytes)
+    benchmark = spark.createDataFrame(items, "item_id long, text string").repartition(parts)
+    found = decontaminate.contamination(documents(spark, rows), benchmark)
     got = found.select("row.doc_id", "hits.n_words", decontaminate.hit_words(F.col("hits.spans")).alias("n"), "hits.items").collect()
     assert len(got) == len(rows)
     assert {r.doc_id: (r.n_words, r.n, r["items"]) for r in got} == {i: plain_contamination(t, items) for i, t in rows}
 
 
+def test_full_search_tables_find_the_same(spark, rng, monkeypatch):
+    """With tables far too small for the windows, more places are compared and the hits stay."""
+    words = [f"{rng.choice('abc') * rng.randint(1, 9)}{i}" for i in range(40)]
+    items = [" ".join(rng.choice(words) for _ in range(n)) for n in (3, 12, 30, 60)]
+    texts = [" ".join(rng.choice(words) for _ in range(50)) + " " + item + " é" for item in items]
+    found = []
+    for bits in (20, 4):
+        monkeypatch.setattr(decontaminate, "SLOT_BITS", bits)
+        monkeypatch.setattr(decontaminate, "PAIR_BITS", bits)
+        tables = decontaminate.SearchTables()
+        windows = set().union(*map(decontaminate.item_windows, items))
+        tables.add(sorted(windows))
+        places = [[*zip(*lists)] for lists in tables.search([t.encode() for t in texts])]
+        found.append([sorted(p for p in every if p[2] in windows) for every in places])
+    assert found[0] == found[1] and all(len(every) >= n for every, n in zip(found[0], (1, 3, 21, 51)))
+
+
 def test_contamination_without_benchmark(spark):
     found = decontaminate.contamination(documents(spark, [(1, "a b"), (2, None)]), spark.createDataFrame([], "item_id long, text string"))
     assert sorted((r.row.doc_id, r.hits.n_words, r.hits.spans) for r in found.collect()) == [(1, 2, []), (2, 0, [])]
