@@ -10,6 +10,7 @@ import os
 import zipfile
 
 import numpy as np
+import pandas as pd
 import pyarrow.fs
 import pytest
 from pyspark.sql import functions as F
@@ -63,6 +64,15 @@ def test_neighbours_match_brute_force(spark, monkeypatch):
     assert {tuple(r) for r in got} == want and len(got) == len(want)
 
 
+def test_a_tile_gives_the_same_in_strips(monkeypatch):
+    vectors = np.random.default_rng(4).normal(size=(150, 8))
+    rows = pd.DataFrame({"id": range(150), "vec": [*vectors]})
+    whole = neighbours.nearest_in_tile(rows[:70], rows, 5)
+    monkeypatch.setattr(neighbours, "STRIP", 16)
+    assert neighbours.nearest_in_tile(rows[:70], rows, 5).values.tolist() == whole.values.tolist()
+    assert len(whole) == 350
+
+
 def test_archives_round_trip(spark):
     htmls = ["<p>é</p>", "same", "same", None, "", "x" * 300_000, "same", "a\r\n\r\nb"]
     rows = [(i + 5, f"http://a/{i}\r\nX: y", h) for i, h in enumerate(htmls)] + [(None, None, "same"), (None, None, "alone"), (6, "http://again", "same")]

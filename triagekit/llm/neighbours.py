@@ -19,7 +19,11 @@ from pyspark.sql import functions as F
 from triagekit.llm.tables import stored
 from triagekit.session import ship_package
 
-QUERY_BLOCK, CANDIDATE_BLOCK = 1024, 4096
+#: Most rows of a tile's sides; large tiles copy each vector less often.
+QUERY_BLOCK, CANDIDATE_BLOCK = 8192, 32768
+#: Few vectors are dealt into smaller blocks than that, but for no more tiles than there are cores.
+SMALL_BLOCK = 4096
+#: Tiles are worked through in squares of so many rows, which bounds their memory.
 STRIP = 1024
 
 
@@ -35,6 +39,11 @@ def nearest_in_tile(queries: pd.DataFrame, candidates: pd.DataFrame, k: int) ->
     """The ``k`` nearest candidates of each query; both have ``id`` and ``vec``."""
     if not len(queries) or not len(candidates):
         return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+    return pd.concat([nearest_of_strip(queries.iloc[at:at + STRIP], candidates, k) for at in range(0, len(queries), STRIP)])
+
+
+def nearest_of_strip(queries: pd.DataFrame, candidates: pd.DataFrame, k: int) -> pd.DataFrame:
+    """:func:`nearest_in_tile` for some of a tile's queries."""
     x = np.stack(queries["vec"]).astype(np.float64)
     own = queries["id"].to_numpy()
     # Sums of 8-bit products stay exact in single precision up to this many dimensions.
@@ -78,7 +87,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, id_col
               .groupBy("id").agg(F.min("vec").alias("vec"), F.max("asks").alias("asks")))
     usable = stored(usable.withColumn("dim", F.size("vec")), "vectors")
     n, asking = usable.agg(F.count(F.lit(1)), F.count_if("asks")).first()
-    n_rows, n_columns = asking // QUERY_BLOCK + 1, n // CANDIDATE_BLOCK + 1
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    n_rows, n_columns = asking // QUERY_BLOCK + 1, max(n // CANDIDATE_BLOCK, min(n // SMALL_BLOCK, cores)) + 1
 
     def block(count: int) -> Column:
         return F.pmod(F.xxhash64("id"), F.lit(count)).cast("int")
