@@ -143,3 +143,18 @@ def test_word_and_char_counts(spark):
     got = [(r[0], r[1]) for r in df.select(word_count("t"), char_count("t")).collect()]
     assert got == [(4, 19), (0, 0), (0, 0)]
     assert not math.isnan(0.0)
+
+
+def test_checkpoint_settings_with_a_text_in_most_rows(spark):
+    from triagekit.operators.review import checkpoint_settings
+
+    rows = [("often", "a", 0.7, 512)] * 200 + [("often", "b", 0.7, 512)] * 100 + [(f"t{i}", "ab"[i % 2], 0.7, 512) for i in range(9)]
+    rows += [("t1", "b", 0.8, 512), ("t2", "a", 0.7, 512), (None, "a", 0.7, 512)]
+    df = spark.createDataFrame(rows, "medical_abstract string, pseudolabel_model string, pseudolabel_threshold double, max_length int")
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in checkpoint_settings(df).collect()}
+    want = {}
+    for setting in {r[1:] for r in rows}:
+        held = [r[0] for r in rows if r[1:] == setting and r[0] is not None]
+        elsewhere = {r[0] for r in rows if r[1:] != setting}
+        want[setting] = (len(held), len({*held}), len({*held} & elsewhere))
+    assert got == want

@@ -241,13 +241,13 @@ def checkpoint_settings(labeled: DataFrame) -> DataFrame:
     whose teacher, threshold and maximum length all match are reused.
     """
     settings = ["pseudolabel_model", "pseudolabel_threshold", "max_length"]
-    keyed = labeled.select(*settings, text_key("medical_abstract").alias("_text"))
-    per_text = keyed.groupBy("_text").agg(F.count_distinct(F.struct(*settings)).alias("_n_settings"))
-    tagged = keyed.join(per_text, "_text")
-    return tagged.groupBy(*settings).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct("_text").alias("n_texts"),
-        F.count_distinct(F.when(F.col("_n_settings") > 1, F.col("_text"))).alias("n_texts_other_settings"),
+    # One row per setting and text first, so that a text repeated in many rows is joined only once.
+    pairs = labeled.groupBy(*settings, text_key("medical_abstract").alias("_text")).agg(F.count(F.lit(1)).alias("_n"))
+    per_text = pairs.groupBy("_text").agg(F.count(F.lit(1)).alias("_n_settings"))
+    return pairs.join(per_text, "_text").groupBy(*settings).agg(
+        F.sum("_n").alias("n_rows"),
+        F.count(F.lit(1)).alias("n_texts"),
+        F.count_if(F.col("_n_settings") > 1).alias("n_texts_other_settings"),
     )
 
 
