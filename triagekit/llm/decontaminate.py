@@ -19,7 +19,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType
 
 from triagekit.llm.memory import thrifty
 from triagekit.llm.tables import stored
@@ -32,8 +32,6 @@ LANE = 1024
 SHORTEST = (3, 5, 8, 16, 32, 64)
 SLOT_BITS, PAIR_BITS = 20, 22
 NONE = 255
-#: What splits words; A-Z count as letters.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def item_windows(text: str | None, n: int = WINDOW_WORDS) -> set[bytes]:
@@ -170,6 +168,12 @@ def _merged(column: pd.Series) -> pd.Series:
     return pd.Series([[x for r in merged([list(r) for r in ranges]) for x in r] for ranges in column], dtype=object)
 
 
+@F.pandas_udf(LongType())
+def _word_count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    for texts in thrifty(batches):
+        yield pd.Series([n for part in chunks(texts) for n in fold(part).counts().tolist()], dtype="int64")
+
+
 def search_column(spark, tables: SearchTables, text: Column) -> Column:
     """:meth:`SearchTables.search` of each text."""
     shared = spark.sparkContext.broadcast(tables.flat)
@@ -208,7 +212,7 @@ def contamination(
     hits = stored(places.distinct().join(windows, "window").groupBy("same", "check").agg(
         F.collect_set(F.array("at", F.col("at") + F.col("n"))).alias("spans"), F.sort_array(F.collect_set("item")).alias("items"))
         .withColumn("spans", _merged("spans")), "benchmark-hits")
-    rows = docs.select(F.struct("*").alias("row"), *key, F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("n_words"))
+    rows = docs.select(F.struct("*").alias("row"), *key, _word_count(text).alias("n_words"))
     return rows.join(hits, ["same", "check"], "left").select("row", F.struct(
         "n_words", F.coalesce("spans", F.array().cast("array<int>")).alias("spans"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items")).alias("hits"))
