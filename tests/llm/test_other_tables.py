@@ -11,6 +11,7 @@ import zipfile
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pyarrow.fs
 import pytest
 from pyspark.sql import functions as F
@@ -127,6 +128,15 @@ def test_zip64_directories_are_read(tmp_path):
             assert file.read(size) == data
 
 
+def test_long_batches_are_encoded_in_parts():
+    words = pieces.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    texts = pa.array(["one text of many words " * 20_000, "another text " * 40_000, None, "the end " * 70_000])
+    encoder, decoded = pieces.Encoder(words), pa.array(words.decoded, pa.binary())
+    parts = list(pieces.encode_batch(encoder, decoded, texts))
+    assert [len(part) for part in parts] == [3, 1]
+    assert pa.concat_arrays(parts).equals(pieces.encode_part(encoder, decoded, texts))
+
+
 def test_pieces_equal_the_library(spark, rng):
     import sentencepiece
 

@@ -22,7 +22,7 @@ from triagekit.session import ship_package
 
 SPACE = "▁"
 CACHED_WORDS = 200_000
-BATCH_CHARS = 1 << 22
+BATCH_CHARS = 1 << 20
 NEVER = np.iinfo(np.int64).max
 
 
@@ -301,14 +301,19 @@ def encode_column(spark: SparkSession, vocabulary: Pieces, text: Column) -> Colu
         encoder = Encoder(shared.value)
         decoded = pa.array(shared.value.decoded, pa.binary())
         for batch in thrifty(batches):
-            part_of = np.cumsum(pc.binary_length(batch).fill_null(0).to_numpy(), dtype=np.int64) // BATCH_CHARS
-            cuts = [0, *(np.flatnonzero(np.diff(part_of)) + 1).tolist(), len(batch)]
-            made = [encode_part(encoder, decoded, batch.slice(a, b - a)) for a, b in zip(cuts, cuts[1:])]
-            yield pa.concat_arrays(made)
+            yield from encode_batch(encoder, decoded, batch)
 
     return run(text)
 
 
+def encode_batch(encoder: Encoder, decoded: pa.Array, batch: pa.Array) -> Iterator[pa.Array]:
+    """Ids and exactness of a batch in parts of some ``BATCH_CHARS``, each handed on before the next is made."""
+    part_of = np.cumsum(pc.binary_length(batch).fill_null(0).to_numpy(), dtype=np.int64) // BATCH_CHARS
+    cuts = [0, *(np.flatnonzero(np.diff(part_of)) + 1).tolist(), len(batch)]
+    for a, b in zip(cuts, cuts[1:]):
+        yield encode_part(encoder, decoded, batch.slice(a, b - a))
+
+
 def encode_part(encoder: Encoder, decoded: pa.Array, part: pa.Array) -> pa.Array:
     """Ids and exactness of some texts, as structs."""
     ids = encoder.encode(part)
