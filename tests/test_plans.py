@@ -62,3 +62,9 @@ def test_split_sorts_and_ranks_no_table(spark):
     cleaned = C.clean_labeled(read_table(spark, data_dir("sf0.01"), "pseudolabel_checkpoint"))
     plan = plan_of(C.stratified_split(cleaned))
     assert "Window [row_number()" not in plan and "rangepartitioning" not in plan
+
+
+def test_tasks_that_count_terms_get_a_bounded_number_of_documents(spark):
+    docs = spark.range(4).selectExpr("id as row_no", "'chest pain' as medical_abstract")
+    plan = plan_of(FE.analyze_terms(docs, "row_no", n_docs=100 * FE.DOCS_A_TASK))
+    assert re.findall(r"Exchange hashpartitioning\(row_no#\d+L?, (\d+)\)", plan) == ["101"], plan

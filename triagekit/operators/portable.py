@@ -29,7 +29,7 @@ def score_with_weights(docs: DataFrame, exported: DataFrame, key: str = "row_no"
     terms = exported.where(F.col("term").isNotNull())
     vocab = terms.select("term", "term_index", "idf").distinct()
     clean = docs.withColumn(text_col, strip_text(text_col))
-    weights = tfidf_long(analyze_terms(clean, key, text_col), vocab, key)
+    weights = tfidf_long(analyze_terms(clean, key, text_col, n_docs=docs.count()), vocab, key)
     coef = terms.groupBy("term").agg(*[
         F.max(F.when(F.col("triage_level") == F.lit(lvl), F.col("coefficient"))).alias(f"_w{i}")
         for i, lvl in enumerate(LEVELS)
