@@ -131,7 +131,9 @@ def run_retrain_with_requests(
     with their scores and levels are in ``labels``.  Test rows are never scored.
     """
     known = C.clean_labeled(labeled, columns=["row_no", TEXT]).select(text_key(TEXT).alias("text_key"))
-    asked = TR.validate_requests(log).where("valid").groupBy(text_key("text").alias("text_key")).agg(F.first("text").alias(TEXT))
+    # Written first: grouping whole requests and grouping their texts in one task would take the memory of both.
+    TR.validate_requests(log).where("valid").select("text").write.mode("overwrite").parquet(f"{out_dir}/requested")
+    asked = spark.read.parquet(f"{out_dir}/requested").groupBy(text_key("text").alias("text_key")).agg(F.first("text").alias(TEXT))
     after = labeled.agg(F.max("row_no")).first()[0] or 0
     fresh = label_once(asked.join(known, "text_key", "left_anti").withColumn("row_no", F.monotonically_increasing_id() + after + 1), teacher, threshold, out_dir)
     columns = ["row_no", TEXT, "triage_level"]
