@@ -9,12 +9,14 @@ import numpy as np
 import pytest
 import regex
 from pyspark.ml.feature import StopWordsRemover
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from triagekit.functions.levels import LEVELS
 from triagekit.operators import models as M
 from triagekit.plans import model_reports as MR
 from triagekit.plans import training_jobs as TJ
+from triagekit.session import ship_package
 
 TOKEN = regex.compile(r"[\p{L}\p{N}_]{2,}")
 
@@ -272,3 +274,17 @@ def test_empty_vocabulary_is_an_error():
 
     with pytest.raises(ValueError, match="empty vocabulary"):
         feature_stages([])
+
+
+def test_perceptron_depends_on_the_rows_alone_and_knows_its_loss(spark):
+    """However the rows are stored, the same model results, and its last loss is that of its own probabilities."""
+    ship_package(spark)
+    rows = [(Vectors.sparse(6, {i % 5: 1.0, 5: i / 90}) if i % 9 else Vectors.sparse(6, {}), float(i % 5 % 3)) for i in range(90)]
+    data = spark.createDataFrame(rows, ["features", "label"])
+    estimators = [M.perceptron(6, hidden=4, max_iter=15) for _ in range(2)]
+    one, other = (e.fit(data.repartition(n)) for e, n in zip(estimators, (1, 7)))
+    assert one.weights == other.weights and estimators[0].losses == estimators[1].losses
+    assert len(estimators[0].losses) == 16 and estimators[0].losses[-1] < estimators[0].losses[0]
+    scored = one.transform(data).select("probability", "label").collect()
+    assert estimators[0].losses[-1] == pytest.approx(-np.mean([np.log(r["probability"][int(r["label"])]) for r in scored]), rel=1e-5)
+    assert not one.isSet(one.initialWeights)
