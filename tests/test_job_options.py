@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+
 import pytest
 from datadirs import data_dir
 from pyspark.sql import functions as F
@@ -145,3 +147,13 @@ def test_settings_search_agrees_with_the_saved_model(spark, tmp_path):
     assert '"max_words": 1' in spark.read.text(f"{tmp_path}/words/settings").first()["value"]
     preds = spark.read.parquet(f"{tmp_path}/words/predictions")
     assert preds.where("triage_level = predicted_level").count() / preds.count() == pytest.approx(got["words"]["accuracy"], abs=1e-4)
+
+
+def test_fits_run_side_by_side_and_keep_their_order(spark):
+    both = threading.Barrier(2, timeout=60)
+
+    def fit(name: str) -> tuple[str, int]:
+        both.wait()  # passes only while the other fit runs too
+        return name, spark.range(3).count()
+
+    assert training_jobs.side_by_side(spark, fit, ["b", "a"]) == [("b", 3), ("a", 3)]

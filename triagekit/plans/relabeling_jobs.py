@@ -99,8 +99,8 @@ def run_learning_curve(spark: SparkSession, splits_path: str, out_dir: str, shar
     counts = {r["triage_level"]: r["count"] for r in train.groupBy("triage_level").count().collect()}
     sizes = {share: {level: math.ceil(Fraction(str(share)) * n) for level, n in counts.items()} for share in shares}
     borders = rows_at(train, "triage_level", "_key", TEXT, {level: sorted({sizes[s][level] for s in shares}) for level in counts})
-    curve = []
-    for share in shares:
+
+    def measured(share: float) -> tuple:
         folder = f"{out_dir}/share-{share}"
         within = reduce(or_, (
             (F.col("triage_level") == level) & comes_before("_key", TEXT, borders.get((level, n))) for level, n in sizes[share].items()), F.lit(False))
@@ -111,7 +111,9 @@ def run_learning_curve(spark: SparkSession, splits_path: str, out_dir: str, shar
             fitted = TJ.train_model(spark, splits_path, folder, seed=seed, vocabulary_path=f"{folder}/vocabulary", train=part, **training)
             found = TJ.evaluate_saved(spark, fitted.model_path, splits_path, "validation", report_path=f"{folder}/metrics").first()
             metrics = (found["accuracy"], found["macro_f1"], found["urgent_recall"])
-        curve.append((float(share), sum(sizes[share].values()), n_terms, *metrics))
+        return float(share), sum(sizes[share].values()), n_terms, *metrics
+
+    curve = TJ.side_by_side(spark, measured, shares)
     return spark.createDataFrame(curve, CURVE)
 
 
