@@ -13,6 +13,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from triagekit.functions.levels import LEVELS
+from triagekit.functions.network import by_layer, loss_and_gradient, packed
 from triagekit.operators import models as M
 from triagekit.plans import model_reports as MR
 from triagekit.plans import training_jobs as TJ
@@ -288,3 +289,27 @@ def test_perceptron_depends_on_the_rows_alone_and_knows_its_loss(spark):
     scored = one.transform(data).select("probability", "label").collect()
     assert estimators[0].losses[-1] == pytest.approx(-np.mean([np.log(r["probability"][int(r["label"])]) for r in scored]), rel=1e-5)
     assert not one.isSet(one.initialWeights)
+
+
+def test_rare_terms_are_not_written_out_and_count_in_full():
+    """Only columns that many rows share become full ones, and the gradient is that of the whole matrix."""
+    rng, n, layers = np.random.default_rng(7), 300, [350, 5, 3]
+    x = np.zeros((n, 350))
+    x[:, :4] = rng.random((n, 4))
+    x[np.arange(n), 4 + np.arange(n)] = 1.5
+    x[:3, 310:350] = 0.5
+    x[9] = 0
+    labels = rng.integers(0, 3, n)
+    rows = [{"features": Vectors.sparse(350, np.flatnonzero(v), v[v != 0]), "label": float(k)} for v, k in zip(x, labels)]
+    blocks = list(packed(rows))
+    assert [b[0].tolist() for b in blocks] == [[0, 1, 2, 3]]
+    weights = rng.normal(size=350 * 5 + 5 + 5 * 3 + 3).astype(np.float32)
+    w1, b1, w2, b2 = by_layer(weights.astype(float), layers)
+    hidden = 1 / (1 + np.exp(-(x @ w1 + b1)))
+    error = np.exp(hidden @ w2 + b2)
+    error /= error.sum(axis=1, keepdims=True)
+    loss = -np.log(error[np.arange(n), labels]).sum()
+    error[np.arange(n), labels] -= 1
+    back = error @ w2.T * hidden * (1 - hidden)
+    expected = np.concatenate([[loss], (x.T @ back).ravel(), back.sum(axis=0), (hidden.T @ error).ravel(), error.sum(axis=0)])
+    assert loss_and_gradient(blocks, weights, layers) == pytest.approx(expected, rel=1e-4, abs=1e-4)
