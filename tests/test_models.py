@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pytest
@@ -313,3 +314,27 @@ def test_rare_terms_are_not_written_out_and_count_in_full():
     back = error @ w2.T * hidden * (1 - hidden)
     expected = np.concatenate([[loss], (x.T @ back).ravel(), back.sum(axis=0), (hidden.T @ error).ravel(), error.sum(axis=0)])
     assert loss_and_gradient(blocks, weights, layers) == pytest.approx(expected, rel=1e-4, abs=1e-4)
+
+
+def test_both_models_are_fitted_on_features_made_once(spark, tmp_path, monkeypatch):
+    """The texts are turned into features by one pass, from which both fits read."""
+    # Texts and scores are made up for the test.
+    words = {"normal": "routine stable visit", "atenção": "persistent moderate fever", "urgente": "acute severe bleeding"}
+    rows = [(i, f"{words[level]} case{i} ward{i % 4}", level, 0.5, 0.5, 0.5, "urgent", 6, False, "1", "x", "train", "m", 0.7, 512)
+            for i, level in enumerate(list(words) * 20)]
+    schema = (
+        "row_no long, medical_abstract string, triage_level string, urgent_score double, nonurgent_score double, confidence double, "
+        "binary_prediction string, n_tokens long, was_truncated boolean, original_condition_labels string, original_condition_names string, "
+        "original_splits string, pseudolabel_model string, pseudolabel_threshold double, max_length long")
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/pseudolabel_checkpoint.parquet")
+    made, weights = [], TJ.FE.class_weights
+    monkeypatch.setattr(TJ.FE, "class_weights", lambda train: made.append(train) or weights(train))
+    monkeypatch.setattr(M, "perceptron", partial(M.perceptron, max_iter=3))
+    summary = MR.training_summary(spark, str(tmp_path)).collect()
+    assert len(made) == 1
+    assert [r["model"] for r in summary] == sorted(r["model"] for r in summary) and {r["model"] for r in summary} == {"logreg", "mlp"}
+    assert MR.fitted_model(spark, str(tmp_path)).n_train == MR.fitted_model(spark, str(tmp_path), "mlp").n_train == 42
+
+
+def test_fits_have_one_task_a_core_until_these_get_large():
+    assert [TJ.fitting_tasks(n, 12) for n in (4_000, 20_000, 900_000, 5_000_000)] == [1, 5, 12, 50]
